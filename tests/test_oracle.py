@@ -2,7 +2,7 @@
 
 import pytest
 
-from millrace.plans import applogs, friends, orders, words
+from millrace.plans import applogs, friends, numbers, orders, words
 from tests.oracle import assert_same
 
 CASES = {
@@ -17,6 +17,7 @@ CASES = {
     "friend_pairs": (friends.friend_pairs, friends.FRIEND_PAIRS_SQL),
     "common_friends": (friends.common_friends, friends.COMMON_FRIENDS_SQL),
     "app_log_clean": (applogs.app_log_clean, applogs.APP_LOG_CLEAN_SQL),
+    "number_running_total": (numbers.number_running_total, numbers.NUMBER_RUNNING_TOTAL_SQL),
 }
 
 
