@@ -10,31 +10,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import ascii_digits, split_fields
+from millrace.functions.text import ascii_digits
+from millrace.operators.common import drop_copies
+
+__all__ = ["assign_province", "classify_flow_lines", "drop_copies", "flow_fields", "flow_totals",
+           "parse_flow_records", "reject_flow_records"]
 
 # Phone prefix to province number; any other prefix gets DEFAULT_PROVINCE.
 PROVINCE_BY_PREFIX = {"136": 0, "137": 1, "138": 2, "139": 3}
 DEFAULT_PROVINCE = 4
 
 
-def _fields(line: Column) -> Column:
-    return split_fields(line, "\t")
+def _field_count_at_least(text: Column, n: int, sep: str) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit("")))) >= n - 1
 
 
-def flow_line_valid(fields: Column) -> Column:
-    """A record is usable with 5+ fields, a phone, and digit-only byte counts."""
-    return (
-        (F.size(fields) >= 5)
-        & (F.length(F.element_at(fields, 2)) > 0)
-        & ascii_digits(F.element_at(fields, -3))
-        & ascii_digits(F.element_at(fields, -2))
+def flow_fields(line: Column) -> tuple[Column, Column, Column, Column]:
+    """``(valid, phone, up, down)`` of one traffic line, as column expressions.
+
+    Trailing tabs are trimmed first (trailing empty fields do not count);
+    fields are then cut with ``substring_index``, so the parse allocates no
+    arrays and runs no regular expression on the whole line.
+    """
+    trimmed = F.rtrim(line, F.lit("\t"))
+    phone = F.substring_index(F.substring_index(line, "\t", 2), "\t", -1)
+    up = F.substring_index(F.substring_index(trimmed, "\t", -3), "\t", 1)
+    down = F.substring_index(F.substring_index(trimmed, "\t", -2), "\t", 1)
+    valid = (
+        _field_count_at_least(trimmed, 5, "\t")
+        & (F.length(phone) > 0)
+        & ascii_digits(up)
+        & ascii_digits(down)
     ).eqNullSafe(True)
+    return valid, phone, up, down
 
 
 def classify_flow_lines(records: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_fields`` and ``valid`` columns to raw traffic records."""
-    return records.withColumn("_fields", _fields(F.col(line))).withColumn(
-        "valid", flow_line_valid(F.col("_fields")))
+    """Add ``valid``, ``phone``, ``up_flow`` and ``down_flow`` to raw traffic records."""
+    valid, phone, up, down = flow_fields(F.col(line))
+    return records.select(
+        "*", valid.alias("valid"), phone.alias("phone"),
+        F.when(valid, up.cast("bigint")).alias("up_flow"),
+        F.when(valid, down.cast("bigint")).alias("down_flow"))
 
 
 def parse_flow_records(records: DataFrame, line: str = "line",
@@ -43,18 +60,16 @@ def parse_flow_records(records: DataFrame, line: str = "line",
 
     Purely narrow: runs in the scan stage, so the parse never shuffles.
     """
-    parsed = classify_flow_lines(records, line).where("valid")
-    return parsed.select(
-        *keep,
-        F.element_at("_fields", 2).alias("phone"),
-        F.element_at("_fields", -3).cast("bigint").alias("up_flow"),
-        F.element_at("_fields", -2).cast("bigint").alias("down_flow"),
-    )
+    valid, phone, up, down = flow_fields(F.col(line))
+    return records.where(valid).select(
+        *keep, phone.alias("phone"), up.cast("bigint").alias("up_flow"),
+        down.cast("bigint").alias("down_flow"))
 
 
 def reject_flow_records(records: DataFrame, line: str = "line") -> DataFrame:
     """The records ``parse_flow_records`` leaves out, unchanged."""
-    return classify_flow_lines(records, line).where(~F.col("valid")).drop("_fields", "valid")
+    valid, _, _, _ = flow_fields(F.col(line))
+    return records.where(~valid)
 
 
 def assign_province(df: DataFrame, phone: str = "phone",
@@ -80,8 +95,3 @@ def flow_totals(parsed: DataFrame) -> DataFrame:
         .agg(F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"))
         .withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
     )
-
-
-def dedupe_records(records: DataFrame, key: str) -> DataFrame:
-    """Keep one row per record id, for inputs whose repeats are exact copies."""
-    return records.dropDuplicates([key])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.applogs import OPTIONAL_FIELDS, OUTPUT_FIELDS, REQUIRED_FIELDS, clean_app_logs
+from millrace.operators.common import drop_copies
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import delimited
 
@@ -17,9 +18,9 @@ def clean_log_records(logs: DataFrame) -> DataFrame:
     """Cleaned records, one per ``log_id``.
 
     Parsing and validation are narrow; only the surviving records are
-    shuffled to drop repeated deliveries of a log id.
+    shuffled to drop repeated deliveries of a log id (exact copies).
     """
-    return clean_app_logs(logs, "line", ("log_id",)).dropDuplicates(["log_id"])
+    return drop_copies(clean_app_logs(logs, "line", ("log_id",)))
 
 
 def write_by_platform(records: DataFrame, out_dir: str) -> None:

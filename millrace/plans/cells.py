@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.binary import int4_literal
 from millrace.operators import cells as C
+from millrace.operators.common import drop_copies
 from millrace.runtime import materialize, read_table, scratch_dir
 
 # Columns of the wide row view, as (family, qualifier).
@@ -38,7 +39,7 @@ def cell_keep_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def member_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "member_lines").dropDuplicates(["line_id"])
+    lines = drop_copies(read_table(spark, tables_dir, "member_lines"), ["line_id", "batch_ts", "line"])
     return C.member_line_cells(lines)
 
 

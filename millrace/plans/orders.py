@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.orders import current_rows, enrich_orders, top_n_per_order
+from millrace.operators.common import drop_copies
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import write_clustered, write_records
 from millrace.sources.files import scan_lines
@@ -65,7 +66,7 @@ def current_products(products: DataFrame) -> DataFrame:
 
 def join_orders_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct order with its current product's name, category and price."""
-    distinct_orders = orders.dropDuplicates(["order_id"])
+    distinct_orders = drop_copies(orders, ORDER_COLUMNS)
     return enrich_orders(distinct_orders, current_products(products), "product_id",
                          UNMATCHED_DEFAULTS).select(*ORDER_COLUMNS, "name", "category_id", "price")
 
@@ -106,7 +107,7 @@ def order_product_join_from_folder(spark: SparkSession, folder: str, out_dir: st
 
 def order_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map-side lookup: each distinct order with its current product name, or null."""
-    orders = read_table(spark, tables_dir, "shop_orders").dropDuplicates(["order_id"])
+    orders = drop_copies(read_table(spark, tables_dir, "shop_orders"), ORDER_COLUMNS)
     names = current_rows(read_table(spark, tables_dir, "product_catalog"), "product_id", "row_no", ["name"])
     return enrich_orders(orders, names, "product_id").select(*ORDER_COLUMNS, "name")
 

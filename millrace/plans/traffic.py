@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.traffic import (
     assign_province,
-    dedupe_records,
+    drop_copies,
     flow_totals,
     parse_flow_records,
     reject_flow_records,
@@ -32,15 +32,15 @@ def flow_records_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     The parse is narrow; only the parsed, narrow rows are shuffled to drop
     repeated deliveries of a record.
     """
-    return dedupe_records(parse_flow_records(read_table(spark, tables_dir, "flow_log")), "rec_id")
+    return drop_copies(parse_flow_records(read_table(spark, tables_dir, "flow_log")))
 
 
 def flow_record_rejects(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Each unparseable collector record once, unchanged, also written to a quarantine folder."""
     out_dir = out_dir or scratch_dir(spark, "flow_rejects")
-    rejects = materialize(dedupe_records(
-        reject_flow_records(read_table(spark, tables_dir, "flow_log")), "rec_id"))
+    rejects = materialize(drop_copies(
+        reject_flow_records(read_table(spark, tables_dir, "flow_log").select("rec_id", "file_name", "line"))))
     write_records(rejects, f"{out_dir}/quarantine", ["rec_id", "file_name", "line"], "\t")
     return rejects
 

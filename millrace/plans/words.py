@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import text
+from millrace.operators.common import drop_copies
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import delimited, write_with_mode
 
 
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines").dropDuplicates(["line_id"]).select("line")
+    return drop_copies(read_table(spark, tables_dir, "text_lines"), ["line_id", "line"]).select("line")
 
 
 def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -68,14 +68,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/millrace/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
-
-    Used where one result feeds several outputs, or where a later step needs
-    row numbers that must not change if a lost task is recomputed.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the checkpoint folder and read it back.
+
+    Cuts the lineage, so a lost executor never recomputes the upstream plan,
+    and the read-back is a columnar scan that later steps can prune.  Used
+    where one result feeds several outputs, or where later steps need row
+    numbers that must not change if a task is recomputed.  (An RDD
+    ``checkpoint()`` would compute the plan twice unless cached.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_path(tables_dir: str, name: str) -> str:
