@@ -65,6 +65,10 @@ def friend_pairs(edges: DataFrame, hot_degree: int = HOT_DEGREE,
 
 
 def common_friends(pairs: DataFrame) -> DataFrame:
-    """Per pair, the shared friends sorted by code point and joined by one space."""
+    """Per pair, the shared friends sorted by code point and joined by one space.
+
+    ``pairs`` holds each (pair, friend) once, so a plain list needs no
+    de-duplication.
+    """
     return pairs.groupBy("person_a", "person_b").agg(
-        F.array_join(F.array_sort(F.collect_set("friend")), " ").alias("friends"))
+        F.array_join(F.array_sort(F.collect_list("friend")), " ").alias("friends"))

@@ -22,7 +22,8 @@ DEFAULT_PROVINCE = 4
 
 
 def _field_count_at_least(text: Column, n: int, sep: str) -> Column:
-    return (F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit("")))) >= n - 1
+    """True when ``text`` has at least ``n`` fields, i.e. ``n - 1`` separators."""
+    return F.length(F.substring_index(text, sep, n - 1)) < F.length(text)
 
 
 def flow_fields(line: Column) -> tuple[Column, Column, Column, Column]:
