@@ -249,8 +249,17 @@ def run_ingest_hourly(spark: SparkSession, source: str, checkpoint: str, table_d
     sinks.run_available(builder, checkpoint)
 
 
+LANDED_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()), T.StructField("collected", T.TimestampType()),
+    T.StructField("hour", T.StringType()), T.StructField("batch_id", T.LongType()),
+])
+
+
 def landed_hours(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("hour", "file_path", "line_no", "line", "collected")
+    """The landed log table: ``hour, file_path, line_no, line, collected``."""
+    return (spark.read.schema(LANDED_SCHEMA).parquet(table_dir)
+            .select("hour", "file_path", "line_no", "line", "collected"))
 
 
 def retained(landed: DataFrame, now: str, hours: int = 24) -> DataFrame:
@@ -264,7 +273,7 @@ def expired_hours(spark: SparkSession, table_dir: str, now: str, hours: int = 24
     """Hour partitions whose start is strictly more than ``hours`` before ``now``."""
     start = F.to_timestamp(F.col("hour"), "yyyy-MM-dd-HH")
     cutoff = F.to_timestamp(F.lit(now)) - F.expr(f"INTERVAL {int(hours)} HOURS")
-    rows = spark.read.parquet(table_dir).select("hour").distinct().where(start < cutoff).collect()
+    rows = landed_hours(spark, table_dir).select("hour").distinct().where(start < cutoff).collect()
     return sorted(r["hour"] for r in rows)
 
 
