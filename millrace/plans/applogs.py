@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.time import utc_format
 from millrace.operators.applogs import OPTIONAL_FIELDS, OUTPUT_FIELDS, REQUIRED_FIELDS, clean_app_logs
 from millrace.operators.common import drop_copies
 from millrace.runtime import materialize, read_table, scratch_dir
@@ -41,6 +42,19 @@ def app_log_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return records
 
 
+def app_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per UTC day of receipt and platform, over cleaned records.
+
+    Exact distinct counts: the (day, platform, user) keys are de-duplicated
+    on the map side first, so a very active device costs one row per task.
+    """
+    logs = read_table(spark, tables_dir, "app_log")
+    records = drop_copies(clean_app_logs(logs, "line", ("log_id", "received")))
+    return records.groupBy(utc_format(F.col("received"), "yyyy-MM-dd").alias("day"), "platform").agg(
+        F.count_distinct("user_id").cast("bigint").alias("users"),
+        F.count(F.lit(1)).cast("bigint").alias("records"))
+
+
 def _blank_sql(expr: str) -> str:
     # Blank: null, or only whitespace other than the no-break spaces.
     return (f"({expr} IS NULL OR regexp_full_match({expr}, "
@@ -53,16 +67,29 @@ def _field_sql(name: str) -> str:
             f"ELSE json_extract_string(line, '$.header.{name}') END AS {name}")
 
 
-# Reference SQL (DuckDB).  Lines that are not valid JSON or lack a header
-# object are dropped before fields are read.
-APP_LOG_CLEAN_SQL = f"""WITH
-logs AS (SELECT DISTINCT ON (log_id) log_id, line FROM app_log),
-ok AS (SELECT log_id, line FROM logs
+def _clean_sql(carry: str = "") -> str:
+    """Cleaning as DuckDB SQL; ``carry`` lists extra app_log columns kept after ``log_id``."""
+    extra = "".join(f", {c}" for c in carry.split(",") if c.strip()) if carry else ""
+    fields = ", ".join(_field_sql(n) for n in REQUIRED_FIELDS + OPTIONAL_FIELDS)
+    blanks = " OR ".join(_blank_sql(n) for n in REQUIRED_FIELDS)
+    return f"""WITH
+logs AS (SELECT DISTINCT ON (log_id) log_id{extra}, line FROM app_log),
+ok AS (SELECT log_id{extra}, line FROM logs
        WHERE json_valid(line) AND json_type(line, '$.header') = 'OBJECT'),
-f AS (SELECT log_id, {", ".join(_field_sql(n) for n in REQUIRED_FIELDS + OPTIONAL_FIELDS)} FROM ok),
-kept AS (SELECT * FROM f WHERE NOT ({" OR ".join(_blank_sql(n) for n in REQUIRED_FIELDS)}))
-SELECT log_id, {", ".join(REQUIRED_FIELDS + OPTIONAL_FIELDS)},
+f AS (SELECT log_id{extra}, {fields} FROM ok),
+kept AS (SELECT * FROM f WHERE NOT ({blanks}))
+SELECT log_id{extra}, {", ".join(REQUIRED_FIELDS + OPTIONAL_FIELDS)},
        CASE WHEN regexp_replace(os_name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = 'android'
                  AND NOT {_blank_sql("android_id")} THEN android_id ELSE device_id END AS user_id,
        CASE WHEN os_name = 'android' THEN 'android' ELSE 'ios' END AS platform
 FROM kept"""
+
+
+# Reference SQL (DuckDB).  Lines that are not valid JSON or lack a header
+# object are dropped before fields are read.
+APP_LOG_CLEAN_SQL = _clean_sql()
+
+APP_DAILY_ACTIVE_USERS_SQL = f"""WITH c AS ({_clean_sql("received")})
+SELECT strftime(received AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, platform,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS records
+FROM c GROUP BY 1, 2"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.time import from_epoch_millis_text, utc_hour
 from millrace.operators.traffic import (
     assign_province,
     drop_copies,
@@ -98,6 +99,48 @@ def traffic_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return ranked
 
 
+def _timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records once each, with the record's own time (first field, epoch ms)."""
+    records = read_table(spark, tables_dir, "flow_log")
+    with_time = records.select(
+        "rec_id", "file_name", "line",
+        from_epoch_millis_text(F.substring_index(F.col("line"), "\t", 1)).alias("record_time"))
+    parsed = parse_flow_records(with_time, keep=("rec_id", "file_name", "record_time"))
+    return drop_copies(parsed)
+
+
+def traffic_hourly_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic per record hour and province: phones seen, up, down and total bytes.
+
+    The hour is the record's own time in UTC (null when the time field is
+    not a number), so late-arriving records count in the hour they happened.
+    Summed over hours, the byte totals equal the per-phone totals.
+    """
+    recs = assign_province(_timed_records(spark, tables_dir)).withColumn(
+        "hour", utc_hour(F.col("record_time")))
+    return recs.groupBy("hour", "province").agg(
+        F.count_distinct("phone").cast("bigint").alias("phones"),
+        F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"),
+    ).withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
+
+
+def flow_late_arrivals(spark: SparkSession, tables_dir: str, min_hours: int = 1) -> DataFrame:
+    """Valid records that reached the collector at least ``min_hours`` after their own hour.
+
+    The arrival hour comes from the hourly file name ``flow-YYYYMMDDHH.log``.
+    Returns ``rec_id, file_name, phone, record_hour, file_hour, hours_late``.
+    """
+    recs = _timed_records(spark, tables_dir)
+    file_hour = F.to_timestamp(F.regexp_extract("file_name", r"flow-([0-9]{10})\.log$", 1), "yyyyMMddHH")
+    record_hour = F.date_trunc("hour", F.col("record_time"))
+    late = recs.select(
+        "rec_id", "file_name", "phone", record_hour.alias("_rh"), file_hour.alias("_fh"))
+    hours = ((F.unix_seconds(F.col("_fh")) - F.unix_seconds(F.col("_rh"))) / 3600).cast("int")
+    return late.where(hours >= min_hours).select(
+        "rec_id", "file_name", "phone", utc_hour(F.col("_rh")).alias("record_hour"),
+        utc_hour(F.col("_fh")).alias("file_hour"), hours.alias("hours_late"))
+
+
 # Reference SQL (DuckDB) for the parse, reject, totals and ranking results.
 FLOW_FIELDS_SQL = r"""
 recs AS (SELECT DISTINCT ON (rec_id) rec_id, file_name, line FROM flow_log),
@@ -135,3 +178,27 @@ TRAFFIC_RANKING_SQL = f"""WITH t AS ({TRAFFIC_TOTALS_SQL})
 SELECT CAST(row_number() OVER (ORDER BY total_flow DESC, phone) AS BIGINT) AS rank,
        phone, up_flow, down_flow, total_flow, province
 FROM t"""
+
+_TIMED_SQL = f"""WITH {FLOW_FIELDS_SQL},
+timed AS (
+  SELECT rec_id, file_name, f[2] AS phone, CAST(f[-3] AS BIGINT) AS up, CAST(f[-2] AS BIGINT) AS down,
+         CASE WHEN regexp_full_match(split_part(line, chr(9), 1), '[0-9]{{1,18}}')
+              THEN make_timestamp(CAST(split_part(line, chr(9), 1) AS BIGINT) * 1000) END AS record_time
+  FROM judged WHERE valid)"""
+
+TRAFFIC_HOURLY_BY_PROVINCE_SQL = f"""{_TIMED_SQL}
+SELECT strftime(record_time, '%Y-%m-%d-%H') AS hour,
+       CAST(CASE substr(phone, 1, 3) WHEN '136' THEN 0 WHEN '137' THEN 1 WHEN '138' THEN 2
+            WHEN '139' THEN 3 ELSE 4 END AS INTEGER) AS province,
+       CAST(count(DISTINCT phone) AS BIGINT) AS phones, CAST(sum(up) AS BIGINT) AS up_flow,
+       CAST(sum(down) AS BIGINT) AS down_flow, CAST(sum(up) + sum(down) AS BIGINT) AS total_flow
+FROM timed GROUP BY 1, 2"""
+
+FLOW_LATE_ARRIVALS_SQL = f"""{_TIMED_SQL},
+h AS (SELECT rec_id, file_name, phone, date_trunc('hour', record_time) AS rh,
+             strptime(regexp_extract(file_name, 'flow-([0-9]{{10}})\\.log$', 1), '%Y%m%d%H') AS fh
+      FROM timed WHERE record_time IS NOT NULL)
+SELECT rec_id, file_name, phone, strftime(rh, '%Y-%m-%d-%H') AS record_hour,
+       strftime(fh, '%Y-%m-%d-%H') AS file_hour,
+       CAST(trunc((epoch(fh) - epoch(rh)) / 3600) AS INTEGER) AS hours_late
+FROM h WHERE (epoch(fh) - epoch(rh)) / 3600 >= 1"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.functions.time import utc_hour
 from millrace.operators.applogs import clean_app_logs
 from millrace.streaming import sinks
 from millrace.streaming.sources import (
@@ -221,11 +222,6 @@ def run_resume_logs(spark: SparkSession, source: str, checkpoint: str, out_dir:
                         .outputMode("append"), checkpoint)
 
 
-def hour_of(ts) -> F.Column:
-    """``yyyy-MM-dd-HH`` of an instant, in UTC whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd-HH")
-
-
 def run_ingest_hourly(spark: SparkSession, source: str, checkpoint: str, table_dir: str,
                       archive_dir: str | None = None, files_per_batch: int | None = 2) -> None:
     """Land lines of collected ``access.log.*`` files under the hour they were collected.
@@ -236,7 +232,7 @@ def run_ingest_hourly(spark: SparkSession, source: str, checkpoint: str, table_d
     With ``archive_dir`` the source files are moved there once landed.
     """
     lines = log_segment_stream(spark, source, "access.log.*", "UTF-8", files_per_batch)
-    landed = lines.where(F.col("file_path").rlike(COLLECTED_NAME)).withColumn("hour", hour_of(F.col("collected")))
+    landed = lines.where(F.col("file_path").rlike(COLLECTED_NAME)).withColumn("hour", utc_hour(F.col("collected")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))

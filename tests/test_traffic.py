@@ -66,3 +66,11 @@ def test_small_cases(spark):
         ("13900000002", 30, 10, 40, 3),
         ("5550003", 1, 0, 1, 4),
     ]
+
+
+def test_hourly_totals_add_up_to_phone_totals(spark, sf001):
+    hourly = traffic.traffic_hourly_by_province(spark, sf001).groupBy("province").agg(
+        F.sum("up_flow").alias("u"), F.sum("down_flow").alias("d"))
+    totals = traffic.traffic_totals(spark, sf001).groupBy("province").agg(
+        F.sum("up_flow").alias("u"), F.sum("down_flow").alias("d"))
+    assert sorted(hourly.collect()) == sorted(totals.collect())
