@@ -184,23 +184,47 @@ def filter_value(cells: DataFrame, op: str, operand: bytes | str) -> DataFrame:
     return latest_cells(cells).where(compare(F.col("value"), op, operand))
 
 
+def number_value(value: Column) -> Column:
+    """A cell value read as a number: decimal text, or a 4-byte big-endian integer."""
+    text = F.try_validate_utf8(value.cast("string")).try_cast("bigint")
+    as_int = F.conv(F.hex(value), 16, 10).cast("bigint")
+    signed = F.when(as_int >= F.lit(2 ** 31), as_int - F.lit(2 ** 32)).otherwise(as_int)
+    return F.coalesce(text, F.when(F.length(value) == 4, signed))
+
+
+def _numeric_compare(value: Column, op: str, operand: int) -> Column:
+    n = number_value(value)
+    lit = F.lit(operand)
+    return {"=": n == lit, "!=": n != lit, "<": n < lit, "<=": n <= lit, ">": n > lit,
+            ">=": n >= lit}[op]
+
+
 def filter_column_value(cells: DataFrame, family: str, qualifier: str, op: str,
-                        operand: bytes | str, drop_missing: bool = True,
+                        operand: bytes | str | int, drop_missing: bool = True,
                         exclude_column: bool = False) -> DataFrame:
     """Whole rows (latest cells) whose named column's latest value passes the comparison.
 
+    Bytes and text operands compare as unsigned bytes; an ``int`` operand
+    compares the value read as a number (decimal text or a 4-byte integer).
     With ``drop_missing`` rows lacking the column are dropped; otherwise
     only rows whose column fails are.  ``exclude_column`` leaves the tested
     column out of the returned rows.
     """
-    operand = operand.encode("utf-8") if isinstance(operand, str) else operand
+    if isinstance(operand, int):
+        def passes(v: Column) -> Column:
+            return _numeric_compare(v, op, operand).eqNullSafe(True)
+    else:
+        raw = operand.encode("utf-8") if isinstance(operand, str) else operand
+
+        def passes(v: Column) -> Column:
+            return compare(v, op, raw)
     latest = latest_cells(cells)
     tested = latest.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
     if drop_missing:
-        keys = tested.where(compare(F.col("value"), op, operand)).select("row_key")
+        keys = tested.where(passes(F.col("value"))).select("row_key")
         rows = latest.join(keys, "row_key", "left_semi")
     else:
-        failing = tested.where(~compare(F.col("value"), op, operand)).select("row_key")
+        failing = tested.where(~passes(F.col("value"))).select("row_key")
         rows = latest.join(failing, "row_key", "left_anti")
     if exclude_column:
         rows = rows.where(~((F.col("family") == family) & (F.col("qualifier") == qualifier)))

@@ -100,3 +100,21 @@ def decode_messages(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
     if charset.upper() in ("UTF-8", "UTF8"):
         return messages.select(utf8_text(F.col("value")).alias("line"))
     return messages.select(F.decode(F.col("value"), charset).alias("line"))
+
+
+def number_sequence(spark: SparkSession, rows_per_second: int = 1, copies: int = 1) -> DataFrame:
+    """Numbers 1, 2, 3, ... from the rate source, ``copies`` times each (one per source task).
+
+    Each copy is a separate source, so ``copies=3`` behaves like three tasks
+    each counting up on their own.  Columns: ``source_task, num, emitted``.
+    """
+    streams = []
+    for task in range(copies):
+        rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+        streams.append(rate.select(F.lit(task).alias("source_task"),
+                                   (F.col("value") + 1).cast("int").alias("num"),
+                                   F.col("timestamp").alias("emitted")))
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s)
+    return out

@@ -79,6 +79,16 @@ def test_byte_order_and_filters(spark):
     assert sorted({r.row_key for r in keep_missing.collect()}) == ["1", "10", "2"]
 
 
+def test_numeric_column_value(spark):
+    # Made-up ages: text digits and one 4-byte integer.
+    rows = SAMPLE + [("3", "base_info", "age", 1, int4_literal(25)), ("4", "base_info", "age", 1, b"7")]
+    df = _cells(spark, rows)
+    passing = C.filter_column_value(df, "base_info", "age", ">=", 20)
+    assert sorted({r.row_key for r in passing.collect()}) == ["1", "3"]
+    keep_missing = C.filter_column_value(df, "base_info", "age", ">=", 20, drop_missing=False)
+    assert sorted({r.row_key for r in keep_missing.collect()}) == ["1", "2", "3"]
+
+
 def test_pages_concatenate_to_full_scan(spark):
     df = _cells(spark, SAMPLE)
     seen, after = [], None

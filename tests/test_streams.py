@@ -119,3 +119,24 @@ def test_decode_messages(spark, workdir):
     jobs.run_messages_decode(spark, jobs.message_files(spark, src), f"{workdir}/ckpt", f"{workdir}/out")
     got = sorted(r.line for r in spark.read.parquet(f"{workdir}/out").collect())
     assert got == ["héllo", "� ok"]
+
+
+def test_number_sequence_counts_from_one_per_task(spark):
+    import time
+
+    from millrace.streaming.sources import number_sequence
+
+    query = (number_sequence(spark, rows_per_second=20, copies=3).writeStream
+             .format("memory").queryName("seq_check").outputMode("append").start())
+    try:
+        time.sleep(3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.sql("SELECT source_task, num FROM seq_check").collect()
+    by_task = {}
+    for r in rows:
+        by_task.setdefault(r.source_task, []).append(r.num)
+    assert set(by_task) == {0, 1, 2}
+    for nums in by_task.values():
+        assert sorted(nums) == list(range(1, len(nums) + 1))
