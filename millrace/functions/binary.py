@@ -38,9 +38,7 @@ def compare(column: Column, op: str, operand: bytes | str) -> Column:
     else:
         lit = F.lit(bytearray(operand))
     if op == "contains":
-        if isinstance(operand, str):
-            return column.contains(lit)
-        return F.instr(F.hex(column), F.hex(lit)).cast("int") > 0
+        return F.contains(column, lit)
     return {
         "=": column == lit,
         "!=": column != lit,

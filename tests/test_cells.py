@@ -121,3 +121,15 @@ def test_bulk_load_files_are_key_sorted(spark, sf001, workdir):
             ranges.append((keys[0], keys[-1]))
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi.encode() <= lo.encode()
+
+
+def test_compare_operators_on_bytes(spark):
+    from millrace.functions.binary import compare
+    df = spark.createDataFrame([(bytearray(b"\x12\x34\x56"),), (bytearray(b"ab"),), (bytearray(b"\xff"),)], "v binary")
+    def hits(op, operand):
+        return sorted(bytes(r.v) for r in df.where(compare(F.col("v"), op, operand)).collect())
+    assert hits("contains", b"\x34\x56") == [b"\x12\x34\x56"]
+    assert hits("contains", b"\x23") == []
+    assert hits(">", b"a") == [b"ab", b"\xff"]
+    assert hits("<", b"\x13") == [b"\x12\x34\x56"]
+    assert hits("!=", b"ab") == [b"\x12\x34\x56", b"\xff"]
