@@ -138,9 +138,15 @@ def delete_latest(cells: DataFrame, family: str, qualifier: str,
     return ranked.where(~target).select(*CELL_COLUMNS)
 
 
-def get_rows(cells: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Latest cells of the rows whose key is one of ``keys``; the filter reaches the scan."""
-    return latest_cells(cells.where(F.col("row_key").isin(list(keys))))
+def get_rows(cells: DataFrame, keys: Iterable[str], column: tuple[str, str] | None = None) -> DataFrame:
+    """Latest cells of the rows whose key is one of ``keys``; the filter reaches the scan.
+
+    With ``column=(family, qualifier)`` only that column's latest cell is returned.
+    """
+    wanted = cells.where(F.col("row_key").isin(list(keys)))
+    if column is not None:
+        wanted = wanted.where((F.col("family") == column[0]) & (F.col("qualifier") == column[1]))
+    return latest_cells(wanted)
 
 
 def range_scan(cells: DataFrame, start: str | None, stop: str | None) -> DataFrame:

@@ -7,11 +7,13 @@ operation in ``millrace.operators.cells`` takes them as arguments.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.binary import int4_literal
+from millrace.operators import cell_tables as T
 from millrace.operators import cells as C
 from millrace.operators.common import drop_copies
 from millrace.runtime import materialize, read_table, scratch_dir
@@ -208,44 +210,27 @@ def cell_table_lifecycle(spark: SparkSession, tables_dir: str, location: str | N
                          new_family: str = "info") -> DataFrame:
     """Create a cell table with per-family version limits, add a family, then drop it.
 
-    The table is Parquet partitioned by family, so a family filter prunes
-    whole folders.  Version limits and the added family's row-and-column
-    Bloom filter are table properties; the new family's files are written
-    with Parquet Bloom filters on ``row_key`` and ``qualifier``.  Returns,
-    per family, its limit, its Bloom filter setting and the cells loaded,
-    as seen just before the drop.
+    The table starts with ``base_info`` (3 versions) and ``extra_info`` (1),
+    is loaded from ``cell_store``, gains ``new_family`` with a
+    row-and-column Bloom filter and that family's cells, and is dropped.
+    Returns, per family, its limit, its Bloom filter kind and the cells
+    loaded, as seen just before the drop.
     """
     location = location or scratch_dir(spark, "cell_table")
-    name = f"cells_{int(time.time() * 1000)}_{abs(hash(location)) % 10**6}"
+    name = f"cells_{uuid.uuid4().hex[:12]}"
     store = cell_store(spark, tables_dir)
-    spark.sql(
-        f"CREATE TABLE {name} (row_key STRING, qualifier STRING, version BIGINT, value BINARY, "
-        f"family STRING) USING parquet PARTITIONED BY (family) LOCATION '{location}' "
-        "TBLPROPERTIES ('versions.base_info' = '3', 'versions.extra_info' = '1')")
+    T.create_cell_table(spark, name, location, {"base_info": 3, "extra_info": 1})
     try:
-        base = store.where(F.col("family") != new_family)
-        (C.keep_versions(base).select("row_key", "qualifier", "version", "value", "family")
-         .write.mode("append").insertInto(name))
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('versions.{new_family}' = '1', "
-                  f"'bloom.{new_family}' = 'ROWCOL')")
-        added = C.keep_versions(store.where(F.col("family") == new_family))
-        (added.select("row_key", "qualifier", "version", "value")
-         .repartitionByRange("row_key").sortWithinPartitions("row_key", "qualifier")
-         .write.mode("append")
-         .option("parquet.bloom.filter.enabled#row_key", "true")
-         .option("parquet.bloom.filter.enabled#qualifier", "true")
-         .parquet(f"{location}/family={new_family}"))
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (family = '{new_family}')")
-        props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-        limits = [(k.split(".", 1)[1], int(v)) for k, v in props.items() if k.startswith("versions.")]
-        blooms = {k.split(".", 1)[1]: v for k, v in props.items() if k.startswith("bloom.")}
+        T.load_cells(spark, name, location, store)
+        T.add_family(spark, name, new_family, 1, "ROWCOL")
+        T.load_cells(spark, name, location, store.where(F.col("family") == new_family))
         settings = spark.createDataFrame(
-            [(fam, n, blooms.get(fam, "NONE")) for fam, n in limits],
+            [(fam, n, bloom) for fam, (n, bloom) in T.family_settings(spark, name).items()],
             "family STRING, max_versions INT, bloom_filter STRING")
         counts = spark.table(name).groupBy("family").agg(F.count(F.lit(1)).alias("cells"))
         summary = materialize(settings.join(counts, "family", "left").select(
             "family", "max_versions", "bloom_filter",
             F.coalesce("cells", F.lit(0)).cast("bigint").alias("cells")))
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        T.drop_cell_table(spark, name)
     return summary

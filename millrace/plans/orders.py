@@ -16,7 +16,7 @@ from millrace.operators.orders import current_rows, enrich_orders, top_n_per_ord
 from millrace.operators.common import drop_copies
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import write_clustered, write_records
-from millrace.sources.files import scan_lines
+from millrace.sources.files import scan_by_filename
 
 TOP_N_COLUMNS = ["order_id", "rank", "user_id", "product", "price", "quantity", "amount"]
 JOB_TOP_N = 2  # lines per order the top-N jobs keep
@@ -96,10 +96,9 @@ def order_product_join_from_folder(spark: SparkSession, folder: str, out_dir: st
     returns them.
     """
     out_dir = out_dir or scratch_dir(spark, "order_product_join")
-    lines = scan_lines(spark, folder, with_file=True)
-    is_order = F.col("file_name").startswith("order")
-    orders = _positional(lines.where(is_order), ORDER_TEXT_SCHEMA, sep)
-    products = _positional(lines.where(~is_order), PRODUCT_TEXT_SCHEMA, sep)
+    order_lines, product_lines = scan_by_filename(spark, folder, "order")
+    orders = _positional(order_lines, ORDER_TEXT_SCHEMA, sep)
+    products = _positional(product_lines, PRODUCT_TEXT_SCHEMA, sep)
     joined = materialize(join_orders_products(orders, products))
     write_records(joined, out_dir, joined.columns, sep)
     return joined

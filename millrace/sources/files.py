@@ -32,6 +32,18 @@ def scan_lines(spark: SparkSession, path: str, recursive: bool = False,
     return df.select(*cols)
 
 
+def scan_by_filename(spark: SparkSession, path: str, prefix: str) -> tuple[DataFrame, DataFrame]:
+    """Split one folder's lines into two relations by file name.
+
+    Returns ``(lines of files whose name starts with prefix, lines of all
+    other files)``, each with ``file_name`` and ``line``.  Both come from one
+    scan definition; the name test uses the scan's file metadata.
+    """
+    lines = scan_lines(spark, path, with_file=True)
+    match = F.col("file_name").startswith(prefix)
+    return lines.where(match), lines.where(~match)
+
+
 def _regex_literal(sep: str) -> str:
     return re.escape(sep)
 
