@@ -52,6 +52,10 @@ def test_enrich_orders_defaults_and_latest_product(spark):
     got = {r.order_id: (r.name, r.category_id, r.price) for r in
            orders.enrich_orders(facts, cur, "product_id", {"category_id": 0, "price": 0.0}).collect()}
     assert got == {1: ("new", 7, 2.5), 2: (None, 0, 0.0), 3: (None, 0, 0.0)}
+    shuffled = {r.order_id: (r.name, r.category_id, r.price) for r in
+                orders.enrich_orders(facts, cur, "product_id", {"category_id": 0, "price": 0.0},
+                                     broadcast_rows=0).collect()}
+    assert shuffled == got
     matched_null = spark.createDataFrame([(4, "d", "p3", 1)], facts.schema)
     row = orders.enrich_orders(matched_null, cur, "product_id", {"category_id": 0, "price": 0.0}).first()
     assert row.name is None and row.category_id is None and row.price == 1.0
@@ -122,3 +126,20 @@ def test_app_log_rules(spark):
                    5: ("d", "ios"), 6: ("d", "ios"), 14: ("d", "android")}
     row = applogs.clean_app_logs(df, "line", ("log_id",)).where("log_id = 14").first()
     assert row.commit_time == "12" and row.country == " " and row.city is None
+
+
+def test_broadcast_check_measures_rows_and_bytes(spark):
+    from millrace.operators.joins import is_small, measure
+
+    df = spark.createDataFrame(
+        [(1, "abc", b"\x00\x01", [1, 2]), (2, None, None, None), (3, "é", b"", [])],
+        "id int, name string, raw binary, xs array<int>")
+    rows, size = measure(df)
+    # 8 bytes per row, 4 per int, string and binary by length, arrays by JSON text
+    assert rows == 3
+    assert size == (8 + 4 + 3 + 2 + 5) + (8 + 4) + (8 + 4 + 2 + 0 + 2)
+    assert is_small(df, max_rows=3, max_bytes=size)
+    assert not is_small(df, max_rows=2, max_bytes=size)
+    assert not is_small(df, max_rows=3, max_bytes=size - 1)
+    empty = df.where("id < 0")
+    assert measure(empty) == (0, 0)
