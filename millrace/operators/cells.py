@@ -114,11 +114,13 @@ def member_line_cells(lines: DataFrame, line: str = "line", batch_ts: str = "bat
 def write_key_sorted(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write cells range-partitioned and sorted by row key bytes, ready to load.
 
-    Each file holds one contiguous key range, so a reader can prune files by
-    key and files never overlap.
+    Each file holds one contiguous range of the full cell order (row key,
+    family, qualifier, newest version first), so a reader can prune files by
+    key and files never overlap.  Ranging on the whole cell key rather than
+    the row key alone lets a row with very many cells span several files.
     """
     order = [F.col("row_key"), F.col("family"), F.col("qualifier"), F.col("version").desc()]
-    cells.repartitionByRange(F.col("row_key")).sortWithinPartitions(*order).write.mode(mode).parquet(path)
+    cells.repartitionByRange(*order).sortWithinPartitions(*order).write.mode(mode).parquet(path)
 
 
 def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:

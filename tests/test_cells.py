@@ -123,6 +123,30 @@ def test_bulk_load_files_are_key_sorted(spark, sf001, workdir):
         assert hi.encode() <= lo.encode()
 
 
+def test_key_sorted_files_split_a_hot_row(spark, workdir):
+    # one row holds most cells; the files must still follow the full cell order
+    hot = [("hot", "f", f"q{i % 50:02d}", i, b"v") for i in range(4000)]
+    rest = [(f"k{i:03d}", "f", "q", 1, b"w") for i in range(200)]
+    df = spark.createDataFrame(hot + rest, "row_key string, family string, qualifier string, "
+                                           "version bigint, value binary").repartition(8)
+    # keep the 8 range partitions apart; at this size adaptive execution would merge them
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        C.write_key_sorted(df, f"{workdir}/ks")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    order = []
+    files_with_hot = 0
+    for part in sorted(glob.glob(f"{workdir}/ks/part-*.parquet")):
+        rows = [(r.row_key.encode(), r.family, r.qualifier, -r.version)
+                for r in spark.read.parquet(part).collect()]
+        assert rows == sorted(rows)
+        files_with_hot += any(r[0] == b"hot" for r in rows)
+        order.extend(rows)
+    assert order == sorted(order) and len(order) == 4200
+    assert files_with_hot > 1
+
+
 def test_compare_operators_on_bytes(spark):
     from millrace.functions.binary import compare
     df = spark.createDataFrame([(bytearray(b"\x12\x34\x56"),), (bytearray(b"ab"),), (bytearray(b"\xff"),)], "v binary")
