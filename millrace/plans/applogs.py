@@ -25,7 +25,11 @@ def clean_log_records(logs: DataFrame) -> DataFrame:
 
 
 def write_by_platform(records: DataFrame, out_dir: str) -> None:
-    """``android/`` and ``ios/`` folders of ``\\u0001``-joined records; no empty files."""
+    """``android/`` and ``ios/`` folders of ``\\u0001``-joined records; no empty files.
+
+    ``records`` stored partitioned by platform makes each pass read only its
+    own platform's files.
+    """
     for name in PLATFORMS:
         part = records.where(F.col("platform") == name)
         if part.limit(1).count() == 0:
@@ -37,7 +41,8 @@ def write_by_platform(records: DataFrame, out_dir: str) -> None:
 def app_log_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole cleaning job over ``app_log``: returns the kept records, also written by platform."""
     out_dir = out_dir or scratch_dir(spark, "app_log_clean")
-    records = materialize(clean_log_records(read_table(spark, tables_dir, "app_log")))
+    records = materialize(clean_log_records(read_table(spark, tables_dir, "app_log")),
+                          "app_log_records", partition_by=("platform",))
     write_by_platform(records, out_dir)
     return records
 

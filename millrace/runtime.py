@@ -68,19 +68,24 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/millrace/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute ``df`` once into a Parquet table under the checkpoint folder and read it back.
 
     Cuts the lineage, so a lost executor never recomputes the upstream plan,
     and the read-back is a columnar scan that later steps can prune.  Used
     where one result feeds several outputs, or where later steps need row
     numbers that must not change if a task is recomputed.  (An RDD
-    ``checkpoint()`` would compute the plan twice unless cached.)
+    ``checkpoint()`` would compute the plan twice unless cached.)  With
+    ``partition_by`` (low-cardinality columns) a later filter on those
+    columns reads only the matching folders.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def table_path(tables_dir: str, name: str) -> str:
