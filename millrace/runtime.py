@@ -16,12 +16,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "millrace", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the settings these jobs assume.
 
     UTC session time, ANSI mode, adaptive execution with skew-join splitting
-    and partition coalescing, and no web UI.
+    and partition coalescing, RocksDB stream state, and no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +37,10 @@ def build_session(app_name: str = "millrace", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stream state (seen ids, running counts) in RocksDB on executor disk, with
+        # changelog checkpoints, so state larger than memory stays cheap to commit.
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
