@@ -7,7 +7,7 @@ most-listed friends so their pairs are produced by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Friends listed by more than this many people are split over several tasks.
@@ -72,3 +72,24 @@ def common_friends(pairs: DataFrame) -> DataFrame:
     """
     return pairs.groupBy("person_a", "person_b").agg(
         F.array_join(F.array_sort(F.collect_list("friend")), " ").alias("friends"))
+
+
+def friend_suggestions(pairs: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
+    """Per person, up to ``k`` people they do not list, ranked by how many friends they share.
+
+    ``pairs`` are ``friend_pairs`` rows (each pair once per shared friend).
+    The shared counts combine on the map side right after the pair join;
+    each pair is then seen from both people, people a person already lists
+    are removed with an anti join on the edges, and a per-person limit that
+    Spark applies before the shuffle keeps the best ``k`` (most shared
+    first, then by name).  Returns ``person, suggested, shared, rank``.
+    """
+    shared = pairs.groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("shared"))
+    both = shared.select(F.col("person_a").alias("person"), F.col("person_b").alias("suggested"),
+                         "shared").unionByName(
+        shared.select(F.col("person_b").alias("person"), F.col("person_a").alias("suggested"), "shared"))
+    listed = edges.select("person", F.col("friend").alias("suggested"))
+    fresh = both.join(listed, ["person", "suggested"], "left_anti")
+    w = Window.partitionBy("person").orderBy(F.col("shared").desc(), F.col("suggested").asc())
+    ranked = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("person", "suggested", F.col("shared").cast("bigint"), F.col("rank").cast("int"))

@@ -34,6 +34,12 @@ def common_friends(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return shared
 
 
+def friend_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """People you may know: per person, the ``k`` people they do not list who share most friends."""
+    edges = friend_edges(spark, tables_dir)
+    return graph.friend_suggestions(graph.friend_pairs(edges), edges, k)
+
+
 # Reference SQL (DuckDB).
 _EDGES_SQL = """
 parsed AS (
@@ -55,3 +61,16 @@ pairs AS (SELECT a.person AS person_a, b.person AS person_b, a.friend
           FROM edges a JOIN edges b ON a.friend = b.friend AND a.person < b.person)
 SELECT person_a, person_b, array_to_string(list_sort(list(friend)), ' ') AS friends
 FROM pairs GROUP BY person_a, person_b"""
+
+FRIEND_SUGGESTIONS_SQL = f"""WITH {_EDGES_SQL},
+pairs AS (SELECT a.person AS person_a, b.person AS person_b
+          FROM edges a JOIN edges b ON a.friend = b.friend AND a.person < b.person),
+shared AS (SELECT person_a, person_b, count(*) AS shared FROM pairs GROUP BY person_a, person_b),
+both_ways AS (SELECT person_a AS person, person_b AS suggested, shared FROM shared
+              UNION ALL SELECT person_b, person_a, shared FROM shared),
+fresh AS (SELECT * FROM both_ways w
+          WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.person = w.person AND e.friend = w.suggested)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY person ORDER BY shared DESC, suggested) AS rank
+           FROM fresh)
+SELECT person, suggested, CAST(shared AS BIGINT) AS shared, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 10"""

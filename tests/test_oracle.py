@@ -16,6 +16,7 @@ CASES = {
     "friend_edges": (friends.friend_edges, friends.FRIEND_EDGES_SQL),
     "friend_pairs": (friends.friend_pairs, friends.FRIEND_PAIRS_SQL),
     "common_friends": (friends.common_friends, friends.COMMON_FRIENDS_SQL),
+    "friend_suggestions": (friends.friend_suggestions, friends.FRIEND_SUGGESTIONS_SQL),
     "app_log_clean": (applogs.app_log_clean, applogs.APP_LOG_CLEAN_SQL),
     "number_running_total": (numbers.number_running_total, numbers.NUMBER_RUNNING_TOTAL_SQL),
     "traffic_hourly_by_province": (traffic.traffic_hourly_by_province, traffic.TRAFFIC_HOURLY_BY_PROVINCE_SQL),

@@ -47,3 +47,9 @@ def test_totals_combine_before_shuffle(spark, sf001):
     plan = plan_of(traffic.traffic_totals(spark, sf001))
     assert plan.count("HashAggregate") >= 4
     assert "ReadSchema: struct<rec_id:bigint,file_name:string,line:string>" in plan
+
+
+def test_suggestions_limit_before_shuffle(spark, sf001):
+    from millrace.plans import friends
+
+    assert "WindowGroupLimit" in plan_of(friends.friend_suggestions(spark, sf001))

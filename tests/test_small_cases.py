@@ -143,3 +143,22 @@ def test_broadcast_check_measures_rows_and_bytes(spark):
     assert not is_small(df, max_rows=3, max_bytes=size - 1)
     empty = df.where("id < 0")
     assert measure(empty) == (0, 0)
+
+
+def test_friend_suggestions_brute_force(spark):
+    # Made-up adjacency lists with a popular friend, self-listing and repeated lines.
+    lines = ["a:x,y,z,b", "b:x,y", "c:x,y,z", "d:z", "e:x", "a:x", "f:f,x", "g:", "h:q"]
+    edges = graph.friend_edges(spark.createDataFrame([(x,) for x in lines], "line string"))
+    got = {(r.person, r.suggested): (r.shared, r.rank)
+           for r in graph.friend_suggestions(graph.friend_pairs(edges), edges, k=2).collect()}
+    lists = {}
+    for line in lines:
+        person, friends = line.split(":", 1)
+        lists.setdefault(person, set()).update(f for f in friends.split(",") if f)
+    want = {}
+    for p in lists:
+        cands = [(-len(lists[p] & lists[q]), q) for q in lists
+                 if q != p and q not in lists[p] and lists[p] & lists[q]]
+        for rank, (neg, q) in enumerate(sorted(cands)[:2], 1):
+            want[(p, q)] = (-neg, rank)
+    assert got == want
