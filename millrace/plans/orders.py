@@ -111,6 +111,22 @@ def order_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_orders(orders, names, "product_id").select(*ORDER_COLUMNS, "name")
 
 
+def order_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per product category over the order-product join.
+
+    Per ``order_date`` and ``category_id`` (0 for orders with no product):
+    orders, units (sum of ``amount``) and revenue (sum of ``amount`` times
+    the current price, exact to four decimals).  The grouped sums combine on
+    the map side, so a best-selling category ships one partial row per task.
+    """
+    joined = order_product_join(spark, tables_dir)
+    line_revenue = F.col("price").cast("decimal(12,4)") * F.col("amount")
+    return joined.groupBy("order_date", "category_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("amount").cast("bigint").alias("units"),
+        F.sum(line_revenue).cast("decimal(38,4)").alias("revenue"))
+
+
 # Reference SQL (DuckDB).
 _RANKED_SQL = """
 ranked AS (
@@ -142,3 +158,9 @@ FROM o LEFT JOIN cur ON o.product_id = cur.product_id"""
 ORDER_PRODUCT_LOOKUP_SQL = f"""WITH {_CURRENT_SQL}
 SELECT o.order_id, o.order_date, o.product_id, o.amount, cur.name
 FROM o LEFT JOIN cur ON o.product_id = cur.product_id"""
+
+ORDER_CATEGORY_SALES_SQL = f"""WITH j AS ({ORDER_PRODUCT_JOIN_SQL})
+SELECT order_date, category_id, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(amount) AS BIGINT) AS units,
+       CAST(sum(CAST(price AS DECIMAL(12,4)) * amount) AS DECIMAL(38,4)) AS revenue
+FROM j GROUP BY order_date, category_id"""

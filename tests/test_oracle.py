@@ -13,6 +13,7 @@ CASES = {
     "order_top_n_clustered": (orders.order_top_n_clustered, orders.ORDER_TOP_N_SQL),
     "order_product_join": (orders.order_product_join, orders.ORDER_PRODUCT_JOIN_SQL),
     "order_product_lookup": (orders.order_product_lookup, orders.ORDER_PRODUCT_LOOKUP_SQL),
+    "order_category_sales": (orders.order_category_sales, orders.ORDER_CATEGORY_SALES_SQL),
     "friend_edges": (friends.friend_edges, friends.FRIEND_EDGES_SQL),
     "friend_pairs": (friends.friend_pairs, friends.FRIEND_PAIRS_SQL),
     "common_friends": (friends.common_friends, friends.COMMON_FRIENDS_SQL),
