@@ -47,8 +47,14 @@ def flow_record_rejects(spark: SparkSession, tables_dir: str,
 
 
 def traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-phone totals with province, computed but not written."""
-    parsed = flow_records_parsed(spark, tables_dir).select("phone", "up_flow", "down_flow")
+    """Per-phone totals with province, computed but not written.
+
+    Copies share their ``rec_id``, so the copy removal keys on the id and the
+    parsed numbers only; the file name never crosses the shuffle.
+    """
+    records = read_table(spark, tables_dir, "flow_log").select("rec_id", "line")
+    parsed = drop_copies(parse_flow_records(records, keep=("rec_id",))).select(
+        "phone", "up_flow", "down_flow")
     return assign_province(flow_totals(parsed)).select(*TOTAL_COLUMNS, "province")
 
 
@@ -93,8 +99,10 @@ def traffic_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_dir(spark, "traffic_ranking")
     totals = read_province_totals(spark, totals_dir)
     order = [F.col("total_flow").desc(), F.col("phone").asc()]
-    ranked = materialize(global_row_number(totals, order, "rank").select(
-        F.col("rank").cast("bigint"), *TOTAL_COLUMNS, "province"))
+    # The numbered rows are stored once inside global_row_number, so the
+    # ranks are fixed; writing and returning only re-join the small offsets.
+    ranked = global_row_number(totals, order, "rank").select(
+        F.col("rank").cast("bigint"), *TOTAL_COLUMNS, "province")
     write_globally_sorted(ranked, out_dir, ["rank"], ["rank", *TOTAL_COLUMNS], "\t")
     return ranked
 
