@@ -10,6 +10,8 @@ sinks (see ``millrace.streaming.sinks``); ``current_*`` functions read them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -223,26 +225,34 @@ def run_resume_logs(spark: SparkSession, source: str, checkpoint: str, out_dir:
 
 
 def run_ingest_hourly(spark: SparkSession, source: str, checkpoint: str, table_dir: str,
-                      archive_dir: str | None = None, files_per_batch: int | None = 2) -> None:
+                      archive_dir: str | None = None, files_per_batch: int | None = 2
+                      ) -> list[tuple[str, int]]:
     """Land lines of collected ``access.log.*`` files under the hour they were collected.
 
     The hour comes from the collection time (the file's arrival), never from
     the text of a line.  Each batch replaces its own ``hour=H/batch_id=N``
     folders, so a repeated batch adds nothing; a path seen again is skipped.
     With ``archive_dir`` the source files are moved there once landed.
+    Returns the ``(hour, batch_id)`` folders this run wrote.
     """
     lines = log_segment_stream(spark, source, "access.log.*", "UTF-8", files_per_batch)
     landed = lines.where(F.col("file_path").rlike(COLLECTED_NAME)).withColumn("hour", utc_hour(F.col("collected")))
+    written: list[tuple[str, int]] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour", "batch_id").parquet(table_dir))
+        # Hours of one batch: a handful of rows, whatever the batch size.
+        written.extend((r["hour"], batch_id) for r in batch.select("hour").distinct().collect())
+        batch.unpersist()
 
     builder = landed.writeStream.outputMode("append").foreachBatch(write)
     if archive_dir:
         builder = builder.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     sinks.run_available(builder, checkpoint)
+    return written
 
 
 LANDED_SCHEMA = T.StructType([
@@ -273,13 +283,27 @@ def expired_hours(spark: SparkSession, table_dir: str, now: str, hours: int = 24
     return sorted(r["hour"] for r in rows)
 
 
-def drop_hour_partitions(spark: SparkSession, table_dir: str, hours: list[str]) -> None:
-    """Delete the folders of the given hour partitions through the cluster file system."""
+def expire_landed(spark: SparkSession, table_dir: str, written: list[tuple[str, int]],
+                  now: str, hours: int = 24) -> list[str]:
+    """Delete the expired ``hour=H/batch_id=N`` folders that one ingest run wrote.
+
+    ``written`` is what ``run_ingest_hourly`` returned, so only folders this
+    program created are ever removed; expired hours landed by earlier runs
+    are reported by ``expired_hours`` and left to the owner of the table.
+    Returns the removed folder paths.
+    """
+    clock = dt.datetime.fromisoformat(now)
+    if clock.tzinfo is not None:
+        clock = clock.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    cutoff = clock - dt.timedelta(hours=int(hours))
+    doomed = sorted({f"{table_dir}/hour={h}/batch_id={b}" for h, b in written
+                     if h is not None and dt.datetime.strptime(h, "%Y-%m-%d-%H") < cutoff})
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for hour in hours:
-        path = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/hour={hour}")
+    for folder in doomed:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(conf).delete(path, True)
+    return doomed
 
 
 # --- app logs and topics --------------------------------------------------------

@@ -86,9 +86,10 @@ def test_ingest_hourly_and_retention(spark, workdir):
     _write(f"{src}/n1/access.log.1", "l1\nl2\n", t1)
     _write(f"{src}/n1/access.log", "active\n", t1)
     _write(f"{src}/n1/error.log.1", "err\n", t1)
-    jobs.run_ingest_hourly(spark, src, f"{workdir}/ckpt", f"{workdir}/table")
+    written = jobs.run_ingest_hourly(spark, src, f"{workdir}/ckpt", f"{workdir}/table")
     _write(f"{src}/n2/access.log.2.tmp", "l3\n", t2)
-    jobs.run_ingest_hourly(spark, src, f"{workdir}/ckpt", f"{workdir}/table")
+    written += jobs.run_ingest_hourly(spark, src, f"{workdir}/ckpt", f"{workdir}/table")
+    assert sorted(h for h, _ in written) == ["2024-01-01-09", "2024-01-01-10"]
     landed = jobs.landed_hours(spark, f"{workdir}/table")
     got = sorted((r.hour, r.file_path.split("/logs")[1], r.line_no, r.line) for r in landed.collect())
     assert got == [("2024-01-01-09", "/n1/access.log.1", 1, "l1"), ("2024-01-01-09", "/n1/access.log.1", 2, "l2"),
@@ -96,6 +97,12 @@ def test_ingest_hourly_and_retention(spark, workdir):
     assert jobs.expired_hours(spark, f"{workdir}/table", "2024-01-02 10:00:00", 24) == ["2024-01-01-09"]
     kept = jobs.retained(landed, "2024-01-02 10:00:00", 24).select("hour").distinct().collect()
     assert [r.hour for r in kept] == ["2024-01-01-10"]
+    # exactly 24 hours before the clock stays; only this run's expired folders go
+    assert jobs.expire_landed(spark, f"{workdir}/table", written, "2024-01-02 09:00:00", 24) == []
+    removed = jobs.expire_landed(spark, f"{workdir}/table", written, "2024-01-02T10:00:00+00:00", 24)
+    assert [p.split("/table/")[1] for p in removed] == [f"hour=2024-01-01-09/batch_id={written[0][1]}"]
+    left = jobs.landed_hours(spark, f"{workdir}/table").select("hour").distinct().collect()
+    assert [r.hour for r in left] == ["2024-01-01-10"]
 
 
 def test_resume_logs_reads_each_rolled_segment_once(spark, workdir):
