@@ -158,7 +158,7 @@ split AS (
               WHEN regexp_replace(line, '\t+$', '') = '' THEN []::VARCHAR[]
               ELSE string_split(regexp_replace(line, '\t+$', ''), chr(9)) END AS f
   FROM recs),
-judged AS (
+checked AS (
   SELECT *, coalesce(len(f) >= 5 AND length(f[2]) > 0
              AND regexp_full_match(f[-3], '[0-9]{1,18}')
              AND regexp_full_match(f[-2], '[0-9]{1,18}'), false) AS valid
@@ -167,14 +167,14 @@ judged AS (
 FLOW_RECORDS_PARSED_SQL = f"""WITH {FLOW_FIELDS_SQL}
 SELECT rec_id, file_name, f[2] AS phone, CAST(f[-3] AS BIGINT) AS up_flow,
        CAST(f[-2] AS BIGINT) AS down_flow
-FROM judged WHERE valid"""
+FROM checked WHERE valid"""
 
 FLOW_RECORD_REJECTS_SQL = f"""WITH {FLOW_FIELDS_SQL}
-SELECT rec_id, file_name, line FROM judged WHERE NOT valid"""
+SELECT rec_id, file_name, line FROM checked WHERE NOT valid"""
 
 TRAFFIC_TOTALS_SQL = f"""WITH {FLOW_FIELDS_SQL},
 parsed AS (SELECT f[2] AS phone, CAST(f[-3] AS BIGINT) AS up, CAST(f[-2] AS BIGINT) AS down
-           FROM judged WHERE valid),
+           FROM checked WHERE valid),
 totals AS (SELECT phone, CAST(sum(up) AS BIGINT) AS up_flow, CAST(sum(down) AS BIGINT) AS down_flow
            FROM parsed GROUP BY phone)
 SELECT phone, up_flow, down_flow, up_flow + down_flow AS total_flow,
@@ -192,7 +192,7 @@ timed AS (
   SELECT rec_id, file_name, f[2] AS phone, CAST(f[-3] AS BIGINT) AS up, CAST(f[-2] AS BIGINT) AS down,
          CASE WHEN regexp_full_match(split_part(line, chr(9), 1), '[0-9]{{1,18}}')
               THEN make_timestamp(CAST(split_part(line, chr(9), 1) AS BIGINT) * 1000) END AS record_time
-  FROM judged WHERE valid)"""
+  FROM checked WHERE valid)"""
 
 TRAFFIC_HOURLY_BY_PROVINCE_SQL = f"""{_TIMED_SQL}
 SELECT strftime(record_time, '%Y-%m-%d-%H') AS hour,

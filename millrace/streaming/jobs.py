@@ -75,14 +75,14 @@ def fanout_sum(msgs: DataFrame, consumers: list[int] = JOB_CONSUMERS) -> DataFra
         F.sum("num").cast("bigint").alias("total"))
 
 
-def judge(msgs: DataFrame, low: int = ACCEPT_RANGE[0], high: int = ACCEPT_RANGE[1]) -> DataFrame:
+def route_by_range(msgs: DataFrame, low: int = ACCEPT_RANGE[0], high: int = ACCEPT_RANGE[1]) -> DataFrame:
     """Add ``status``: accepted for numbers in ``[low, high]``, otherwise rejected."""
     ok = F.col("num").between(low, high)
     return msgs.withColumn("status", F.when(ok.eqNullSafe(True), "accepted").otherwise("rejected"))
 
 
-def status_totals(judged: DataFrame) -> DataFrame:
-    return judged.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("messages"),
+def status_totals(checked: DataFrame) -> DataFrame:
+    return checked.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("messages"),
                                         F.sum("num").cast("bigint").alias("total"))
 
 
@@ -99,7 +99,7 @@ def run_number_job(spark: SparkSession, job: str, source: str, checkpoint: str,
     """Run one number-summing job over the messages available in ``source``."""
     msgs = numbers(spark, source, files_per_batch)
     if job == "accept_reject":
-        judged = judge(msgs)
+        checked = route_by_range(msgs)
         totals_dir = f"{table_dir}/totals"
         rejects_dir = f"{table_dir}/rejects"
 
@@ -111,7 +111,7 @@ def run_number_job(spark: SparkSession, job: str, source: str, checkpoint: str,
             totals.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
             batch.unpersist()
 
-        sinks.run_available(judged.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+        sinks.run_available(checked.writeStream.outputMode("append").foreachBatch(write), checkpoint)
         return
     builders = {
         "number_sum": number_sum, "keyed_sum": keyed_sum, "sharded_sum": sharded_sum,
