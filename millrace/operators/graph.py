@@ -68,9 +68,11 @@ def common_friends(pairs: DataFrame) -> DataFrame:
     """Per pair, the shared friends sorted by code point and joined by one space.
 
     ``pairs`` holds each (pair, friend) once, so a plain list needs no
-    de-duplication.
+    de-duplication.  A map-side partial list would not shrink anything (the
+    whole list is the output row), so the rows are hash-partitioned by pair
+    first and each list is built once, after the shuffle.
     """
-    return pairs.groupBy("person_a", "person_b").agg(
+    return pairs.repartition("person_a", "person_b").groupBy("person_a", "person_b").agg(
         F.array_join(F.array_sort(F.collect_list("friend")), " ").alias("friends"))
 
 
