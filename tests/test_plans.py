@@ -53,3 +53,14 @@ def test_suggestions_limit_before_shuffle(spark, sf001):
     from millrace.plans import friends
 
     assert "WindowGroupLimit" in plan_of(friends.friend_suggestions(spark, sf001))
+
+
+def test_app_log_json_parsed_once(spark, sf001):
+    from millrace.plans import applogs
+    from millrace.runtime import read_table
+
+    df = applogs.clean_log_records(read_table(spark, sf001, "app_log"))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    assert buf.getvalue().count("from_json(") == 1
