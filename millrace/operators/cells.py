@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.binary import compare, int4_bytes
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from millrace.operators.windows import global_row_number
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
@@ -285,7 +285,9 @@ def next_page(cells: DataFrame, size: int, after: str | None = None) -> DataFram
     if after is not None:
         keys = keys.where(F.col("row_key") > after)
     page = keys.orderBy("row_key").limit(size)
-    return latest_cells(cells.join(F.broadcast(page), "row_key", "left_semi"))
+    # A page holds at most ``size`` keys, so it is broadcast whenever that bound is small.
+    page = F.broadcast(page) if size <= DEFAULT_BROADCAST_ROWS else page
+    return latest_cells(cells.join(page, "row_key", "left_semi"))
 
 
 def value_counts(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
