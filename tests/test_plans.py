@@ -46,7 +46,7 @@ def test_no_python_evaluation(spark, sf001, job):
 def test_totals_combine_before_shuffle(spark, sf001):
     plan = plan_of(traffic.traffic_totals(spark, sf001))
     assert plan.count("HashAggregate") >= 4
-    assert "ReadSchema: struct<rec_id:bigint,file_name:string,line:string>" in plan
+    assert "ReadSchema: struct<rec_id:bigint,line:string>" in plan
 
 
 def test_suggestions_limit_before_shuffle(spark, sf001):
