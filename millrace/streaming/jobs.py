@@ -173,9 +173,7 @@ def run_word_count_hash(spark: SparkSession, source: str, checkpoint: str, table
 
 def current_hash(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current value of each hash field: the one from the latest batch that set it."""
-    rows = spark.read.parquet(table_dir)
-    latest = F.max_by(F.col("value"), F.col("batch_id"))
-    return rows.groupBy("hash_key", "field").agg(latest.alias("value"))
+    return sinks.current_view(spark, table_dir, ["hash_key", "field"]).select("hash_key", "field", "value")
 
 
 def prepare_upsert_table(spark: SparkSession, url: str, table: str = "wordcount") -> None:

@@ -7,10 +7,12 @@ itself: one folder per batch id, replaced whole, or a keyed upsert.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 # Statement timeout, in seconds, for relational upserts.
@@ -44,15 +46,69 @@ def write_updates(updates: DataFrame, table_dir: str, checkpoint: str,
                   checkpoint)
 
 
-def current_view(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The latest written row per key (the whole latest row when there are no keys)."""
-    rows = spark.read.parquet(table_dir)
+# Snapshots of a batch table live in a folder that partition discovery skips.
+SNAPSHOTS = "_snapshots"
+
+
+def committed_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """``(batch id covered, folder)`` of the newest fully written snapshot, if any."""
+    try:
+        marks = spark.read.parquet(f"{table_dir}/{SNAPSHOTS}/committed")
+    except AnalysisException:
+        return None
+    newest = marks.agg(F.max_by(F.struct("upto", "folder"), F.col("upto")).alias("m")).first()["m"]
+    return None if newest is None else (newest["upto"], newest["folder"])
+
+
+def _latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     grouped = rows.groupBy(*keys) if keys else rows.groupBy()
     return grouped.agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def current_view(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The latest written row per key (the whole latest row when there are no keys).
+
+    Reads the newest committed snapshot plus only the batch folders after it,
+    so the cost of a read stops growing with the number of batches once
+    ``compact_view`` runs now and then.
+    """
+    rows = spark.read.parquet(table_dir)
+    snapshot = committed_snapshot(spark, table_dir)
+    if snapshot is not None:
+        upto, folder = snapshot
+        snap = spark.read.parquet(f"{table_dir}/{SNAPSHOTS}/{folder}").withColumn(
+            "batch_id", F.lit(upto).cast(rows.schema["batch_id"].dataType))
+        rows = rows.where(F.col("batch_id") > upto).unionByName(snap)
+    return _latest_rows(rows, keys)
+
+
+def compact_view(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> int | None:
+    """Write the current view as a snapshot covering every batch written so far.
+
+    Run it between stream runs.  Nothing is removed or overwritten: the
+    snapshot goes to a new, uniquely named folder, and a one-row marker
+    written after it commits the snapshot, so a snapshot cut short by a
+    failure is never read.  Returns the batch id the snapshot covers
+    (``None`` when there are no batches yet).
+    """
+    try:
+        rows = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return None
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    current = committed_snapshot(spark, table_dir)
+    if upto is None or (current is not None and current[0] >= upto):
+        return upto
+    folder = f"upto-{int(upto)}-{uuid.uuid4().hex}"
+    current_view(spark, table_dir, keys).write.mode("errorifexists").parquet(
+        f"{table_dir}/{SNAPSHOTS}/{folder}")
+    spark.createDataFrame([(int(upto), folder)], "upto BIGINT, folder STRING").write.mode(
+        "append").parquet(f"{table_dir}/{SNAPSHOTS}/committed")
+    return upto
+
+
 def _connection(spark: SparkSession, url: str):
     jvm = spark.sparkContext._jvm
     return jvm.java.sql.DriverManager.getConnection(url)

@@ -67,6 +67,28 @@ def test_word_count_over_watched_tree(spark, workdir):
     assert got == {"x": 1, "y": 3, "": 2, "Y": 1, " y": 1}
 
 
+def test_compacted_view_equals_full_view(spark, workdir):
+    from millrace.streaming import sinks
+
+    src, table = f"{workdir}/feed", f"{workdir}/table"
+    assert sinks.compact_view(spark, table, ["word"]) is None
+    _write(f"{src}/one.txt", "a,b,b\n")
+    jobs.run_word_count(spark, src, f"{workdir}/ckpt", table)
+    _write(f"{src}/two.txt", "b,c\n")
+    jobs.run_word_count(spark, src, f"{workdir}/ckpt", table)
+    upto = sinks.compact_view(spark, table, ["word"])
+    assert sinks.committed_snapshot(spark, table)[0] == upto
+    assert sinks.compact_view(spark, table, ["word"]) == upto
+    _write(f"{src}/three.txt", "c,d\n")
+    jobs.run_word_count(spark, src, f"{workdir}/ckpt", table)
+    got = {r.word: r["count"] for r in jobs.current_word_counts(spark, table).collect()}
+    assert got == {"a": 1, "b": 3, "c": 2, "d": 1}
+    full = {r.word: r["count"] for r in sinks._latest_rows(spark.read.parquet(table), ["word"]).collect()}
+    assert full == got
+    sinks.compact_view(spark, table, ["word"])
+    assert {r.word: r["count"] for r in jobs.current_word_counts(spark, table).collect()} == got
+
+
 def test_upsert_table_replaces_counts(spark, workdir):
     src = f"{workdir}/feed/in"
     url = "jdbc:derby:memory:wc_test;create=true"
