@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators import text
@@ -49,6 +49,20 @@ def word_count_ignore_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.word_count_ignore_case(distinct_lines(spark, tables_dir))
 
 
+def word_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent non-empty words: ``rank, word, count``.
+
+    Ties in count are ordered by word (code point).  The limit is applied in
+    each task before the final merge, so only ``k`` rows per task reach it;
+    the ranks are then numbered over those ``k`` rows.
+    """
+    counts = text.word_count(distinct_lines(spark, tables_dir)).where(F.length("word") > 0)
+    order = [F.col("count").desc(), F.col("word").asc()]
+    top = counts.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(F.col("rank").cast("int"), "word", F.col("count").cast("bigint"))
+
+
 DEFAULT_MAP_AGGREGATE = json.dumps({"mapper": "words", "aggregate": "sum"})
 
 
@@ -83,3 +97,8 @@ WORD_COUNT_IGNORE_CASE_SQL = ("WITH " + _SPLIT_SQL.format(expr=_UPPER)
                               + "\nSELECT word, CAST(count(*) AS BIGINT) AS count FROM toks GROUP BY word")
 MAP_AGGREGATE_SQL = ("WITH " + _SPLIT_SQL.format(expr="line")
                      + "\nSELECT word AS key, CAST(count(*) AS BIGINT) AS value FROM toks GROUP BY word")
+WORD_TOP_K_SQL = ("WITH " + _SPLIT_SQL.format(expr="line") + """,
+counts AS (SELECT word, count(*) AS count FROM toks WHERE length(word) > 0 GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word,
+       CAST(count AS BIGINT) AS count
+FROM counts ORDER BY count DESC, word LIMIT 20""")

@@ -9,6 +9,7 @@ CASES = {
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
     "word_count_ignore_case": (words.word_count_ignore_case, words.WORD_COUNT_IGNORE_CASE_SQL),
     "map_aggregate": (words.map_aggregate, words.MAP_AGGREGATE_SQL),
+    "word_top_k": (words.word_top_k, words.WORD_TOP_K_SQL),
     "order_top_n": (orders.order_top_n, orders.ORDER_TOP_N_SQL),
     "order_top_n_clustered": (orders.order_top_n_clustered, orders.ORDER_TOP_N_SQL),
     "order_product_join": (orders.order_product_join, orders.ORDER_PRODUCT_JOIN_SQL),

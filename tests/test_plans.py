@@ -64,3 +64,7 @@ def test_app_log_json_parsed_once(spark, sf001):
     with contextlib.redirect_stdout(buf):
         df.explain()
     assert buf.getvalue().count("from_json(") == 1
+
+
+def test_top_words_limit_in_each_task(spark, sf001):
+    assert "TakeOrderedAndProject" in plan_of(words.word_top_k(spark, sf001))
