@@ -20,6 +20,7 @@ from millrace.operators.traffic import (
     parse_flow_records,
     reject_flow_records,
 )
+from millrace.operators.orders import top_n_per_group
 from millrace.operators.windows import global_row_number
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import write_globally_sorted, write_records, write_sorted_by_partition
@@ -107,6 +108,19 @@ def traffic_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return ranked
 
 
+def traffic_top_phones_by_province(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` phones with the most total bytes in each province.
+
+    Ties in total bytes are ordered by phone.  The per-province limit runs
+    before the shuffle as well as after it, so a province holding most phones
+    ships at most ``n`` rows from each task.  Returns ``province, rank`` and
+    the phone's totals.
+    """
+    order = [F.col("total_flow").desc(), F.col("phone").asc()]
+    ranked = top_n_per_group(traffic_totals(spark, tables_dir), "province", order, n)
+    return ranked.select("province", F.col("rank").cast("int"), *TOTAL_COLUMNS)
+
+
 def _timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records once each, with the record's own time (first field, epoch ms)."""
     records = read_table(spark, tables_dir, "flow_log")
@@ -187,6 +201,11 @@ SELECT CAST(row_number() OVER (ORDER BY total_flow DESC, phone) AS BIGINT) AS ra
        phone, up_flow, down_flow, total_flow, province
 FROM t"""
 
+TRAFFIC_TOP_PHONES_BY_PROVINCE_SQL = f"""WITH t AS ({TRAFFIC_TOTALS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY province ORDER BY total_flow DESC, phone) AS rank FROM t)
+SELECT province, CAST(rank AS INTEGER) AS rank, phone, up_flow, down_flow, total_flow
+FROM r WHERE rank <= 3"""
+
 _TIMED_SQL = f"""WITH {FLOW_FIELDS_SQL},
 timed AS (
   SELECT rec_id, file_name, f[2] AS phone, CAST(f[-3] AS BIGINT) AS up, CAST(f[-2] AS BIGINT) AS down,

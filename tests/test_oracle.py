@@ -22,6 +22,8 @@ CASES = {
     "app_log_clean": (applogs.app_log_clean, applogs.APP_LOG_CLEAN_SQL),
     "number_running_total": (numbers.number_running_total, numbers.NUMBER_RUNNING_TOTAL_SQL),
     "traffic_hourly_by_province": (traffic.traffic_hourly_by_province, traffic.TRAFFIC_HOURLY_BY_PROVINCE_SQL),
+    "traffic_top_phones_by_province": (traffic.traffic_top_phones_by_province,
+                                       traffic.TRAFFIC_TOP_PHONES_BY_PROVINCE_SQL),
     "flow_late_arrivals": (traffic.flow_late_arrivals, traffic.FLOW_LATE_ARRIVALS_SQL),
     "app_daily_active_users": (applogs.app_daily_active_users, applogs.APP_DAILY_ACTIVE_USERS_SQL),
 }

@@ -68,3 +68,7 @@ def test_app_log_json_parsed_once(spark, sf001):
 
 def test_top_words_limit_in_each_task(spark, sf001):
     assert "TakeOrderedAndProject" in plan_of(words.word_top_k(spark, sf001))
+
+
+def test_top_phones_limit_before_shuffle(spark, sf001):
+    assert "WindowGroupLimit" in plan_of(traffic.traffic_top_phones_by_province(spark, sf001))
