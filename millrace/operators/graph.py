@@ -1,8 +1,9 @@
 """Friend graphs: adjacency lines to edges, pairs sharing a friend, common friends.
 
 Pairs grow with the square of a friend's in-degree, so a popular friend can
-produce most of the output.  ``friend_pairs`` salts the self-join for the
-most-listed friends so their pairs are produced by many tasks.
+produce most of the output.  ``friend_pairs`` tiles the self-join of each
+popular friend into square blocks of bounded size, so its pairs are produced
+by many tasks however popular it is.
 """
 
 from __future__ import annotations
@@ -10,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Friends listed by more than this many people are split over several tasks.
+from millrace.operators.joins import broadcast_if_small
+
+# Friends listed by more than this many people are tiled over several tasks.
 HOT_DEGREE = 2_000
-# At most this many of the most-listed friends are salted (bounds the broadcast).
-MAX_HOT_FRIENDS = 10_000
-# Left-side rows per salt bucket of a hot friend, and the most buckets one friend gets.
-ROWS_PER_SALT = 1_000
-MAX_SALTS = 512
+# People per tile of a popular friend: one task pairs at most two tiles.
+ROWS_PER_TILE = 1_000
 
 
 def friend_edges(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -35,33 +35,37 @@ def friend_edges(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def friend_pairs(edges: DataFrame, hot_degree: int = HOT_DEGREE,
-                 max_hot: int = MAX_HOT_FRIENDS, rows_per_salt: int = ROWS_PER_SALT,
-                 max_salts: int = MAX_SALTS) -> DataFrame:
+                 rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """For each friend, every pair ``person_a < person_b`` who both list that friend.
 
-    An equi self-join on the friend with a ``<`` residual.  The most-listed
-    friends (a bounded, broadcast list) are salted: one side is spread over
-    buckets by person, the other side is copied to every bucket, so each
-    pair is still produced exactly once.
+    An equi self-join on the friend.  The people of a friend listed more than
+    ``hot_degree`` times are hashed into ``t`` tiles of about
+    ``rows_per_tile`` people, and the join runs per block ``(i, j)`` with
+    ``i <= j``: a person of tile ``k`` joins as the left side of blocks
+    ``(k, k..t-1)`` and as the right side of blocks ``(0..k, k)``.  Every pair
+    then meets in exactly one block, each task pairs at most two tiles, and
+    each person is copied ``t + 1`` times.  Other friends form one tile, which
+    is the plain self-join.  The tile counts are broadcast when measured
+    small, else joined by a shuffle.  ``edges`` is read several times; Spark
+    reuses one shuffle for the repeated edge plans.
     """
     degree = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("_deg"))
-    hot = (
-        degree.where(F.col("_deg") > hot_degree)
-        .orderBy(F.col("_deg").desc())
-        .limit(max_hot)
-        .select("friend", F.least(F.lit(max_salts), F.ceil(F.col("_deg") / rows_per_salt))
-                .cast("int").alias("_salts"))
-    )
-    tagged = edges.join(F.broadcast(hot), "friend", "left").withColumn(
-        "_salts", F.coalesce(F.col("_salts"), F.lit(1)))
-    left = tagged.select(
-        F.col("friend"), F.col("person").alias("person_a"),
-        F.pmod(F.xxhash64("person"), F.col("_salts")).cast("int").alias("_salt"))
-    right = tagged.select(
-        F.col("friend"), F.col("person").alias("person_b"),
-        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
-    pairs = left.join(right, ["friend", "_salt"]).where(F.col("person_a") < F.col("person_b"))
-    return pairs.select("person_a", "person_b", "friend")
+    hot = degree.where(F.col("_deg") > hot_degree).select(
+        "friend", F.ceil(F.col("_deg") / rows_per_tile).cast("int").alias("_tiles"))
+    tagged = edges.join(broadcast_if_small(hot), "friend", "left").select(
+        "friend", "person", F.coalesce(F.col("_tiles"), F.lit(1)).alias("_tiles"))
+    tile = F.pmod(F.xxhash64("person"), F.col("_tiles")).cast("int")
+    tiled = tagged.select("friend", "person", "_tiles", tile.alias("_tile"))
+    left = tiled.select(
+        "friend", F.col("person").alias("_pl"), F.col("_tile").alias("_i"),
+        F.explode(F.sequence(F.col("_tile"), F.col("_tiles") - 1)).alias("_j"))
+    right = tiled.select(
+        "friend", F.col("person").alias("_pr"), F.col("_tile").alias("_j"),
+        F.explode(F.sequence(F.lit(0), F.col("_tile"))).alias("_i"))
+    joined = left.join(right, ["friend", "_i", "_j"]).where(
+        (F.col("_i") < F.col("_j")) | (F.col("_pl") < F.col("_pr")))
+    return joined.select(F.least("_pl", "_pr").alias("person_a"), F.greatest("_pl", "_pr").alias("person_b"),
+                         "friend")
 
 
 def common_friends(pairs: DataFrame) -> DataFrame:

@@ -18,10 +18,20 @@ def friend_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.friend_edges(read_table(spark, tables_dir, "friend_lists"))
 
 
+def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct edges, computed once and stored as Parquet.
+
+    The pair join reads the edges three times (size check of the tile
+    counts, degrees, both join sides) in more than one job; a stored table
+    avoids redoing the parse and its de-duplicating shuffle each time.
+    """
+    return materialize(friend_edges(spark, tables_dir), "friend_edges")
+
+
 def friend_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Step one: ``person_a, person_b, friend`` rows, written for step two."""
     out_dir = out_dir or scratch_dir(spark, "friend_pairs")
-    pairs = materialize(graph.friend_pairs(friend_edges(spark, tables_dir)))
+    pairs = materialize(graph.friend_pairs(stored_edges(spark, tables_dir)))
     write_records(pairs, out_dir, ["person_a", "person_b", "friend"], "\t")
     return pairs
 
@@ -29,14 +39,14 @@ def friend_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def common_friends(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both steps: per pair of people, their shared friends, one text line per pair."""
     out_dir = out_dir or scratch_dir(spark, "common_friends")
-    shared = materialize(graph.common_friends(graph.friend_pairs(friend_edges(spark, tables_dir))))
+    shared = materialize(graph.common_friends(graph.friend_pairs(stored_edges(spark, tables_dir))))
     write_records(shared, out_dir, ["person_a", "person_b", "friends"], "\t")
     return shared
 
 
 def friend_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """People you may know: per person, the ``k`` people they do not list who share most friends."""
-    edges = friend_edges(spark, tables_dir)
+    edges = stored_edges(spark, tables_dir)
     return graph.friend_suggestions(graph.friend_pairs(edges), edges, k)
 
 

@@ -76,7 +76,7 @@ def test_salted_pairs_equal_brute_force(spark):
     # Made-up lists where one friend is listed by most people.
     lines = [f"m{i:03d}:star,f{i % 7},f{i % 3}" for i in range(120)]
     edges = graph.friend_edges(spark.createDataFrame([(x,) for x in lines], "line string"))
-    salted = graph.friend_pairs(edges, hot_degree=5, rows_per_salt=8, max_salts=16)
+    salted = graph.friend_pairs(edges, hot_degree=5, rows_per_tile=8)
     plain = edges.alias("a").join(edges.alias("b"), "friend").where(F.col("a.person") < F.col("b.person")) \
         .select(F.col("a.person").alias("person_a"), F.col("b.person").alias("person_b"), "friend")
     assert sorted(salted.collect()) == sorted(plain.collect())
