@@ -72,15 +72,18 @@ def test_friend_pairs_and_common_friends(spark):
     assert common == {("p", "q"): "x y", ("q", "r"): "z"}
 
 
-def test_salted_pairs_equal_brute_force(spark):
+def test_tiled_pairs_equal_brute_force(spark):
     # Made-up lists where one friend is listed by most people.
     lines = [f"m{i:03d}:star,f{i % 7},f{i % 3}" for i in range(120)]
     edges = graph.friend_edges(spark.createDataFrame([(x,) for x in lines], "line string"))
-    salted = graph.friend_pairs(edges, hot_degree=5, rows_per_tile=8)
+    tiled = graph.friend_pairs(edges, hot_degree=5, rows_per_tile=8)
     plain = edges.alias("a").join(edges.alias("b"), "friend").where(F.col("a.person") < F.col("b.person")) \
         .select(F.col("a.person").alias("person_a"), F.col("b.person").alias("person_b"), "friend")
-    assert sorted(salted.collect()) == sorted(plain.collect())
-    assert salted.where("friend = 'star'").count() == 120 * 119 // 2
+    assert sorted(tiled.collect()) == sorted(plain.collect())
+    assert tiled.where("friend = 'star'").count() == 120 * 119 // 2
+    # every friend tiled, one person per tile: each pair comes from a block of two tiles
+    finest = graph.friend_pairs(edges, hot_degree=0, rows_per_tile=1)
+    assert sorted(finest.collect()) == sorted(plain.collect())
 
 
 def test_running_total_equals_window(spark):
