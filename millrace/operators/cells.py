@@ -92,14 +92,15 @@ def member_line_cells(lines: DataFrame, line: str = "line", batch_ts: str = "bat
     milliseconds; among lines giving the same cell and version, the highest
     line id wins.
     """
-    fields = F.split(F.col(line), ",", -1)
-    parsed = lines.select(
+    # Split once per line: the one-element explode keeps the filter below from
+    # being rewritten with its own copies of the split.
+    once = lines.select(
         F.col(line_id).alias("_id"),
         F.unix_millis(F.col(batch_ts)).alias("version"),
-        F.element_at(fields, 1).alias("row_key"),
-        F.when(F.size(fields) >= 3, F.element_at(fields, 2)).alias("_name"),
-        F.when(F.size(fields) >= 3, F.element_at(fields, 3)).alias("_age"),
-    ).where((F.size(fields) >= 3) & (F.length("row_key") > 0))
+        F.explode(F.array(F.split(F.col(line), ",", -1))).alias("_f"))
+    parsed = once.where((F.size("_f") >= 3) & (F.length(F.element_at("_f", 1)) > 0)).select(
+        "_id", "version", F.element_at("_f", 1).alias("row_key"),
+        F.element_at("_f", 2).alias("_name"), F.element_at("_f", 3).alias("_age"))
     cells = parsed.select(
         "_id", "version", "row_key", F.lit(family).alias("family"),
         F.explode(F.array(
