@@ -76,7 +76,9 @@ def delimited_rejects(spark: SparkSession, path: str, schema: T.StructType, sep:
 
 def _typed(lines: DataFrame, schema: T.StructType, sep: str, null_text: str | None) -> DataFrame:
     fields = F.split(F.col("line"), _regex_literal(sep), -1)
-    staged = lines.withColumn("_fields", fields)
+    # Split once per line; a filter on ``_ok`` would otherwise be rewritten
+    # with one copy of the split per tested field.
+    staged = lines.select("*", F.explode(F.array(fields)).alias("_fields"))
     width_ok = F.size("_fields") == len(schema.fields)
     ok = width_ok
     cols = []

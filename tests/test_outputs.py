@@ -26,3 +26,23 @@ def test_app_logs_split_by_platform(spark, odd, workdir):
     assert sorted(os.listdir(out)) == sorted(want)
     for platform, lines in want.items():
         assert sorted(_lines(os.path.join(out, platform))) == sorted(lines)
+
+
+def test_delimited_reader_modes(spark, workdir):
+    import pytest
+    from pyspark.sql import types as T
+
+    from millrace.sources.files import delimited_rejects, read_delimited
+
+    folder = os.path.join(workdir, "lines")
+    os.makedirs(folder)
+    # made-up order lines: a good one, a null text field, a bad number, a short line
+    with open(os.path.join(folder, "part-0.txt"), "w", encoding="utf-8") as fh:
+        fh.write("o1,lamp,2\no2,null,3\no3,mug,x\no4,cup\n")
+    schema = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("product", T.StringType()),
+                           T.StructField("quantity", T.IntegerType())])
+    kept = sorted(tuple(r) for r in read_delimited(spark, folder, schema, ",", on_error="drop").collect())
+    assert kept == [("o1", "lamp", 2), ("o2", None, 3)]
+    assert sorted(r.line for r in delimited_rejects(spark, folder, schema, ",").collect()) == ["o3,mug,x", "o4,cup"]
+    with pytest.raises(Exception, match="malformed record"):
+        read_delimited(spark, folder, schema, ",").collect()
