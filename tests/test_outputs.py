@@ -46,3 +46,16 @@ def test_delimited_reader_modes(spark, workdir):
     assert sorted(r.line for r in delimited_rejects(spark, folder, schema, ",").collect()) == ["o3,mug,x", "o4,cup"]
     with pytest.raises(Exception, match="malformed record"):
         read_delimited(spark, folder, schema, ",").collect()
+
+
+def test_command_line_writes_result_once(spark, odd, workdir):
+    import pytest
+
+    from millrace import cli
+
+    out = os.path.join(workdir, "top_words")
+    assert cli.main(["word_top_k", odd, out]) == 0
+    assert spark.read.parquet(out).columns == ["rank", "word", "count"]
+    with pytest.raises(Exception):
+        cli.main(["word_top_k", odd, out])
+    assert cli.main(["word_top_k", odd, out, "--replace"]) == 0
