@@ -46,8 +46,8 @@ def friend_pairs(edges: DataFrame, hot_degree: int = HOT_DEGREE,
     then meets in exactly one block, each task pairs at most two tiles, and
     each person is copied ``t + 1`` times.  Other friends form one tile, which
     is the plain self-join.  The tile counts are broadcast when measured
-    small, else joined by a shuffle.  ``edges`` is read several times; Spark
-    reuses one shuffle for the repeated edge plans.
+    small, else joined by a shuffle.  The measuring runs as its own job and
+    the join reads ``edges`` again, so pass a stored edge table.
     """
     degree = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("_deg"))
     hot = degree.where(F.col("_deg") > hot_degree).select(
