@@ -72,3 +72,12 @@ def test_top_words_limit_in_each_task(spark, sf001):
 
 def test_top_phones_limit_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan_of(traffic.traffic_top_phones_by_province(spark, sf001))
+
+
+def test_pair_join_has_no_single_task_step(spark, sf001):
+    from millrace.operators import graph
+    from millrace.plans import friends
+
+    plan = plan_of(graph.friend_pairs(friends.stored_edges(spark, sf001)))
+    assert "Join" in plan
+    assert "TakeOrderedAndProject" not in plan and "SinglePartition" not in plan
