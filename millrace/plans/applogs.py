@@ -54,7 +54,10 @@ def app_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     on the map side first, so a very active device costs one row per task.
     """
     logs = read_table(spark, tables_dir, "app_log")
-    records = drop_copies(clean_app_logs(logs, "line", ("log_id", "received")))
+    # Copies share their log id, so only the id and the fields counted here
+    # cross the copy-removing shuffle.
+    records = drop_copies(clean_app_logs(logs, "line", ("log_id", "received")),
+                          ["log_id", "received", "platform", "user_id"])
     return records.groupBy(utc_format(F.col("received"), "yyyy-MM-dd").alias("day"), "platform").agg(
         F.count_distinct("user_id").cast("bigint").alias("users"),
         F.count(F.lit(1)).cast("bigint").alias("records"))
