@@ -121,13 +121,17 @@ def traffic_top_phones_by_province(spark: SparkSession, tables_dir: str, n: int
     return ranked.select("province", F.col("rank").cast("int"), *TOTAL_COLUMNS)
 
 
-def _timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid records once each, with the record's own time (first field, epoch ms)."""
+def _timed_records(spark: SparkSession, tables_dir: str, with_file: bool = True) -> DataFrame:
+    """Valid records once each, with the record's own time (first field, epoch ms).
+
+    The file name is carried (and shuffled) only when ``with_file``.
+    """
     records = read_table(spark, tables_dir, "flow_log")
+    carried = ("rec_id", "file_name") if with_file else ("rec_id",)
     with_time = records.select(
-        "rec_id", "file_name", "line",
+        *carried, "line",
         from_epoch_millis_text(F.substring_index(F.col("line"), "\t", 1)).alias("record_time"))
-    parsed = parse_flow_records(with_time, keep=("rec_id", "file_name", "record_time"))
+    parsed = parse_flow_records(with_time, keep=(*carried, "record_time"))
     return drop_copies(parsed)
 
 
@@ -138,7 +142,7 @@ def traffic_hourly_by_province(spark: SparkSession, tables_dir: str) -> DataFram
     not a number), so late-arriving records count in the hour they happened.
     Summed over hours, the byte totals equal the per-phone totals.
     """
-    recs = assign_province(_timed_records(spark, tables_dir)).withColumn(
+    recs = assign_province(_timed_records(spark, tables_dir, with_file=False)).withColumn(
         "hour", utc_hour(F.col("record_time")))
     return recs.groupBy("hour", "province").agg(
         F.count_distinct("phone").cast("bigint").alias("phones"),
