@@ -78,33 +78,40 @@ def cell_delete_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_get(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest cells of the rows with the job's row keys."""
     return C.get_rows(cell_store(spark, tables_dir), GET_KEYS)
 
 
 def cell_range_scan(spark: SparkSession, tables_dir: str, start: str = "1", stop: str = "2") -> DataFrame:
+    """Latest cells of rows whose key lies in ``[start, stop)`` in byte order."""
     return C.range_scan(cell_store(spark, tables_dir), start, stop)
 
 
 def cell_latest_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest value of the age column in every row that has one."""
     return C.latest_column(cell_store(spark, tables_dir), *AGE_COLUMN)
 
 
 def cell_filter_row(spark: SparkSession, tables_dir: str, op: str = "=", operand: str = "0") -> DataFrame:
+    """Latest cells of rows whose key compares to ``operand`` by ``op``."""
     return C.filter_row(cell_store(spark, tables_dir), op, operand)
 
 
 def cell_filter_family(spark: SparkSession, tables_dir: str, op: str = "=",
                        operand: str = "base_info") -> DataFrame:
+    """Latest cells of the families that compare to ``operand`` by ``op``."""
     return C.filter_family(cell_store(spark, tables_dir), op, operand)
 
 
 def cell_filter_qualifier(spark: SparkSession, tables_dir: str, op: str = "=",
                           operand: str = "age") -> DataFrame:
+    """Latest cells whose qualifier compares to ``operand`` by ``op``, in any family."""
     return C.filter_qualifier(cell_store(spark, tables_dir), op, operand)
 
 
 def cell_filter_value(spark: SparkSession, tables_dir: str, op: str = "=",
                       operand: bytes = b"28") -> DataFrame:
+    """Latest cells whose own value compares to ``operand`` by ``op`` (not whole rows)."""
     return C.filter_value(cell_store(spark, tables_dir), op, operand)
 
 
@@ -120,14 +127,17 @@ def cell_filter_column_value_exclude(spark: SparkSession, tables_dir: str) -> Da
 
 
 def cell_filter_row_prefix(spark: SparkSession, tables_dir: str, prefix: str = "0") -> DataFrame:
+    """Latest cells of rows whose key starts with ``prefix``."""
     return C.filter_row_prefix(cell_store(spark, tables_dir), prefix)
 
 
 def cell_filter_column_prefix(spark: SparkSession, tables_dir: str, prefix: str = "a") -> DataFrame:
+    """Latest cells whose qualifier starts with ``prefix``."""
     return C.filter_column_prefix(cell_store(spark, tables_dir), prefix)
 
 
 def cell_page(spark: SparkSession, tables_dir: str, size: int = 1) -> DataFrame:
+    """Keyset pages of ``size`` row keys: position, page number and the row total."""
     return C.page_rows(cell_store(spark, tables_dir), size)
 
 
