@@ -67,5 +67,16 @@ def running_total(df: DataFrame, value: Column | str | None, order: Sequence[Col
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str],
                       name: str = "row_number") -> DataFrame:
-    """1-based position of every row in ``order``, computed without a single-task window."""
-    return running_total(df, None, order, (), name)
+    """1-based position of every row in ``order``, computed without a single-task window.
+
+    The stored ids already hold each row's position in its sorted partition,
+    so only one small row per partition is added up and broadcast.
+    """
+    tagged = _sorted_with_ids(df, [F.col(c) if isinstance(c, str) else c for c in order])
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_pid", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")))
+    position = F.col("_rid").bitwiseAND(F.lit((1 << _PID_SHIFT) - 1))
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col("_offset") + position + 1)
+            .drop("_rid", "_pid", "_offset"))
