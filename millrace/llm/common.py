@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +15,28 @@ from millrace.runtime import read_table
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_shipped: set[str] = set()  # applications whose executors have the package
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def bound_text_batches(spark: SparkSession, megabytes: int = 4, rows: int = 2000) -> None:
-    """Bound the texts that one Python worker holds at a time, however long they are.
+def prepare_workers(spark: SparkSession, megabytes: int = 4, rows: int = 2000) -> None:
+    """Let Python workers import this package, and bound the texts that one holds at a time.
 
-    Sets two session settings; Spark always sends at least one whole row.
+    Sets two session settings, so that batches stay small however long the
+    texts are; Spark always sends at least one whole row.  The package is sent
+    to the executors once for each application.
     """
     spark.conf.set(ARROW_BATCH_BYTES, str(megabytes << 20))
     spark.conf.set(ARROW_BATCH_ROWS, str(rows))
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(__file__).parent.parent
+        folder = tempfile.mkdtemp(prefix="millrace-package-")
+        context.addPyFile(shutil.make_archive(f"{folder}/millrace", "zip", package.parent, package.name))
+        _shipped.add(context.applicationId)
 
 
 def unused(df: DataFrame, name: str) -> str:
