@@ -15,7 +15,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections import defaultdict
+import re
+import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -30,7 +31,22 @@ from millrace.llm.common import documents, prepare_workers
 # The pattern that belongs to the published rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-KNOWN_PIECES = 200_000  # a task forgets its encoded pieces beyond this many
+# The same split for texts of common Latin characters only, where it is three times as fast.
+LATIN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+NOT_LATIN = r"[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]"  # read differently by the two
+WIDE = 1 << 32
+GONE = -WIDE  # a token that was merged into the one before; no pair holds it
+KNOWN_PIECES = 400_000  # a task forgets its encoded pieces beyond this many
+
+
+_split_any = regex.compile(SPLIT_PATTERN).findall
+_split_latin = re.compile(LATIN_PATTERN).findall
+_not_latin = re.compile(NOT_LATIN).search
+
+
+def pieces_of(text: str) -> list[str]:
+    """The pieces that are encoded separately."""
+    return _split_any(text) if _not_latin(text) else _split_latin(text)
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -39,77 +55,100 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[tuple[int, ...]]:
-    """The token ids of each piece."""
-    tokens = {rank: token for token, rank in ranks.items()}
-    whole = [ranks.get(p) for p in pieces]
-    data = b"".join(p for p, known in zip(pieces, whole) if known is None)
-    token = [ranks[data[k:k + 1]] for k in range(len(data))]
-    after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
-    starts, at = [], 0
-    for piece, known in zip(pieces, whole):
-        if known is None:
-            starts.append(at)
-            before[at] = -1
-            at += len(piece)
-            after[at - 1] = -1
-
-    index: dict[int, list[int]] = defaultdict(list)
-    merged: dict[tuple[int, int], int | None] = {}
-
-    def enter(left: int) -> None:
-        """Index the pair that starts at ``left`` if some merge joins it."""
-        pair = token[left], token[after[left]]
-        if pair not in merged:
-            merged[pair] = ranks.get(tokens[pair[0]] + tokens[pair[1]])
-        rank = merged[pair]
-        if rank is not None:
-            if rank not in index:
-                heapq.heappush(queue, rank)
-            index[rank].append(left)
-
-    queue: list[int] = []
-    for left, right in enumerate(after):
-        if right >= 0:
-            enter(left)
-    while queue:
-        rank = heapq.heappop(queue)
-        for left in sorted(index.pop(rank)):
-            right = after[left] if token[left] >= 0 else -1
-            if right < 0 or merged.get((token[left], token[right])) != rank:
-                continue  # an earlier merge took one side
-            token[left], token[right] = rank, -1
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-                enter(left)
-            if before[left] >= 0:
-                enter(before[left])
-
-    def walk(start: int) -> Iterator[int]:
-        while start >= 0:
-            yield token[start]
-            start = after[start]
-
-    left_to_right = iter(starts)
-    return [(known,) if known is not None else tuple(walk(next(left_to_right))) for known in whole]
+class Merges:
+    """The merges of a vocabulary, and their replay over many pieces at once."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = [ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)]
+        self.of_bytes = np.array(pairs)  # rank of the merge of two single bytes
+        codes = (self.of_byte[:, None] * WIDE + self.of_byte).ravel()
+        self.joined = dict(zip(codes.tolist(), pairs))  # left * WIDE + right -> rank of the merge, or -1
+
+    def replay(self, pieces: list[bytes]) -> list[bytes]:
+        """The token ids of each piece."""
+        ranks, tokens, joined = self.ranks, self.tokens, self.joined
+        whole = [ranks.get(p) for p in pieces]
+        rest = [p for p, known in zip(pieces, whole) if known is None]
+        data = np.frombuffer(b"".join(rest), dtype=np.uint8)
+        sizes = np.array([len(p) for p in rest], dtype=np.int64)
+        starts = np.cumsum(sizes) - sizes
+        token = self.of_byte[data].tolist()
+        after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+        after[starts + sizes - 1], before[starts] = -1, -1
+
+        # The inverted index: rank of a merge -> positions of its left tokens, in order.
+        at = np.flatnonzero(after >= 0)
+        rank_at = self.of_bytes[data[at] * np.int64(256) + data[at + 1]]
+        at, rank_at = at[rank_at >= 0], rank_at[rank_at >= 0]
+        by_rank = np.argsort(rank_at, kind="stable")
+        found, first = np.unique(rank_at[by_rank], return_index=True)
+        index = {r: p.tolist() for r, p in zip(found.tolist(), np.split(at[by_rank], first[1:]))}
+        queue = found.tolist()  # sorted, so already a heap
+        after, before = after.tolist(), before.tolist()
+        pair_rank, push = joined.get, heapq.heappush
+
+        while queue:
+            rank = heapq.heappop(queue)
+            positions = index.pop(rank)
+            positions.sort()
+            for left in positions:
+                right = after[left]
+                if right < 0 or pair_rank(token[left] * WIDE + token[right]) != rank:
+                    continue  # an earlier merge took one side
+                token[left], token[right] = rank, GONE
+                after[left] = following = after[right]
+                previous = before[left]
+                if following >= 0:
+                    before[following] = left
+                    pair = rank * WIDE + token[following]
+                    new = pair_rank(pair)
+                    if new is None:
+                        new = joined[pair] = ranks.get(tokens[rank] + tokens[token[following]], -1)
+                    if new in index:
+                        index[new].append(left)
+                    elif new >= 0:
+                        index[new] = [left]
+                        push(queue, new)
+                if previous >= 0:
+                    pair = token[previous] * WIDE + rank
+                    new = pair_rank(pair)
+                    if new is None:
+                        new = joined[pair] = ranks.get(tokens[token[previous]] + tokens[rank], -1)
+                    if new in index:
+                        index[new].append(previous)
+                    elif new >= 0:
+                        index[new] = [previous]
+                        push(queue, new)
+
+        final = np.array(token, dtype=np.int64)
+        left_over = final >= 0
+        ends = np.cumsum(left_over)[starts + sizes - 1] if len(rest) else []
+        ids, merged, begin = final[left_over].astype(np.int32).tobytes(), [], 0
+        for end in ends:
+            merged.append(ids[4 * begin:4 * int(end)])
+            begin = int(end)
+        split = iter(merged)
+        return [next(split) if known is None else known.to_bytes(4, sys.byteorder) for known in whole]
 
 
 class Encoder:
     """Encodes batches of texts and remembers the pieces it has met."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.ranks, self.split = ranks, regex.compile(pattern).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.merges = Merges(ranks)
+        self.known: dict[str, bytes] = {}  # piece -> its ids as 32-bit integers
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        split = [self.split(t or "") for t in texts]
+        split = [pieces_of(t or "") for t in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
         new = list(set(chain.from_iterable(split)).difference(self.known))
-        self.known.update(zip(new, replay_merges([p.encode() for p in new], self.ranks)))
+        self.known.update(zip(new, self.merges.replay([p.encode() for p in new])))
         for pieces in split:
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
 
 
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
