@@ -59,6 +59,8 @@ class LanguageModel:
     weights: np.ndarray  # features x languages
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         names, scores = [], []
         for start in range(0, len(texts), BLOCK_ROWS):
             block = texts[start:start + BLOCK_ROWS]
@@ -99,8 +101,8 @@ def train(docs: DataFrame, usable: Column, max_rows: int = 3000) -> LanguageMode
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
                        & F.col("text").rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
-    if not counts:
-        raise ValueError("no document with text and a known language to learn from")
+    if not counts:  # every text stays undetermined
+        return LanguageModel([], np.zeros((FEATURES, 0), dtype=np.float32))
     share = F.lit(0)
     for lang, n in counts.items():
         part = min(1.0, max_rows / len(counts) / n)
