@@ -13,12 +13,12 @@ A null text is encoded as an empty one: no tokens, which decode to no bytes.
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 import os
 import re
 import sys
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -145,7 +145,7 @@ class Encoder:
         split = [pieces_of(t or "") for t in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+        new = list(set().union(*split).difference(self.known))
         self.known.update(zip(new, self.merges.replay([p.encode() for p in new])))
         for pieces in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
@@ -157,6 +157,7 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        gc.disable()  # pieces and tokens form no cycles, and walking them takes a tenth of the time
         encoder = Encoder(shared.value)
         for texts in batches:
             yield pd.Series(list(encoder.encode(texts.tolist())), dtype=object)
