@@ -92,7 +92,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Per document: its words, the words hit, and the benchmark items found in it."""
-    hits = contaminated_texts(docs, benchmark, window)
+    # Stored apart from the join, so that it can split a text with very many copies.
+    hits = materialize(contaminated_texts(docs, benchmark, window), "benchmark_hits")
     counted = docs.select("doc_id", digest(F.col("text")).alias("digest"),
                           F.size(words(F.col("text"))).cast("long").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))

@@ -48,6 +48,7 @@ def _neighbourhoods(nodes: DataFrame, total: int, shards: int) -> DataFrame:
     groups = (nodes.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"))
               .where("copies > 1")
               .select("text_key", F.ceil(F.col("copies") / part).cast("int").alias("parts")))
+    groups = materialize(groups, "shard_groups")  # apart from the join, so that it can split hot texts
     part_of = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     return nodes.join(groups, "text_key").select(
         "node", F.xxhash64("text_key", part_of).alias("place"), "shard")
