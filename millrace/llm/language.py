@@ -49,8 +49,8 @@ def presence(texts: list[str | None]) -> np.ndarray:
             hashed = (hashed[:size] ^ code[n:]) * by
             whole = (row[:size] == row[n:]) & letter[:size] if n == 0 else row[:size] == row[n:]
             found[row[:size][whole], (hashed >> 18)[whole]] = 1
-    length = np.sqrt(found.sum(axis=1, keepdims=True))
-    return found / np.maximum(length, 1)
+    found /= np.maximum(np.sqrt(found.sum(axis=1, keepdims=True)), 1)
+    return found
 
 
 @dataclass
@@ -79,18 +79,19 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 160, ridge: flo
     The landmarks are spread evenly over the languages.
     """
     names = sorted(set(languages))
-    x, y = presence(texts), np.array([names.index(v) for v in languages])
+    y = np.array([names.index(v) for v in languages])
     share = -(-landmarks // len(names))
-    chosen = np.concatenate([np.flatnonzero(y == k)[:share] for k in range(len(names))])
-    values, vectors = np.linalg.eigh((x[chosen] @ x[chosen].T).astype(np.float64))
+    marks = presence([texts[i] for k in range(len(names)) for i in np.flatnonzero(y == k)[:share]])
+    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    mapped = (x @ x[chosen].T) @ root
+    mapped = np.concatenate([presence(texts[at:at + BLOCK_ROWS]) @ marks.T
+                             for at in range(0, len(texts), BLOCK_ROWS)]) @ root
     target = np.where(y[:, None] == np.arange(len(names)), 1.0, -1.0)
     balance = (len(y) / (len(names) * np.bincount(y, minlength=len(names))))[y][:, None]
     gram = mapped.T @ (mapped * balance) + ridge * np.eye(mapped.shape[1])
     solved = np.linalg.solve(gram, mapped.T @ (target * balance))
-    return LanguageModel(names, (x[chosen].T @ (root @ solved)).astype(np.float32))
+    return LanguageModel(names, (marks.T @ (root @ solved)).astype(np.float32))
 
 
 def train(docs: DataFrame, usable: Column, max_rows: int = 3000) -> LanguageModel:
