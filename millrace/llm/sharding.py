@@ -58,19 +58,20 @@ def propagate(linked: DataFrame, targets: list[int], rounds: int) -> DataFrame:
     """Move documents to the shard of most neighbours, within each shard's quota."""
     shards = len(targets)
     for turn in range(rounds):
-        tallies = linked.groupBy("place", "shard").agg(F.count(F.lit(1)).alias("n"))
+        tallies = materialize(linked.groupBy("place", "shard").agg(F.count(F.lit(1)).alias("n")), "shard_tallies")
         # Equal counts are settled by a hash, so that they spread over the shards.
         best = F.max_by(F.col("shard"), F.struct("n", F.xxhash64("place", "shard")))
-        wish = tallies.groupBy("place").agg(
-            best.alias("wish"), (F.sum("n") - F.max("n")).alias("movers"))
-        wish = materialize(wish, "shard_wishes")
-        asked = {r.wish: r.movers for r in
-                 wish.groupBy("wish").agg(F.sum("movers").alias("movers")).collect()}
-        if not sum(asked.values()):
+        wish = materialize(tallies.groupBy("place").agg(
+            best.alias("wish"), (F.sum("n") - F.max("n")).alias("movers")), "shard_wishes")
+        leaving = tallies.join(wish, "place").where("shard <> wish")
+        asked = {r.wish: r.n for r in leaving.groupBy("wish").agg(F.sum("n").alias("n")).collect()}
+        if not asked:
             break
+        left = {r.shard: r.n for r in leaving.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         load = _per_shard(linked, "shard", shards)
+        room = [max(0, targets[s] - load[s] + left.get(s, 0)) for s in range(shards)]
         # One in a million of the place hashes each; all of a neighbourhood moves or none.
-        quota = [min(1_000_000, max(0, targets[s] - load[s]) * 1_000_000 // max(1, asked.get(s, 0)))
+        quota = [min(1_000_000, room[s] * 1_000_000 // max(1, asked.get(s, 0)))
                  for s in range(shards)]
         admitted = F.pmod(F.xxhash64("place", F.lit(turn)), F.lit(1_000_000)) < _pick(quota, F.col("wish"))
         moves = wish.where((F.col("movers") > 0) & admitted).select("place", "wish")
