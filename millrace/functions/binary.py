@@ -10,9 +10,11 @@ COMPARE_OPS = ("=", "!=", "<", "<=", ">", ">=", "contains")
 
 
 def int4_bytes(value: Column | str) -> Column:
-    """A 32-bit signed integer as 4 big-endian bytes (two's complement)."""
+    """A 32-bit signed integer as 4 big-endian bytes (two's complement); others are an error."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.unhex(F.lpad(F.hex(value.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
+    fits = value.isNull() | value.between(-(1 << 31), (1 << 31) - 1)
+    return F.when(fits, F.unhex(F.lpad(F.hex(value.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))).otherwise(
+        F.raise_error(F.concat(value.cast("string"), F.lit(" does not fit in 4 bytes"))))
 
 
 def int4_literal(n: int) -> bytes:

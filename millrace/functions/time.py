@@ -17,5 +17,5 @@ def utc_hour(ts: Column) -> Column:
 
 
 def from_epoch_millis_text(text: Column) -> Column:
-    """An instant from epoch milliseconds written as 1 to 18 digits; anything else is null."""
-    return F.when(text.rlike(r"^[0-9]{1,18}\z"), F.timestamp_millis(text.cast("bigint")))
+    """An instant from epoch milliseconds written as 1 to 15 digits; anything else is null."""
+    return F.when(text.rlike(r"^[0-9]{1,15}\z"), F.timestamp_millis(text.cast("bigint")))

@@ -36,12 +36,15 @@ HEADER_SCHEMA = T.StructType([
 
 def parse_header(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every header field as text; bad JSON or a missing header gives null fields."""
-    parsed = F.from_json(F.col(line), HEADER_SCHEMA, {"mode": "PERMISSIVE"})
+    # Read as the only element of an array: text behind the object would otherwise go unnoticed.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), T.ArrayType(HEADER_SCHEMA),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     # Parse once per line.  Left as a plain projection, the optimizer would
     # rewrite the field tests of a later filter in terms of the parse and
     # repeat it for every field; a one-element explode is a barrier to that.
-    once = df.select(*keep, F.explode(F.array(parsed["header"])).alias("_header"))
-    return once.select(*keep, *[F.col("_header")[f].alias(f) for f in REQUIRED_FIELDS + OPTIONAL_FIELDS])
+    once = df.select(*keep, F.explode(F.array(parsed)).alias("_objects"))
+    header = F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))["header"])
+    return once.select(*keep, *[header[f].alias(f) for f in REQUIRED_FIELDS + OPTIONAL_FIELDS])
 
 
 def all_present(fields: list[str]) -> Column:

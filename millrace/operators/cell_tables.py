@@ -51,15 +51,18 @@ def family_settings(spark: SparkSession, name: str) -> dict[str, tuple[int, str]
 
 
 def load_cells(spark: SparkSession, name: str, location: str, cells: DataFrame) -> None:
-    """Append cells of declared families, keeping each family's newest versions.
+    """Append cells, keeping each family's newest versions; undeclared families are an error.
 
     Families with a Bloom filter are written with Parquet Bloom filters,
     range-partitioned and sorted by row key so each file covers one key range.
     """
     settings = family_settings(spark, name)
     limits = {fam: n for fam, (n, _) in settings.items()}
-    known = cells.where(F.col("family").isin(list(settings)))
-    kept = keep_versions(known, limits, DEFAULT_VERSIONS)
+    unknown = cells.where(~F.coalesce(F.col("family").isin(list(settings)), F.lit(False))).select("family").distinct()
+    names = [str(r.family) for r in unknown.limit(10).collect()]
+    if names:
+        raise ValueError(f"families not declared in {name}: {', '.join(sorted(names))}")
+    kept = keep_versions(cells, limits, DEFAULT_VERSIONS)
     plain = [fam for fam, (_, bloom) in settings.items() if bloom == "NONE"]
     kept.where(F.col("family").isin(plain)).select(*TABLE_COLUMNS).write.mode("append").insertInto(name)
     for fam, (_, bloom) in settings.items():
@@ -74,6 +77,12 @@ def load_cells(spark: SparkSession, name: str, location: str, cells: DataFrame)
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (family = '{fam}')")
 
 
+def read_cells(spark: SparkSession, name: str) -> DataFrame:
+    """The table's cells within the version limits, which hold over all its loads."""
+    limits = {fam: n for fam, (n, _) in family_settings(spark, name).items()}
+    return keep_versions(spark.table(name), limits, DEFAULT_VERSIONS)
+
+
 def drop_cell_table(spark: SparkSession, name: str) -> None:
     """Drop the table from the catalog (its files stay where they were written)."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

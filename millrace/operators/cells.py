@@ -126,18 +126,23 @@ def write_key_sorted(cells: DataFrame, path: str, mode: str = "errorifexists") -
 
 def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove every cell of the rows in ``keys`` (a ``row_key`` DataFrame)."""
-    return cells.join(broadcast_if_small(keys.select("row_key").distinct()), "row_key", "left_anti")
+    return cells.join(keys.select("row_key").distinct(), "row_key", "left_anti")
 
 
 def delete_latest(cells: DataFrame, family: str, qualifier: str,
                   limits: Mapping[str, int] = FAMILY_VERSIONS,
-                  default: int = DEFAULT_VERSIONS) -> DataFrame:
-    """Remove the newest version of one column in every row, exposing the one before.
+                  default: int = DEFAULT_VERSIONS, keys: DataFrame | None = None) -> DataFrame:
+    """Remove the newest version of one column, exposing the one before.
 
+    Applies to the rows in ``keys`` (a ``row_key`` DataFrame), or to every row.
     Limits apply first, so a version they trimmed never comes back.
     """
     ranked = ranked_versions(cells, limits, default)
     target = (F.col("family") == family) & (F.col("qualifier") == qualifier) & (F.col("_rank") == 1)
+    if keys is not None:
+        chosen = keys.select("row_key").distinct().withColumn("_chosen", F.lit(True))
+        ranked = ranked.join(chosen, "row_key", "left")
+        target = target & F.col("_chosen").isNotNull()
     return ranked.where(~target).select(*CELL_COLUMNS)
 
 
@@ -303,8 +308,8 @@ def value_counts(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
 
 def counts_as_cells(counts: DataFrame, version: int, family: str = "info",
                     qualifier: str = "count") -> DataFrame:
-    """Value counts as cells keyed by the hex of the value (keys stay in byte order)."""
+    """Value counts as cells keyed by the bytes of the value, so a value's count is found by the value."""
     return counts.select(
-        F.hex("value").alias("row_key"), F.lit(family).alias("family"),
+        F.col("value").cast("string").alias("row_key"), F.lit(family).alias("family"),
         F.lit(qualifier).alias("qualifier"), F.lit(version).cast("bigint").alias("version"),
         F.col("count_bytes").alias("value"))

@@ -231,13 +231,13 @@ def cell_table_lifecycle(spark: SparkSession, tables_dir: str, location: str | N
     store = cell_store(spark, tables_dir)
     T.create_cell_table(spark, name, location, {"base_info": 3, "extra_info": 1})
     try:
-        T.load_cells(spark, name, location, store)
+        T.load_cells(spark, name, location, store.where(F.col("family").isin("base_info", "extra_info")))
         T.add_family(spark, name, new_family, 1, "ROWCOL")
         T.load_cells(spark, name, location, store.where(F.col("family") == new_family))
         settings = spark.createDataFrame(
             [(fam, n, bloom) for fam, (n, bloom) in T.family_settings(spark, name).items()],
             "family STRING, max_versions INT, bloom_filter STRING")
-        counts = spark.table(name).groupBy("family").agg(F.count(F.lit(1)).alias("cells"))
+        counts = T.read_cells(spark, name).groupBy("family").agg(F.count(F.lit(1)).alias("cells"))
         summary = materialize(settings.join(counts, "family", "left").select(
             "family", "max_versions", "bloom_filter",
             F.coalesce("cells", F.lit(0)).cast("bigint").alias("cells")))

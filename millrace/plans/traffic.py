@@ -74,7 +74,7 @@ def traffic_totals_by_province(spark: SparkSession, tables_dir: str,
 
 def read_province_totals(spark: SparkSession, path: str) -> DataFrame:
     """Read the province folders written by ``traffic_totals_by_province``."""
-    raw = spark.read.text(path)
+    raw = spark.read.option("lineSep", "\n").text(path)
     fields = F.split("value", "\t", -1)
     return raw.select(
         F.element_at(fields, 1).alias("phone"),
@@ -153,11 +153,12 @@ def traffic_hourly_by_province(spark: SparkSession, tables_dir: str) -> DataFram
 def flow_late_arrivals(spark: SparkSession, tables_dir: str, min_hours: int = 1) -> DataFrame:
     """Valid records that reached the collector at least ``min_hours`` after their own hour.
 
-    The arrival hour comes from the hourly file name ``flow-YYYYMMDDHH.log``.
+    The arrival hour comes from the hourly file name ``flow-YYYYMMDDHH.log`` (UTC); records of files with other names are left out.
     Returns ``rec_id, file_name, phone, record_hour, file_hour, hours_late``.
     """
     recs = _timed_records(spark, tables_dir)
-    file_hour = F.to_timestamp(F.regexp_extract("file_name", r"flow-([0-9]{10})\.log$", 1), "yyyyMMddHH")
+    file_hour = F.try_to_timestamp(
+        F.concat(F.regexp_extract("file_name", r"flow-([0-9]{10})\.log$", 1), F.lit("+00")), F.lit("yyyyMMddHHx"))
     record_hour = F.date_trunc("hour", F.col("record_time"))
     late = recs.select(
         "rec_id", "file_name", "phone", record_hour.alias("_rh"), file_hour.alias("_fh"))

@@ -22,7 +22,7 @@ def scan_lines(spark: SparkSession, path: str, recursive: bool = False,
     ``with_file`` adds ``file_name`` (the file's base name) from the scan's
     metadata, which costs nothing extra.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(path)
@@ -102,7 +102,7 @@ def file_inventory(spark: SparkSession, path: str, recursive: bool = True) -> Da
     """
     files = (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", str(recursive).lower())
+        .option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
         .load(path)
         .select(F.col("path"), F.col("length"))
     )

@@ -36,7 +36,7 @@ HASH_KEY = "wordCount"  # the hash the word counts are kept in
 ROLL_RECORDS = 500_000  # words per output file, about 5 MB of short words
 
 
-def numbers(spark: SparkSession, source: str, files_per_batch: int | None = 2) -> DataFrame:
+def numbers(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     return record_stream(spark, source, NUMBER_SCHEMA, files_per_batch)
 
 
@@ -95,7 +95,7 @@ def replay_safe_sum(msgs: DataFrame) -> DataFrame:
 
 
 def run_number_job(spark: SparkSession, job: str, source: str, checkpoint: str,
-                   table_dir: str, files_per_batch: int | None = 2) -> None:
+                   table_dir: str, files_per_batch: int | None = None) -> None:
     """Run one number-summing job over the messages available in ``source``."""
     msgs = numbers(spark, source, files_per_batch)
     if job == "accept_reject":
@@ -144,7 +144,7 @@ def current_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- word counts over a watched folder -----------------------------------------
 
-def feed_words(spark: SparkSession, source: str, files_per_batch: int | None = 2) -> DataFrame:
+def feed_words(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     return comma_words(text_file_stream(spark, source, "*.txt", files_per_batch))
 
 
@@ -153,7 +153,7 @@ def word_counts(words: DataFrame) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, source: str, checkpoint: str, table_dir: str,
-                   files_per_batch: int | None = 2) -> None:
+                   files_per_batch: int | None = None) -> None:
     """Running count per word; each batch lands the counts it changed."""
     sinks.write_updates(word_counts(feed_words(spark, source, files_per_batch)), table_dir, checkpoint)
 
@@ -163,7 +163,7 @@ def current_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_word_count_hash(spark: SparkSession, source: str, checkpoint: str, table_dir: str,
-                        files_per_batch: int | None = 2) -> None:
+                        files_per_batch: int | None = None) -> None:
     """Running counts set as text fields of the ``wordCount`` hash, one folder per batch."""
     counts = word_counts(feed_words(spark, source, files_per_batch))
     hashed = counts.select(F.lit(HASH_KEY).alias("hash_key"), F.col("word").alias("field"),
@@ -177,17 +177,24 @@ def current_hash(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def prepare_upsert_table(spark: SparkSession, url: str, table: str = "wordcount") -> None:
-    """Create the target ``table(word, count)`` keyed by word."""
+    """Create the target ``table(word, size, count)`` keyed by word.
+
+    Databases compare text without its trailing spaces; the word's length in
+    the key keeps such words apart.
+    """
     sinks.jdbc_execute(spark, url, [
-        f'CREATE TABLE {table} ("word" VARCHAR(32672) NOT NULL PRIMARY KEY, "count" BIGINT)'])
+        f'CREATE TABLE {table} ("word" VARCHAR(32672) NOT NULL, "size" INT NOT NULL, '
+        '"count" BIGINT, PRIMARY KEY ("word", "size"))'])
 
 
 def run_word_count_upsert(spark: SparkSession, source: str, checkpoint: str, url: str,
-                          table: str = "wordcount", files_per_batch: int | None = 2) -> None:
+                          table: str = "wordcount", files_per_batch: int | None = None) -> None:
     """Running counts upserted into a relational table; a new count replaces the old."""
     counts = word_counts(feed_words(spark, source, files_per_batch))
-    writer = sinks.jdbc_upsert_writer(url, table, ["word"], ["word", "count"], "word VARCHAR(32672)")
-    sinks.run_available(counts.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
+    writer = sinks.jdbc_upsert_writer(url, table, ["word", "size"], ["word", "size", "count"],
+                                     "word VARCHAR(32672)")
+    sized = counts.withColumn("size", F.length("word"))
+    sinks.run_available(sized.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
 def read_upsert_table(spark: SparkSession, url: str, table: str = "wordcount") -> DataFrame:
@@ -195,7 +202,7 @@ def read_upsert_table(spark: SparkSession, url: str, table: str = "wordcount") -
 
 
 def run_words_to_files(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
-                       files_per_batch: int | None = 2, roll_records: int = ROLL_RECORDS) -> None:
+                       files_per_batch: int | None = None, roll_records: int = ROLL_RECORDS) -> None:
     """Append every split word as one text line to rolling files.
 
     The file sink commits each batch in its own log, so a replayed batch
@@ -214,7 +221,7 @@ COLLECTED_NAME = r"(^|/)access\.log\.[^/]*$"  # collected files: names starting
 
 
 def run_resume_logs(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
-                    charset: str = "UTF-8", files_per_batch: int | None = 2) -> None:
+                    charset: str = "UTF-8", files_per_batch: int | None = None) -> None:
     """Ingest rolled log segments as lines; after a restart, already-read files are skipped."""
     lines = log_segment_stream(spark, source, "access.log.*", charset, files_per_batch)
     rolled = lines.where(F.col("file_path").rlike(ROLLED_SEGMENT)).drop("collected")
@@ -223,17 +230,18 @@ def run_resume_logs(spark: SparkSession, source: str, checkpoint: str, out_dir:
 
 
 def run_ingest_hourly(spark: SparkSession, source: str, checkpoint: str, table_dir: str,
-                      archive_dir: str | None = None, files_per_batch: int | None = 2
+                      archive_dir: str | None = None, files_per_batch: int | None = None
                       ) -> list[tuple[str, int]]:
     """Land lines of collected ``access.log.*`` files under the hour they were collected.
 
     The hour comes from the collection time (the file's arrival), never from
     the text of a line.  Each batch replaces its own ``hour=H/batch_id=N``
     folders, so a repeated batch adds nothing; a path seen again is skipped.
-    With ``archive_dir`` the source files are moved there once landed.
+    With ``archive_dir`` the source files of a batch are moved there when the
+    next batch starts, which may be in the next run.
     Returns the ``(hour, batch_id)`` folders this run wrote.
     """
-    lines = log_segment_stream(spark, source, "access.log.*", "UTF-8", files_per_batch)
+    lines = log_segment_stream(spark, source, "access.log.*", "UTF-8", files_per_batch, archive_dir)
     landed = lines.where(F.col("file_path").rlike(COLLECTED_NAME)).withColumn("hour", utc_hour(F.col("collected")))
     written: list[tuple[str, int]] = []
 
@@ -246,10 +254,7 @@ def run_ingest_hourly(spark: SparkSession, source: str, checkpoint: str, table_d
         written.extend((r["hour"], batch_id) for r in batch.select("hour").distinct().collect())
         batch.unpersist()
 
-    builder = landed.writeStream.outputMode("append").foreachBatch(write)
-    if archive_dir:
-        builder = builder.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    sinks.run_available(builder, checkpoint)
+    sinks.run_available(landed.writeStream.outputMode("append").foreachBatch(write), checkpoint)
     return written
 
 
@@ -283,12 +288,12 @@ def expired_hours(spark: SparkSession, table_dir: str, now: str, hours: int = 24
 
 def expire_landed(spark: SparkSession, table_dir: str, written: list[tuple[str, int]],
                   now: str, hours: int = 24) -> list[str]:
-    """Delete the expired ``hour=H/batch_id=N`` folders that one ingest run wrote.
+    """Delete the data of the expired ``hour=H/batch_id=N`` folders that one ingest run wrote.
 
     ``written`` is what ``run_ingest_hourly`` returned, so only folders this
     program created are ever removed; expired hours landed by earlier runs
     are reported by ``expired_hours`` and left to the owner of the table.
-    Returns the removed folder paths.
+    Returns the paths of the emptied folders.
     """
     clock = dt.datetime.fromisoformat(now)
     if clock.tzinfo is not None:
@@ -296,11 +301,9 @@ def expire_landed(spark: SparkSession, table_dir: str, written: list[tuple[str,
     cutoff = clock - dt.timedelta(hours=int(hours))
     doomed = sorted({f"{table_dir}/hour={h}/batch_id={b}" for h, b in written
                      if h is not None and dt.datetime.strptime(h, "%Y-%m-%d-%H") < cutoff})
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    nothing = spark.createDataFrame([], "file_path STRING, line_no BIGINT, line STRING, collected TIMESTAMP")
     for folder in doomed:
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(conf).delete(path, True)
+        nothing.write.mode("overwrite").parquet(folder)
     return doomed
 
 
@@ -313,7 +316,7 @@ APP_LOG_SCHEMA = T.StructType([
 
 
 def run_app_log_clean(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
-                      files_per_batch: int | None = 2) -> None:
+                      files_per_batch: int | None = None) -> None:
     """Clean app-log lines as they arrive and land them under ``android/`` and ``ios/``.
 
     Seen log ids are kept in checkpointed state, so a repeat arriving in a
@@ -345,5 +348,5 @@ def run_messages_decode(spark: SparkSession, messages: DataFrame, checkpoint: st
                         .option("path", out_dir).outputMode("append"), checkpoint)
 
 
-def message_files(spark: SparkSession, source: str, files_per_batch: int | None = 2) -> DataFrame:
+def message_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     return message_file_stream(spark, source, files_per_batch)

@@ -39,7 +39,7 @@ def text_file_stream(spark: SparkSession, path: str, glob: str = "*.txt",
     Each file is read once: the checkpoint remembers which paths were taken,
     which replaces renaming files after reading them.
     """
-    reader = (spark.readStream.option("recursiveFileLookup", "true")
+    reader = (spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
               .option("pathGlobFilter", glob).option("maxFileAge", MAX_FILE_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -53,19 +53,23 @@ def comma_words(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def log_segment_stream(spark: SparkSession, path: str, glob: str = "*",
-                       charset: str = "UTF-8", files_per_batch: int | None = None) -> DataFrame:
+                       charset: str = "UTF-8", files_per_batch: int | None = None,
+                       archive_dir: str | None = None) -> DataFrame:
     """Lines of new log files with their 1-based line numbers and arrival time.
 
     Each file is one segment of a rolled log, read whole (segments are
     bounded by the roller's size) so lines can be numbered; ``charset``
     decodes files not written in UTF-8.  ``collected`` is the file's
-    modification time, i.e. when the collector placed it.
+    modification time, i.e. when the collector placed it.  With
+    ``archive_dir`` (outside ``path``) files that were read are moved there.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", glob).option("maxFileAge", MAX_FILE_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     files = reader.load(path)
     text = utf8_text(F.col("content")) if charset.upper() in ("UTF-8", "UTF8") \
         else F.decode(F.col("content"), charset)

@@ -1,9 +1,11 @@
 import glob
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.functions.binary import int4_literal
+from millrace.functions.binary import int4_bytes, int4_literal
+from millrace.operators import cell_tables
 from millrace.operators import cells as C
 from millrace.plans import cells
 from tests.oracle import assert_same
@@ -157,3 +159,35 @@ def test_compare_operators_on_bytes(spark):
     assert hits(">", b"a") == [b"ab", b"\xff"]
     assert hits("<", b"\x13") == [b"\x12\x34\x56"]
     assert hits("!=", b"ab") == [b"\x12\x34\x56", b"\xff"]
+
+
+def test_integers_that_need_more_than_four_bytes_are_an_error(spark):
+    numbers = spark.createDataFrame([(5,), (-1,), (None,)], "n bigint")
+    assert [r.b and bytes(r.b) for r in numbers.select(int4_bytes("n").alias("b")).collect()] == [
+        b"\0\0\0\x05", b"\xff" * 4, None]
+    with pytest.raises(Exception, match="does not fit"):
+        spark.createDataFrame([(4294967301,)], "n bigint").select(int4_bytes("n")).collect()
+
+
+CELL_COLUMNS = "row_key string, family string, qualifier string, version bigint, value binary"
+
+
+def test_loads_check_families_and_limits_hold_over_loads(spark, workdir):
+    name = f"cells_{uuid.uuid4().hex[:8]}"
+    cell_tables.create_cell_table(spark, name, f"{workdir}/{name}", {"info": 1})
+    for version in (1, 2):
+        load = spark.createDataFrame([("r", "info", "q", version, bytearray([version]))], CELL_COLUMNS)
+        cell_tables.load_cells(spark, name, f"{workdir}/{name}", load)
+    assert [r.version for r in cell_tables.read_cells(spark, name).collect()] == [2]
+    with pytest.raises(ValueError, match="other"):
+        cell_tables.load_cells(spark, name, f"{workdir}/{name}", load.withColumn("family", F.lit("other")))
+
+
+def test_delete_latest_in_chosen_rows_and_counts_by_value(spark):
+    rows = [(k, "base_info", "age", v, bytearray(b"28")) for k in "ab" for v in (1, 2)]
+    table = spark.createDataFrame(rows, CELL_COLUMNS)
+    chosen = spark.createDataFrame([("a",)], "row_key string")
+    left = C.delete_latest(table, "base_info", "age", keys=chosen).collect()
+    assert sorted((r.row_key, r.version) for r in left) == [("a", 1), ("b", 1), ("b", 2)]
+    counts = C.counts_as_cells(C.value_counts(table, "base_info", "age"), 1)
+    assert [(r.row_key, bytes(r.value)) for r in counts.collect()] == [("28", b"\0\0\0\x02")]

@@ -122,6 +122,11 @@ def test_app_log_rules(spark):
         (12, '{"body": {}}'),
         (13, '{"header": {"sdk_ver": "1"'),
         (14, _header(os_name="android", country=" ", commit_time=12)),
+        (15, _header(os_name="android") + " junk"),
+        (16, _header(os_name="android").replace('"', "'")),
+        (17, "[" + _header(os_name="android") + "]"),
+        (18, _header(os_name="android")[:-1]),
+        (19, _header(os_name="android") + "," + _header(os_name="ios")),
     ]
     df = spark.createDataFrame(cases, "log_id bigint, line string")
     got = {r.log_id: (r.user_id, r.platform) for r in applogs.clean_app_logs(df, "line", ("log_id",)).collect()}

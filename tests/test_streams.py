@@ -95,10 +95,26 @@ def test_upsert_table_replaces_counts(spark, workdir):
     jobs.prepare_upsert_table(spark, url)
     _write(f"{src}/one.txt", "a,b\n")
     jobs.run_word_count_upsert(spark, src, f"{workdir}/ckpt", url)
-    _write(f"{src}/two.txt", "a\n")
+    _write(f"{src}/two.txt", "a,y,y \n")
     jobs.run_word_count_upsert(spark, src, f"{workdir}/ckpt", url)
     got = {r.word: r["count"] for r in jobs.read_upsert_table(spark, url).collect()}
-    assert got == {"a": 2, "b": 1}
+    assert got == {"a": 2, "b": 1, "y": 1, "y ": 1}
+
+
+def test_one_batch_takes_all_waiting_files(spark, workdir):
+    for n in range(10):
+        _write(f"{workdir}/in/{n}.txt", f"w{n}\n")
+    jobs.run_word_count(spark, f"{workdir}/in", f"{workdir}/ckpt", f"{workdir}/table")
+    assert {r.batch_id for r in spark.read.parquet(f"{workdir}/table").select("batch_id").collect()} == {0}
+
+
+def test_landed_logs_are_archived(spark, workdir):
+    for n in range(3):
+        _write(f"{workdir}/logs/access.log.{n}", f"line {n}\n")
+        jobs.run_ingest_hourly(spark, f"{workdir}/logs", f"{workdir}/ckpt", f"{workdir}/table", f"{workdir}/archive")
+    archived = sorted(name for _, _, names in os.walk(f"{workdir}/archive") for name in names)
+    assert archived[:1] == ["access.log.0"]
+    assert sorted(r.line for r in jobs.landed_hours(spark, f"{workdir}/table").collect()) == ["line 0", "line 1", "line 2"]
 
 
 def test_ingest_hourly_and_retention(spark, workdir):
