@@ -43,15 +43,15 @@ def _per_shard(df: DataFrame, shard: str, shards: int) -> list[int]:
 
 
 def _neighbourhoods(nodes: DataFrame, total: int, shards: int) -> DataFrame:
-    """The linked documents: ``node, place, shard``; ``place`` names the neighbourhood."""
+    """The linked documents: ``node, place, copies, shard``; ``place`` names the neighbourhood."""
     part = max(2, total // shards)
     groups = (nodes.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"))
               .where("copies > 1")
-              .select("text_key", F.ceil(F.col("copies") / part).cast("int").alias("parts")))
+              .select("text_key", "copies", F.ceil(F.col("copies") / part).cast("int").alias("parts")))
     groups = materialize(groups, "shard_groups")  # apart from the join, so that it can split hot texts
     part_of = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     return nodes.join(groups, "text_key").select(
-        "node", F.xxhash64("text_key", part_of).alias("place"), "shard")
+        "node", F.xxhash64("text_key", part_of).alias("place"), "copies", "shard")
 
 
 def propagate(linked: DataFrame, targets: list[int], rounds: int) -> DataFrame:
@@ -59,16 +59,20 @@ def propagate(linked: DataFrame, targets: list[int], rounds: int) -> DataFrame:
     shards = len(targets)
     for turn in range(rounds):
         tallies = materialize(linked.groupBy("place", "shard").agg(F.count(F.lit(1)).alias("n")), "shard_tallies")
+        load = _per_shard(linked, "shard", shards)
+        # A full shard is wished for last, or neighbours would wait for room in it for ever.
         # Equal counts are settled by a hash, so that they spread over the shards.
-        best = F.max_by(F.col("shard"), F.struct("n", F.xxhash64("place", "shard")))
+        has_room = _pick([int(n < t) for n, t in zip(load, targets)], F.col("shard"))
+        best = F.max_by(F.struct("shard", "n"), F.struct(has_room.alias("room"), "n", F.xxhash64("place", "shard")))
         wish = materialize(tallies.groupBy("place").agg(
-            best.alias("wish"), (F.sum("n") - F.max("n")).alias("movers")), "shard_wishes")
+            best.alias("best"), F.sum("n").alias("n")).select(
+            "place", "best.shard", (F.col("n") - F.col("best.n")).alias("movers")
+        ).withColumnRenamed("shard", "wish"), "shard_wishes")
         leaving = tallies.join(wish, "place").where("shard <> wish")
         asked = {r.wish: r.n for r in leaving.groupBy("wish").agg(F.sum("n").alias("n")).collect()}
         if not asked:
             break
         left = {r.shard: r.n for r in leaving.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        load = _per_shard(linked, "shard", shards)
         room = [max(0, targets[s] - load[s] + left.get(s, 0)) for s in range(shards)]
         # One in a million of the place hashes each; all of a neighbourhood moves or none.
         quota = [min(1_000_000, room[s] * 1_000_000 // max(1, asked.get(s, 0)))
@@ -76,11 +80,11 @@ def propagate(linked: DataFrame, targets: list[int], rounds: int) -> DataFrame:
         admitted = F.pmod(F.xxhash64("place", F.lit(turn)), F.lit(1_000_000)) < _pick(quota, F.col("wish"))
         moves = wish.where((F.col("movers") > 0) & admitted).select("place", "wish")
         linked = materialize(linked.join(moves, "place", "left").select(
-            "node", "place", F.coalesce("wish", "shard").alias("shard")), "shard_labels")
+            "node", "place", "copies", F.coalesce("wish", "shard").alias("shard")), "shard_labels")
     return linked
 
 
-def balanced_shards(docs: DataFrame, shards: int, rounds: int = 4) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
     """Every document with ``shard`` and ``slot``; shard counts differ by one at most.
 
     Returns ``doc_id, size, text_crc32, shard, slot``.  Slots run from 0 in
@@ -99,8 +103,9 @@ def balanced_shards(docs: DataFrame, shards: int, rounds: int = 4) -> DataFrame:
     linked = propagate(linked, targets, rounds)
 
     # Linked documents first, by shard and neighbourhood; the others fill up what is left.
+    # What exceeds a shard is taken from the end, so from the most copied text, which cuts fewest groups.
     labelled = nodes.drop("shard", "text_key").join(linked, "node", "left")
-    ordered = global_row_number(labelled, [F.col("shard").asc_nulls_last(), "place", "node"], "at")
+    ordered = global_row_number(labelled, [F.col("shard").asc_nulls_last(), "copies", "place", "node"], "at")
     held = _per_shard(linked, "shard", shards)
     kept = [min(h, t) for h, t in zip(held, targets)]
     over = [h - k for h, k in zip(held, kept)]
