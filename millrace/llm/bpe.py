@@ -36,7 +36,7 @@ LATIN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+
 NOT_LATIN = r"[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]"  # read differently by the two
 WIDE = 1 << 32
 GONE = -WIDE  # a token that was merged into the one before; no pair holds it
-KNOWN_PIECES = 400_000  # a task forgets its encoded pieces beyond this many
+KNOWN_CHARS = 4_000_000  # a task forgets its encoded pieces once they are longer than this together
 
 
 _split_any = regex.compile(SPLIT_PATTERN).findall
@@ -140,12 +140,15 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.merges = Merges(ranks)
         self.known: dict[str, bytes] = {}  # piece -> its ids as 32-bit integers
+        self.known_chars = 0
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         split = [pieces_of(t or "") for t in texts]
-        if len(self.known) > KNOWN_PIECES:
+        if self.known_chars > KNOWN_CHARS:
             self.known.clear()
+            self.known_chars = 0
         new = list(set().union(*split).difference(self.known))
+        self.known_chars += sum(map(len, new))
         self.known.update(zip(new, self.merges.replay([p.encode() for p in new])))
         for pieces in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
@@ -158,9 +161,12 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         gc.disable()  # pieces and tokens form no cycles, and walking them takes a tenth of the time
-        encoder = Encoder(shared.value)
-        for texts in batches:
-            yield pd.Series(list(encoder.encode(texts.tolist())), dtype=object)
+        try:
+            encoder = Encoder(shared.value)
+            for texts in batches:
+                yield pd.Series(list(encoder.encode(texts.tolist())), dtype=object)
+        finally:
+            gc.enable()  # the worker goes on to other tasks
 
     return ids(text)
 

@@ -58,6 +58,14 @@ def crc_remainder(key: Column, modulus: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % F.lit(modulus)
 
 
+def chosen_share(key: Column, share: float | Column) -> Column:
+    """Whether a key is among about ``share`` (0 to 1) of all keys, however small that is.
+
+    The choice hangs on a hash, so it is the same in every run and for equal keys.
+    """
+    return F.pmod(F.xxhash64(key), F.lit(1 << 53)) < F.lit(share) * float(1 << 53)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column,
                     max_rows: int) -> DataFrame:
     """``doc_id, text`` and a 0/1 ``label`` of at most about ``max_rows`` labelled documents.
@@ -71,5 +79,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & usable)
              .groupBy("doc_id").agg(F.max(F.col(label)).cast("int").alias("label")))
     share = min(1.0, max_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(chosen_share(F.col("doc_id"), share))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

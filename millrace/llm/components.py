@@ -22,10 +22,11 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
     before = None
     for _ in range(max_rounds):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        # Minima are stored apart from the joins, so that these can split a node with very many links.
+        least = materialize(both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")), "links")
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         larger = materialize(larger.distinct(), "links")
-        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smallest = materialize(larger.groupBy("u").agg(F.min("v").alias("m")), "links")
         moved = larger.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = materialize(moved.union(smallest.select("u", F.col("m").alias("v"))).distinct(), "links")
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()

@@ -65,8 +65,7 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     known = materialize(benchmark_windows(benchmark, window), "benchmark_windows")
     lengths = sorted(r.length for r in known.select("length").distinct().collect())  # <= window
     hashes = known.select("hash").distinct()
-    if known.count() <= BROADCAST_WINDOWS:
-        hashes = F.broadcast(hashes)
+    small = known.count() <= BROADCAST_WINDOWS
     texts = docs.select(digest(F.col(text)).alias("digest"), words(F.col(text)).alias("w"))
     at = texts.select("digest", "w", F.posexplode("w").alias("start", "first"))
     if len(lengths) == 1:
@@ -77,10 +76,12 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, window: int = 10,
             F.struct(F.lit(n).alias("length"), window_hash(F.col("w"), F.col("start"), n).alias("hash"))
             for n in lengths]) if lengths else F.array().cast("array<struct<length:int,hash:bigint>>"))
         ).select("digest", "w", "start", "n.length", "n.hash")
-    found = (at.where(F.col("start") + F.col("length") <= F.size("w"))
-             .join(hashes, "hash", "left_semi")
-             .select("digest", "start", F.array_join(
-                 F.slice("w", F.col("start") + 1, F.col("length")), " ").alias("words")))
+    at = at.where(F.col("start") + F.col("length") <= F.size("w"))
+    passage = F.array_join(F.slice("w", F.col("start") + 1, F.col("length")), " ").alias("words")
+    if small:  # the words of a window are joined only once its hash is met
+        found = at.join(F.broadcast(hashes), "hash", "left_semi").select("digest", "start", passage)
+    else:  # windows are shuffled, each with its own words instead of the whole text's
+        found = at.select("digest", "start", "hash", passage).join(hashes, "hash", "left_semi").drop("hash")
     verified = found.join(known.select("words", "length", "items"), "words")
     spans = F.collect_set(F.struct("start", "length"))
     return verified.groupBy("digest").agg(spans.alias("spans"), F.collect_set("items").alias("i")).select(

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.common import crc_remainder, documents, prepare_workers, unused
+from millrace.llm.common import chosen_share, crc_remainder, documents, prepare_workers, unused
 
 UNDETERMINED = "und"
 FEATURES = 1 << 14  # n-grams are hashed into so many places
@@ -32,11 +32,11 @@ LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
 
 
 def presence(texts: list[str | None]) -> np.ndarray:
-    """One row for each text: 1 where it holds an n-gram of that hash, scaled to length 1."""
+    """One row for each text: whether it holds an n-gram of each hash."""
     texts = [(t or "").lower() for t in texts]
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
     joined = "".join(texts)
-    found = np.zeros((len(texts), FEATURES), dtype=np.float32)
+    found = np.zeros((len(texts), FEATURES), dtype=bool)
     for start in range(0, len(joined), SLICE_CHARS):
         end = start + SLICE_CHARS + 2  # n-grams across the border
         code = np.frombuffer(joined[start:end].encode("utf-32-le"), dtype=np.uint32)
@@ -48,11 +48,15 @@ def presence(texts: list[str | None]) -> np.ndarray:
             size = len(code) - n
             hashed = (hashed[:size] ^ code[n:]) * by
             whole = (row[:size] == row[n:]) & letter[:size] if n == 0 else row[:size] == row[n:]
-            found[row[:size][whole], (hashed >> 18)[whole]] = 1
-    found /= np.maximum(np.sqrt(found.sum(axis=1, keepdims=True)), 1)
+            found[row[:size][whole], (hashed >> 18)[whole]] = True
     return found
 
 
+def scaled(found: np.ndarray) -> np.ndarray:
+    """Presence vectors of length 1, whose dot products are the kernel."""
+    return found / np.maximum(np.sqrt(found.sum(axis=1, keepdims=True)), 1).astype(np.float32)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -64,7 +68,7 @@ class LanguageModel:
         names, scores = [], []
         for start in range(0, len(texts), BLOCK_ROWS):
             block = texts[start:start + BLOCK_ROWS]
-            raw = presence(block) @ self.weights
+            raw = scaled(presence(block)) @ self.weights
             likely = np.exp(4 * (raw - raw.max(axis=1, keepdims=True)))
             likely /= likely.sum(axis=1, keepdims=True)
             readable = [t is not None and any(map(str.isalpha, t)) for t in block]
@@ -73,20 +77,35 @@ class LanguageModel:
         return names, scores
 
 
-def fit(texts: list[str], languages: list[str], landmarks: int = 160, ridge: float = 1e-2) -> LanguageModel:
+def packed_presence(text: Column) -> Column:
+    """The presence vector of a text in 2 KB, however long the text is."""
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        rows = texts.tolist()
+        return pd.Series([bits.tobytes() for at in range(0, len(rows), BLOCK_ROWS)
+                          for bits in np.packbits(presence(rows[at:at + BLOCK_ROWS]), axis=1)], dtype=object)
+
+    return packed(text)
+
+
+def fit(packed: list[bytes], languages: list[str], landmarks: int = 160, ridge: float = 1e-2) -> LanguageModel:
     """One-versus-rest kernel ridge regression on Nyström features.
 
-    The landmarks are spread evenly over the languages.
+    ``packed`` are the presence vectors of the texts.  The landmarks are spread
+    evenly over the languages.
     """
+    def vectors_of(rows: list[bytes]) -> np.ndarray:
+        return scaled(np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1))
+
     names = sorted(set(languages))
     y = np.array([names.index(v) for v in languages])
     share = -(-landmarks // len(names))
-    marks = presence([texts[i] for k in range(len(names)) for i in np.flatnonzero(y == k)[:share]])
+    marks = vectors_of([packed[i] for k in range(len(names)) for i in np.flatnonzero(y == k)[:share]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    mapped = np.concatenate([presence(texts[at:at + BLOCK_ROWS]) @ marks.T
-                             for at in range(0, len(texts), BLOCK_ROWS)]) @ root
+    mapped = np.concatenate([vectors_of(packed[at:at + BLOCK_ROWS]) @ marks.T
+                             for at in range(0, len(packed), BLOCK_ROWS)]) @ root
     target = np.where(y[:, None] == np.arange(len(names)), 1.0, -1.0)
     balance = (len(y) / (len(names) * np.bincount(y, minlength=len(names))))[y][:, None]
     gram = mapped.T @ (mapped * balance) + ridge * np.eye(mapped.shape[1])
@@ -98,19 +117,22 @@ def train(docs: DataFrame, usable: Column, max_rows: int = 3000) -> LanguageMode
     """Fit on about ``max_rows`` documents of known language, chosen by a hash of their id.
 
     Each language contributes at most an equal part.  ``usable`` says which rows may be learned from.
+    Only presence vectors of the texts reach the driver.
     """
+    prepare_workers(docs.sparkSession)
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
                        & F.col("text").rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
     if not counts:  # every text stays undetermined
         return LanguageModel([], np.zeros((FEATURES, 0), dtype=np.float32))
-    share = F.lit(0)
+    share = F.lit(0.0)
     for lang, n in counts.items():
         part = min(1.0, max_rows / len(counts) / n)
-        share = F.when(F.col("lang") == lang, F.lit(int(part * 1_000_000))).otherwise(share)
-    sample = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-              .select("doc_id", "lang", "text").toPandas().sort_values(["doc_id", "text"]))
-    return fit(sample["text"].tolist(), sample["lang"].tolist())
+        share = F.when(F.col("lang") == lang, F.lit(part)).otherwise(share)
+    sample = (known.where(chosen_share(F.col("doc_id"), share))
+              .select("doc_id", "lang", packed_presence(F.col("text")).alias("held")).toPandas()
+              .sort_values(["doc_id", "held"]))
+    return fit(sample["held"].tolist(), sample["lang"].tolist())
 
 
 def identify(text: Column, model: LanguageModel) -> Column:

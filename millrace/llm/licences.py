@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.common import documents, prepare_workers
+from millrace.llm.common import chosen_share, documents, prepare_workers
 from millrace.llm.logistic import fit_logistic
 
 WORD = re.compile(r"[a-z0-9][a-z0-9.\-]*[a-z0-9]|[a-z0-9]")
@@ -126,10 +126,14 @@ def fit(background: list[str], forms: int = 40, penalty: float = 1e-3, seed: int
 
 
 def train(docs: DataFrame, max_paragraphs: int = 2000) -> LicenceModel:
-    """Fit with about ``max_paragraphs`` paragraphs from documents chosen by a hash of their text."""
+    """Fit with at most about ``max_paragraphs`` different paragraphs of the corpus.
+
+    They are the first ones of documents chosen by a hash of their text, so a
+    text with many copies counts once.
+    """
     share = min(1.0, max_paragraphs / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    lines = chosen.select(F.element_at(F.split("text", "\n"), 1).alias("line")).where("line <> ''")
+    chosen = docs.where(chosen_share(F.col("text"), share))
+    lines = chosen.select(F.element_at(F.split("text", "\n"), 1).alias("line")).where("line <> ''").distinct()
     return fit(sorted(r.line for r in lines.collect()))
 
 

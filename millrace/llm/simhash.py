@@ -43,7 +43,7 @@ def simhash(text: str | None, shingle_words: int) -> int:
         return 0
     shingles = zip(*(w[k:] for k in range(shingle_words))) if len(w) >= shingle_words else [w]
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(b" ".join(s), HASH_SEED) for s in shingles], dtype=np.uint64)
+    hashes = np.fromiter((digest(b" ".join(s), HASH_SEED) for s in shingles), dtype=np.uint64)
     ones = np.zeros(64, dtype=np.int64)
     for start in range(0, len(hashes), 1 << 16):
         part = hashes[start:start + (1 << 16)].view(np.uint8).reshape(-1, 8)

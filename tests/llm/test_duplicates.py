@@ -91,3 +91,12 @@ def test_one_document_of_each_group_stays(make_docs):
     kept = simhash.drop_near_duplicates(docs.union(docs))
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 5]
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_large_benchmarks_are_joined_without_a_broadcast(spark, make_docs, monkeypatch):
+    docs = make_docs([f"a {words(1, 14)} b", words(4, 40), *ODD])
+    bench = spark.createDataFrame([(7, words(1, 14)), (8, "one")], "item_id int, text string")
+    expected = decontaminate.contamination_report(docs, bench).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
+    assert decontaminate.contamination_report(docs, bench).orderBy("doc_id").collect() == expected
+    assert [r.doc_id for r in expected if r.n_hit] == [0, 5]
