@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from millrace.plans import applogs, cells, friends, numbers, orders, traffic, words
+from millrace.plans import applogs, baskets, cells, friends, numbers, orders, traffic, weblogs, words
 from millrace.runtime import build_session
 
 # Batch jobs runnable from the command line, by name.
@@ -27,24 +27,30 @@ JOBS = {
     "traffic_hourly_by_province": traffic.traffic_hourly_by_province,
     "flow_late_arrivals": traffic.flow_late_arrivals,
     "traffic_top_phones_by_province": traffic.traffic_top_phones_by_province,
+    "traffic_allowance_alerts": traffic.traffic_allowance_alerts,
+    "web_log_visits": weblogs.web_log_visits,
     "word_count": words.word_count,
     "word_count_ignore_case": words.word_count_ignore_case,
     "map_aggregate": words.map_aggregate,
     "word_top_k": words.word_top_k,
+    "word_file_index": words.word_file_index,
     "order_top_n": orders.order_top_n,
     "order_top_n_clustered": orders.order_top_n_clustered,
     "order_product_join": orders.order_product_join,
     "order_product_lookup": orders.order_product_lookup,
     "order_category_sales": orders.order_category_sales,
+    "basket_rules": baskets.basket_rules,
     "friend_edges": friends.friend_edges,
     "friend_pairs": friends.friend_pairs,
     "common_friends": friends.common_friends,
     "friend_suggestions": friends.friend_suggestions,
     "app_log_clean": applogs.app_log_clean,
     "app_daily_active_users": applogs.app_daily_active_users,
+    "app_user_retention": applogs.app_user_retention,
     "number_running_total": numbers.number_running_total,
     "cell_scan_latest": cells.cell_scan_latest,
     "cell_keep_versions": cells.cell_keep_versions,
+    "cell_changes_between": cells.cell_changes_between,
     "cell_bulk_load": cells.cell_bulk_load,
     "cell_put_merge": cells.cell_put_merge,
     "cell_rows": cells.cell_rows,

@@ -49,6 +49,20 @@ def latest_cells(cells: DataFrame) -> DataFrame:
         *CELL_KEY, F.col("_n.version").alias("version"), F.col("_n.value").alias("value"))
 
 
+def changes_between(cells: DataFrame, start: int, end: int) -> DataFrame:
+    """Cells whose value at version ``end`` differs from the one at ``start``.
+
+    Returns the cell key, ``change`` (``added`` or ``changed``), ``old_value``
+    (null if added) and ``new_value``.  Both states come from one grouping.
+    """
+    cell = F.struct("version", "value")
+    states = cells.where(F.col("version") <= end).groupBy(*CELL_KEY).agg(
+        F.max(F.when(F.col("version") <= start, cell)).alias("old"), F.max(cell).alias("new"))
+    return states.where(F.col("old").isNull() | ~F.col("old.value").eqNullSafe(F.col("new.value"))).select(
+        *CELL_KEY, F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"),
+        F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"))
+
+
 def ranked_versions(cells: DataFrame, limits: Mapping[str, int] = FAMILY_VERSIONS,
                     default: int = DEFAULT_VERSIONS) -> DataFrame:
     """Cells within their family's version limit, with ``_rank`` 1 for the newest.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import utc_format
@@ -63,6 +63,24 @@ def app_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("records"))
 
 
+def app_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first seen on a day, how many are active again on each later day.
+
+    Returns ``first_day, days_after, active_users, new_users, share`` for days
+    in UTC with at least one active user.  A user's days are gathered in one
+    set, which combines on the map side and is never longer than the calendar,
+    so repeated deliveries need no step of their own.
+    """
+    logs = clean_app_logs(read_table(spark, tables_dir, "app_log"), "line", ("received",))
+    day = utc_format(F.col("received"), "yyyy-MM-dd").cast("date")
+    users = logs.select("user_id", day.alias("day")).groupBy("user_id").agg(F.collect_set("day").alias("days"))
+    active = users.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counted = active.groupBy("first_day", F.date_diff("day", "first_day").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    new_users = F.first("active_users").over(Window.partitionBy("first_day").orderBy("days_after"))
+    return counted.withColumn("new_users", new_users).withColumn("share", F.col("active_users") / F.col("new_users"))
+
+
 def _blank_sql(expr: str) -> str:
     # Blank: null, or only whitespace other than the no-break spaces.
     return (f"({expr} IS NULL OR regexp_full_match({expr}, "
@@ -101,3 +119,11 @@ APP_DAILY_ACTIVE_USERS_SQL = f"""WITH c AS ({_clean_sql("received")})
 SELECT strftime(received AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, platform,
        CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS records
 FROM c GROUP BY 1, 2"""
+
+APP_USER_RETENTION_SQL = f"""WITH c AS ({_clean_sql("received")}),
+d AS (SELECT DISTINCT user_id, CAST(received AT TIME ZONE 'UTC' AS DATE) AS day FROM c),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id),
+n AS (SELECT first_day, count(*) AS new_users FROM f GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INT) AS days_after, count(*) AS active_users, new_users,
+       count(*) / new_users AS share
+FROM d JOIN f USING (user_id) JOIN n USING (first_day) GROUP BY first_day, days_after, new_users"""

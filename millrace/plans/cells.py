@@ -40,6 +40,12 @@ def cell_keep_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.keep_versions(cell_store(spark, tables_dir))
 
 
+def cell_changes_between(spark: SparkSession, tables_dir: str, start: int = 1773100800000,
+                         end: int = 1773964800000) -> DataFrame:
+    """Column values that differ between two instants, by default 10 and 20 March 2026, 00:00 UTC."""
+    return C.changes_between(cell_store(spark, tables_dir), start, end)
+
+
 def member_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = drop_copies(read_table(spark, tables_dir, "member_lines"), ["line_id", "batch_ts", "line"])
     return C.member_line_cells(lines)
@@ -244,3 +250,12 @@ def cell_table_lifecycle(spark: SparkSession, tables_dir: str, location: str | N
     finally:
         T.drop_cell_table(spark, name)
     return summary
+
+CELL_CHANGES_BETWEEN_SQL = """WITH
+o AS (SELECT row_key, family, qualifier, arg_max(value, version) AS v FROM cell_store
+      WHERE version <= 1773100800000 GROUP BY ALL),
+n AS (SELECT row_key, family, qualifier, arg_max(value, version) AS v FROM cell_store
+      WHERE version <= 1773964800000 GROUP BY ALL)
+SELECT row_key, family, qualifier, CASE WHEN o.v IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.v AS old_value, n.v AS new_value
+FROM n LEFT JOIN o USING (row_key, family, qualifier) WHERE o.v IS NULL OR o.v <> n.v"""

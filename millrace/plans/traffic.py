@@ -21,7 +21,7 @@ from millrace.operators.traffic import (
     reject_flow_records,
 )
 from millrace.operators.orders import top_n_per_group
-from millrace.operators.windows import global_row_number
+from millrace.operators.windows import global_row_number, running_total
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import write_globally_sorted, write_records, write_sorted_by_partition
 
@@ -168,6 +168,23 @@ def flow_late_arrivals(spark: SparkSession, tables_dir: str, min_hours: int = 1)
         utc_hour(F.col("_fh")).alias("file_hour"), hours.alias("hours_late"))
 
 
+def traffic_allowance_alerts(spark: SparkSession, tables_dir: str, allowance: int = 1_000_000) -> DataFrame:
+    """For each phone that uses more than ``allowance`` bytes, the record at which it went over.
+
+    Records count in order of arrival (file, then record id).  Running totals
+    are taken over range partitions, so a phone with very many records is
+    spread over several tasks.  Returns ``phone, rec_id, file_name,
+    used_bytes, total_flow``.
+    """
+    used = running_total(flow_records_parsed(spark, tables_dir), F.col("up_flow") + F.col("down_flow"),
+                         ["file_name", "rec_id"], keys=["phone"], name="used_bytes")
+    over = F.when(F.col("used_bytes") > allowance, F.struct("file_name", "rec_id", "used_bytes"))
+    # Byte counts are never negative, so the largest running total is the whole one.
+    phones = used.groupBy("phone").agg(F.min(over).alias("first"), F.max("used_bytes").alias("total_flow"))
+    return phones.where("first IS NOT NULL").select(
+        "phone", "first.rec_id", "first.file_name", "first.used_bytes", "total_flow")
+
+
 # Reference SQL (DuckDB) for the parse, reject, totals and ranking results.
 FLOW_FIELDS_SQL = r"""
 recs AS (SELECT DISTINCT ON (rec_id) rec_id, file_name, line FROM flow_log),
@@ -234,3 +251,10 @@ SELECT rec_id, file_name, phone, strftime(rh, '%Y-%m-%d-%H') AS record_hour,
        strftime(fh, '%Y-%m-%d-%H') AS file_hour,
        CAST(trunc((epoch(fh) - epoch(rh)) / 3600) AS INTEGER) AS hours_late
 FROM h WHERE (epoch(fh) - epoch(rh)) / 3600 >= 1"""
+
+TRAFFIC_ALLOWANCE_ALERTS_SQL = f"""WITH p AS ({FLOW_RECORDS_PARSED_SQL}),
+u AS (SELECT *, sum(up_flow + down_flow) OVER (PARTITION BY phone ORDER BY file_name, rec_id) AS used,
+             sum(up_flow + down_flow) OVER (PARTITION BY phone) AS total FROM p)
+SELECT phone, rec_id, file_name, CAST(used AS BIGINT) AS used_bytes, CAST(total AS BIGINT) AS total_flow
+FROM u WHERE used > 1000000
+QUALIFY row_number() OVER (PARTITION BY phone ORDER BY file_name, rec_id) = 1"""

@@ -11,6 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.text import split_fields
 from millrace.operators import text
 from millrace.operators.common import drop_copies
 from millrace.runtime import materialize, read_table, scratch_dir
@@ -49,6 +50,22 @@ def word_count_ignore_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.word_count_ignore_case(distinct_lines(spark, tables_dir))
 
 
+def word_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inverted index: for every word the files it occurs in, as ``file:count``.
+
+    Returns ``word, file_count, occurrences, postings``, the files with most
+    occurrences first.  Occurrences are counted per word and file before
+    anything is gathered, so a frequent word costs one entry for each file.
+    """
+    lines = drop_copies(read_table(spark, tables_dir, "text_lines"), ["line_id", "file_name", "line"])
+    counts = (lines.select("file_name", F.explode(split_fields(F.col("line"), " ")).alias("word"))
+              .where("word <> ''").groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n")))
+    files = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("less"), "file_name")))
+    return counts.groupBy("word").agg(
+        F.count(F.lit(1)).alias("file_count"), F.sum("n").alias("occurrences"),
+        F.transform(files, lambda f: F.concat_ws(":", f["file_name"], -f["less"])).alias("postings"))
+
+
 def word_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent non-empty words: ``rank, word, count``.
 
@@ -102,3 +119,10 @@ counts AS (SELECT word, count(*) AS count FROM toks WHERE length(word) > 0 GROUP
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word,
        CAST(count AS BIGINT) AS count
 FROM counts ORDER BY count DESC, word LIMIT 20""")
+
+WORD_FILE_INDEX_SQL = """WITH l AS (SELECT DISTINCT line_id, file_name, line FROM text_lines),
+w AS (SELECT file_name, unnest(string_split(line, ' ')) AS word FROM l),
+c AS (SELECT word, file_name, count(*) AS n FROM w WHERE word <> '' GROUP BY ALL)
+SELECT word, count(*) AS file_count, CAST(sum(n) AS BIGINT) AS occurrences,
+       list(file_name || ':' || n ORDER BY n DESC, file_name) AS postings
+FROM c GROUP BY word"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from millrace.plans import applogs, friends, numbers, orders, traffic, words
+from millrace.plans import applogs, baskets, cells, friends, numbers, orders, traffic, weblogs, words
 from tests.oracle import assert_same
 
 CASES = {
@@ -25,6 +25,12 @@ CASES = {
     "traffic_top_phones_by_province": (traffic.traffic_top_phones_by_province,
                                        traffic.TRAFFIC_TOP_PHONES_BY_PROVINCE_SQL),
     "flow_late_arrivals": (traffic.flow_late_arrivals, traffic.FLOW_LATE_ARRIVALS_SQL),
+    "app_user_retention": (applogs.app_user_retention, applogs.APP_USER_RETENTION_SQL),
+    "basket_rules": (baskets.basket_rules, baskets.BASKET_RULES_SQL),
+    "cell_changes_between": (cells.cell_changes_between, cells.CELL_CHANGES_BETWEEN_SQL),
+    "traffic_allowance_alerts": (traffic.traffic_allowance_alerts, traffic.TRAFFIC_ALLOWANCE_ALERTS_SQL),
+    "web_log_visits": (weblogs.web_log_visits, weblogs.WEB_LOG_VISITS_SQL),
+    "word_file_index": (words.word_file_index, words.WORD_FILE_INDEX_SQL),
     "app_daily_active_users": (applogs.app_daily_active_users, applogs.APP_DAILY_ACTIVE_USERS_SQL),
 }
 

@@ -5,8 +5,9 @@ import json
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from millrace.operators import applogs, graph, orders, text
+from millrace.operators import applogs, cells, graph, orders, text
 from millrace.operators.windows import global_row_number, running_total
+from millrace.plans import weblogs
 
 
 def test_word_count_split_rules(spark):
@@ -170,3 +171,28 @@ def test_friend_suggestions_brute_force(spark):
         for rank, (neg, q) in enumerate(sorted(cands)[:2], 1):
             want[(p, q)] = (-neg, rank)
     assert got == want
+
+
+def test_visits_split_after_more_than_half_an_hour(spark):
+    def line(time, agent="made-up", status=200, size="10", rest=""):
+        return (f'192.0.2.1 - - [{time} +0000] "GET / HTTP/1.1" {status} {size} "-" "{agent}"{rest}',)
+
+    day = "05/Mar/2026"
+    lines = [line(f"{day}:10:00:00"), line(f"{day}:10:30:00", status=404, size="-"), line(f"{day}:11:00:01"),
+             line(f"{day}:10:10:00", agent=""), line("31/Feb/2026:10:00:00"), line(f"{day}:25:00:00"),
+             line(f"{day}:10:00:00", rest=" x"), line(f"{day}:10:00:00", rest="\n"), ("",)]
+    parsed = weblogs.parse_access_lines(spark.createDataFrame(lines, "line string"))
+    assert parsed.where("at IS NULL").count() == 5
+    got = {(r.agent, r.started.minute, r.ended.minute, r.requests, r.errors, r.bytes)
+           for r in weblogs.visits(parsed.where("at IS NOT NULL")).collect()}
+    assert got == {("made-up", 0, 30, 2, 1, 10), ("made-up", 0, 0, 1, 0, 10), ("", 10, 10, 1, 0, 10)}
+
+
+def test_cell_changes_ignore_values_that_came_back(spark):
+    rows = [("1", "f", "same", 1, b"a"), ("1", "f", "same", 15, b"b"), ("1", "f", "same", 20, b"a"),
+            ("1", "f", "new", 11, b""), ("1", "f", "late", 21, b"x"),
+            ("1", "f", "emptied", 10, b"a"), ("1", "f", "emptied", 12, b"")]
+    store = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version long, value binary")
+    got = {(r.qualifier, r.change, r.old_value and bytes(r.old_value), bytes(r.new_value))
+           for r in cells.changes_between(store, 10, 20).collect()}
+    assert got == {("new", "added", None, b""), ("emptied", "changed", b"a", b"")}
