@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.binary import compare, int4_bytes
-from millrace.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from millrace.operators.joins import DEFAULT_BROADCAST_ROWS
 from millrace.operators.windows import global_row_number
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]

@@ -23,8 +23,9 @@ from millrace.streaming.sources import (
     NUMBER_SCHEMA,
     comma_words,
     decode_messages,
-    log_segment_stream,
+    log_line_stream,
     message_file_stream,
+    number_lines,
     record_stream,
     text_file_stream,
 )
@@ -222,11 +223,18 @@ COLLECTED_NAME = r"(^|/)access\.log\.[^/]*$"  # collected files: names starting
 
 def run_resume_logs(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
                     charset: str = "UTF-8", files_per_batch: int | None = None) -> None:
-    """Ingest rolled log segments as lines; after a restart, already-read files are skipped."""
-    lines = log_segment_stream(spark, source, "access.log.*", charset, files_per_batch)
-    rolled = lines.where(F.col("file_path").rlike(ROLLED_SEGMENT)).drop("collected")
-    sinks.run_available(rolled.writeStream.format("parquet").option("path", out_dir)
-                        .outputMode("append"), checkpoint)
+    """Ingest rolled log segments as numbered lines; after a restart, already-read files are skipped.
+
+    Each batch replaces its own ``batch_id=N`` folder of ``out_dir``.
+    """
+    lines = log_line_stream(spark, source, "access.log.*", charset, files_per_batch)
+    rolled = lines.where(F.col("file_path").rlike(ROLLED_SEGMENT))
+    store = sinks.batch_table_writer(out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(number_lines(batch).drop("collected"), batch_id)
+
+    sinks.run_available(rolled.writeStream.outputMode("append").foreachBatch(write), checkpoint)
 
 
 def run_ingest_hourly(spark: SparkSession, source: str, checkpoint: str, table_dir: str,
@@ -241,20 +249,19 @@ def run_ingest_hourly(spark: SparkSession, source: str, checkpoint: str, table_d
     next batch starts, which may be in the next run.
     Returns the ``(hour, batch_id)`` folders this run wrote.
     """
-    lines = log_segment_stream(spark, source, "access.log.*", "UTF-8", files_per_batch, archive_dir)
-    landed = lines.where(F.col("file_path").rlike(COLLECTED_NAME)).withColumn("hour", utc_hour(F.col("collected")))
+    lines = log_line_stream(spark, source, "access.log.*", "UTF-8", files_per_batch, archive_dir)
+    collected = lines.where(F.col("file_path").rlike(COLLECTED_NAME))
     written: list[tuple[str, int]] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        (batch.withColumn("batch_id", F.lit(batch_id))
+        (number_lines(batch).withColumn("hour", utc_hour(F.col("collected"))).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour", "batch_id").parquet(table_dir))
         # Hours of one batch: a handful of rows, whatever the batch size.
-        written.extend((r["hour"], batch_id) for r in batch.select("hour").distinct().collect())
-        batch.unpersist()
+        landed = batch.sparkSession.read.schema(LANDED_SCHEMA).parquet(table_dir).where(F.col("batch_id") == batch_id)
+        written.extend((r["hour"], batch_id) for r in landed.select("hour").distinct().collect())
 
-    sinks.run_available(landed.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    sinks.run_available(collected.writeStream.outputMode("append").foreachBatch(write), checkpoint)
     return written
 
 

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.text import split_fields, utf8_text
+from millrace.runtime import materialize
 
 NUMBER_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("source_task", T.IntegerType()),
     T.StructField("num", T.IntegerType()), T.StructField("emitted", T.TimestampType()),
 ])
 
-BINARY_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType(), False), T.StructField("modificationTime", T.TimestampType(), False),
-    T.StructField("length", T.LongType(), False), T.StructField("content", T.BinaryType(), True),
-])
-
 # Files older than this, relative to the newest file seen, are still picked up.
 MAX_FILE_AGE = "36500d"
 
@@ -52,34 +48,49 @@ def comma_words(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select(F.explode(split_fields(F.col(line), ",")).alias("word"))
 
 
-def log_segment_stream(spark: SparkSession, path: str, glob: str = "*",
-                       charset: str = "UTF-8", files_per_batch: int | None = None,
-                       archive_dir: str | None = None) -> DataFrame:
-    """Lines of new log files with their 1-based line numbers and arrival time.
+def log_line_stream(spark: SparkSession, path: str, glob: str = "*",
+                    charset: str = "UTF-8", files_per_batch: int | None = None,
+                    archive_dir: str | None = None) -> DataFrame:
+    """Lines of new log files: ``file_path, block_start, line, collected``.
 
-    Each file is one segment of a rolled log, read whole (segments are
-    bounded by the roller's size) so lines can be numbered; ``charset``
-    decodes files not written in UTF-8.  ``collected`` is the file's
-    modification time, i.e. when the collector placed it.  With
-    ``archive_dir`` (outside ``path``) files that were read are moved there.
+    Large files are split into blocks that are read by separate tasks;
+    ``number_lines`` numbers the lines of a batch.  ``charset`` decodes files not
+    written in UTF-8; in it a newline must be the single byte 10, and only that
+    byte.  ``collected`` is the file's modification time, i.e. when the
+    collector placed it.  With ``archive_dir`` (outside ``path``) files that
+    were read are moved there.
     """
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true")
+    reader = (spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
               .option("pathGlobFilter", glob).option("maxFileAge", MAX_FILE_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    files = reader.load(path)
-    text = utf8_text(F.col("content")) if charset.upper() in ("UTF-8", "UTF8") \
-        else F.decode(F.col("content"), charset)
-    body = F.regexp_replace(text, r"\n\z", "")
-    lines = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return files.select(
-        F.regexp_replace(F.col("path"), r"^file:", "").alias("file_path"),
-        F.col("modificationTime").alias("collected"),
-        F.posexplode(lines).alias("_pos", "line"),
-    ).select("file_path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "collected")
+    content = F.col("value").cast("binary")
+    return reader.text(path).select(
+        F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        (utf8_text(content) if charset.upper() in ("UTF-8", "UTF8") else F.decode(content, charset)).alias("line"),
+        F.col("_metadata.file_modification_time").alias("collected"))
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1: ``file_path, line_no, line, collected``.
+
+    ``batch`` is one micro-batch of ``log_line_stream``.  A block's lines are read
+    in order by one task, so their generated ids are consecutive; adding the
+    lines of the file's earlier blocks gives the line number.  Only the counts,
+    one row per block, are shuffled.
+    """
+    placed = batch.withColumn("_id", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file_path", "block_start").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first")
+    # Stored, so that Spark knows their size when it plans the join.
+    shifts = materialize(blocks.select("file_path", "block_start", shift.alias("_shift")), "log_blocks")
+    return placed.join(shifts, ["file_path", "block_start"]).select(
+        "file_path", (F.col("_id") + F.col("_shift")).alias("line_no"), "line", "collected")
 
 
 def topic_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:

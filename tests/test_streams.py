@@ -157,6 +157,21 @@ def test_resume_logs_reads_each_rolled_segment_once(spark, workdir):
                    ("access.log.2", 1, "c")]
 
 
+def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark, workdir):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1000")
+    try:
+        for name, count in (("access.log.1", 900), ("access.log.2", 3)):
+            _write(f"{workdir}/logs/{name}", "".join(f"{name} {n}\n" for n in range(1, count + 1)))
+        jobs.run_resume_logs(spark, f"{workdir}/logs", f"{workdir}/ckpt", f"{workdir}/out")
+    finally:
+        spark.conf.set(size, before)
+    rows = spark.read.parquet(f"{workdir}/out").collect()
+    assert len(rows) == 903
+    assert all(r.line == f"{os.path.basename(r.file_path)} {r.line_no}" for r in rows)
+
+
 def test_decode_messages(spark, workdir):
     src = f"{workdir}/topic"
     spark.createDataFrame([(bytearray("héllo".encode()),), (bytearray(b"\xff ok"),)], "value binary") \
