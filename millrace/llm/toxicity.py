@@ -1,7 +1,7 @@
 """Toxicity scores from fuzzy lexicon matches and their context.
 
 The lexicon holds word stems that labelled toxic documents share and clean ones
-do not have.  It is kept as a trie.  Words are read by the product of that trie
+do not have or only quote.  It is kept as a trie.  Words are read by the product of that trie
 with a Levenshtein automaton, so misspelled and inflected forms are found in one
 pass over their letters, whatever the size of the lexicon.  For each match the
 words around it are searched for signs of quotation (quotation marks or verbs of
@@ -120,6 +120,16 @@ def is_quoted(text: str, start: int, end: int) -> bool:
     return (opened and closed) or not REPORTING.isdisjoint(WORD.findall(before))
 
 
+def words_used(text: str | None) -> dict[str, bool]:
+    """The words of a text that are long enough for a stem, and whether each is also used unquoted."""
+    text = (text or "").lower()
+    used: dict[str, bool] = {}
+    for match in WORD.finditer(text):
+        if len(match[0]) >= SHORTEST_STEM and not used.get(match[0]):
+            used[match[0]] = not is_quoted(text, match.start(), match.end())
+    return used
+
+
 @dataclass
 class ToxicityModel:
     stems: list[str]
@@ -151,16 +161,29 @@ class ToxicityModel:
 def learn_stems(sample: DataFrame, least_share: float = 0.95, least_documents: int = 5) -> list[str]:
     """Word beginnings whose documents are toxic almost without exception.
 
-    Of beginnings that extend each other, the longest one that still covers
-    nine tenths of the documents of the shorter is taken.
+    It is enough if that holds for the documents that use them unquoted, so
+    clean documents may quote an insult as often as they like.  Of beginnings
+    that extend each other, the longest one that still covers nine tenths of the
+    documents of the shorter is taken.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    found = sample.select("label", F.explode(words).alias("word")).where(F.length("word") >= SHORTEST_STEM)
-    counted = found.groupBy("word").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
+    @F.pandas_udf("map<string, boolean>")
+    def used(texts: pd.Series) -> pd.Series:
+        return pd.Series([words_used(t) for t in texts], dtype=object)
+
+    found = sample.select("label", F.explode(used("text")).alias("word", "direct"))
+    direct = F.col("direct").cast("int")
+    counted = found.groupBy("word").agg(
+        F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("label") * direct).alias("toxic_direct"), F.sum(direct).alias("n_direct"))
+    counts = ["toxic", "n", "toxic_direct", "n_direct"]
     sizes = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
-    stems = (counted.select("toxic", "n", F.explode(F.transform(sizes, lambda k: F.substring(
-        F.col("word"), F.lit(1), k))).alias("stem")).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-        .where((F.col("toxic") >= least_documents) & (F.col("toxic") >= F.col("n") * least_share)))
+
+    def pure(toxic: str, n: str) -> Column:
+        return (F.col(toxic) >= least_documents) & (F.col(toxic) >= F.col(n) * least_share)
+
+    stems = (counted.select(*counts, F.explode(F.transform(sizes, lambda k: F.substring(
+        F.col("word"), F.lit(1), k))).alias("stem")).groupBy("stem").agg(*[F.sum(c).alias(c) for c in counts])
+        .where(pure("toxic", "n") | pure("toxic_direct", "n_direct")))
     support = {r.stem: r.toxic for r in stems.collect()}  # at most the sample's toxic words
     extended = {s[:k] for s in support for k in range(SHORTEST_STEM, len(s)) if support[s] >= 0.9 * support.get(s[:k], 1e9)}
     chosen: list[str] = []

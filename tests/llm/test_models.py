@@ -78,9 +78,11 @@ def test_toxicity_sees_misspelling_and_quotation(spark, make_docs):
     assert x[0].tolist() == [1, 0, 0, 0] and x[1].tolist() == [0, 0, 1, 0] and not x[2].any()
     assert model.features(["you grumbli one", None]).tolist() == [[0, 1, 0, 0], [0, 0, 0, 0]]
     docs = make_docs([t for t in texts] + ODD)
-    usable = labels.where("doc_id % 3 <> 1")
-    trained = toxicity.train(docs, usable, F.lit(True))
-    assert trained.stems == ["grumbly"] and trained.score([texts[0]])[0] > 0.5 > trained.score([texts[2]])[0]
+    for usable in (labels, labels.where("doc_id % 3 <> 1")):  # with and without clean documents that quote it
+        trained = toxicity.train(docs, usable, F.lit(True))
+        assert trained.stems == ["grumbly"] and trained.score([texts[0]])[0] > 0.5 > trained.score([texts[2]])[0]
+    trained = toxicity.train(docs, labels, F.lit(True))
+    assert (trained.score(texts[1::3]) < 0.5).all() and (trained.score(texts[::3]) > 0.5).all()
     assert (toxicity.train(docs, labels.limit(0), F.lit(True)).score(ODD) < 0.5).all()
 
 
