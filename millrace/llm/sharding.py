@@ -3,13 +3,15 @@
 Documents with equal text are linked.  All documents start in a shard given
 by a hash; then, round after round, joins tell each linked document which
 shard most of its neighbours are in, and it moves there while that shard has
-room.  Unlinked documents cut no link wherever they lie, so at the end they
-fill the shards to exactly equal counts.
+room.  Then every neighbourhood that is still scattered, or for which its shard has
+no room, is placed whole where it fits.  Unlinked documents cut no link wherever
+they lie, so at the end they fill the shards to exactly equal counts.
 
 A set of copies too large for one shard is first split into as few equal
 neighbourhoods as fit, each of which moves and stays together, so one text that
 makes up a third of the corpus lies in little more than a third of the shards.  Only Spark expressions are used, and
-only per-shard totals (one row for each shard) reach the driver.
+only per-shard totals and the largest neighbourhoods (some fifty for each shard)
+reach the driver.
 
 Null texts count as empty ones.  Repeated rows and repeated ids are separate
 documents, each with its own slot.  Empty tables give an empty result.
@@ -17,16 +19,18 @@ documents, each with its own slot.  Empty tables give an empty result.
 
 from __future__ import annotations
 
+import json
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.common import documents
-from millrace.operators.windows import global_row_number
+from millrace.operators.windows import global_row_number, running_total
 from millrace.runtime import materialize
 
 ROW_OVERHEAD = 16  # bytes a stored document takes besides its text
+LARGE_SHARE = 50  # neighbourhoods of more than this part of a shard are placed one by one
 
 
 def _starts(sizes: list[int]) -> list[int]:
@@ -84,6 +88,66 @@ def propagate(linked: DataFrame, targets: list[int], rounds: int) -> DataFrame:
     return linked
 
 
+def _fit(wanted: list[tuple[int, int, int]], room: list[int]) -> tuple[dict[int, int], list[tuple[int, int, int]]]:
+    """Place each ``place, shard, n`` whole, the largest first, and take its documents off ``room``.
+
+    Its own shard is preferred, then the one with most room.  What fits nowhere is returned.
+    """
+    placed, left = {}, []
+    for place, shard, n in sorted(wanted, key=lambda w: (-w[2], w[0])):
+        if room[shard] < n:
+            shard = room.index(max(room))
+        if room[shard] < n:
+            left.append((place, shard, n))
+        else:
+            placed[place] = shard
+            room[shard] -= n
+    return placed, left
+
+
+def settle(linked: DataFrame, targets: list[int]) -> DataFrame:
+    """Give every neighbourhood one shard, so that no shard exceeds its target if they fit whole.
+
+    Large ones are placed one by one.  The small ones stay where most of their
+    documents are while there is room; the others are laid out along the free
+    places of all shards, and the few that would lie across a border are placed last.
+    """
+    shards, room = len(targets), list(targets)
+    tallies = linked.groupBy("place", "shard").agg(F.count(F.lit(1)).alias("n"))
+    homes = materialize(tallies.groupBy("place").agg(
+        F.max_by("shard", F.struct("n", F.xxhash64("place", "shard"))).alias("shard"), F.sum("n").alias("n")), "shard_homes")
+    is_large = F.col("n") > max(2, sum(targets) // shards // LARGE_SHARE)
+    placed, left = _fit([tuple(r) for r in homes.where(is_large).collect()], room)
+
+    def take(settled: DataFrame) -> None:
+        for r in settled.groupBy("shard").agg(F.sum("n").alias("n")).collect():
+            room[r.shard] -= r.n
+
+    queued = materialize(running_total(homes.where(~is_large), "n", ["place"], keys=["shard"], name="end"), "shard_queues")
+    fits = F.col("end") <= _pick(room, F.col("shard"))
+    staying, moving = queued.where(fits), queued.where(~fits).drop("end")
+    take(staying)
+    borders = F.array(*[F.lit(b).cast("long") for b in accumulate(room)])
+    laid = materialize(running_total(moving, "n", [F.col("n").desc(), "place"], name="end").select(
+        "place", "n", F.size(F.filter(borders, lambda b: b <= F.col("end") - F.col("n"))).alias("shard"),
+        F.size(F.filter(borders, lambda b: b < F.col("end"))).alias("last")), "shard_moves")
+    whole = laid.where("shard = last")
+    take(whole)
+    across = [tuple(r) for r in laid.where("shard <> last").select("place", "shard", "n").collect()]  # one a border at most
+    others, left = _fit(across + left, room)
+    placed |= others
+    for place, _, n in left:  # no shard has room for all of it, so some of it is cut off later
+        placed[place] = shard = room.index(max(room))
+        room[shard] -= n
+    listed = F.from_json(F.lit(json.dumps([{"place": p, "shard": s} for p, s in placed.items()])),
+                         "array<struct<place: bigint, shard: int>>")
+    settled = (staying.select("place", "shard").union(whole.select("place", "shard"))
+               .union(linked.sparkSession.range(1).select(F.inline(listed))))
+    settled = materialize(settled.withColumnRenamed("shard", "final"), "shard_settled")
+    return materialize(linked.join(settled, "place").select(
+        "node", "place", "copies", F.col("final").alias("shard")), "shard_labels")
+
+
 def balanced_shards(docs: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
     """Every document with ``shard`` and ``slot``; shard counts differ by one at most.
 
@@ -100,7 +164,7 @@ def balanced_shards(docs: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
     total = nodes.count()
     targets = [total // shards + (s < total % shards) for s in range(shards)]
     linked = materialize(_neighbourhoods(nodes, total, shards), "shard_links")
-    linked = propagate(linked, targets, rounds)
+    linked = settle(propagate(linked, targets, rounds), targets)
 
     # Linked documents first, by shard and neighbourhood; the others fill up what is left.
     # What exceeds a shard is taken from the end, so from the most copied text, which cuts fewest groups.

@@ -44,6 +44,16 @@ def test_shards_are_even_and_keep_copies_together(make_docs, copies, single):
     assert cut <= (3 if single else 10)  # without single documents there is little room to move
 
 
+def test_no_copies_are_parted_if_they_fit(make_docs):
+    pairs = [words(i // 2, 4) for i in range(400)]
+    docs = make_docs(["same"] * 200 + pairs + [words(-1 - i, 4) for i in range(10)])
+    placed = sharding.balanced_shards(docs, shards=5).toPandas()
+    assert len(placed) == 610 and set(placed.groupby("shard").size()) == {122}
+    assert placed[placed.doc_id < 200].shard.nunique() == 2
+    linked = placed[(placed.doc_id >= 200) & (placed.doc_id < 600)]
+    assert (linked.groupby(linked.doc_id // 2).shard.nunique() == 1).all()
+
+
 def test_empty_table_has_no_shards(make_docs):
     assert sharding.balanced_shards(make_docs(["x"]).limit(0), shards=3).count() == 0
 
