@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from millrace.llm import bpe, html_text, language, licences, quality, toxicity
 
 ODD = [None, "", " \n ", "one", "1234 !!", "x" * 50_000]
@@ -48,6 +49,15 @@ def test_languages_are_told_apart(make_docs):
     assert language.keep_identified(docs, nothing).count() == 0
 
 
+def test_languages_never_learned_are_dropped(spark, make_docs):
+    known = [" ".join([t] * 4) for t in sentences("aeiountr", 700, 6) + sentences("éàçuloes", 700, 7)]
+    other = [" ".join([t] * 4) for t in sentences("бвгджзик", 50, 8)]
+    docs = make_docs(known + other + ["naa tie"], {i: "xa" if i < 700 else "xb" for i in range(1400)})
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").select("doc_id").collect()}
+    assert len(kept & set(range(1400))) >= 1395 and 1450 in kept
+    assert len(kept & set(range(1400, 1450))) <= 5
+
+
 def test_quality_rules_reject_shouting(spark, make_docs):
     good = sentences("aeiountr", 80, 3)
     docs = make_docs(good + [t.upper() + "!!" for t in good] + ODD)
