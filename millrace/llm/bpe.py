@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding by corpus-level merge replay.
+"""Byte-level BPE encoding and decoding by merge replay over batches of texts.
 
 Texts are split into pieces by the tokenizer's pattern.  The pieces of a batch
 that were not met before are laid out one after the other, with an inverted
