@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import graph
+from millrace.operators.circles import circles
+from millrace.operators.influence import influence
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import write_records
 
@@ -50,6 +52,16 @@ def friend_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return graph.friend_suggestions(graph.friend_pairs(edges), edges, k)
 
 
+def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How influential each person is: being listed counts more the more influential the person who lists."""
+    return influence(stored_edges(spark, tables_dir))
+
+
+def friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The circle of each person: all who reach one another by following friend lists."""
+    return circles(stored_edges(spark, tables_dir))
+
+
 # Reference SQL (DuckDB).
 _EDGES_SQL = """
 parsed AS (

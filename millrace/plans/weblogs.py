@@ -2,72 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.common import drop_copies
+from millrace.operators.weblogs import ACCESS_LINE, join_visits, parse_access_lines, visit_parts
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import write_records
 
 LANDED_NAME = r"(^|/)access\.log\.[^/]*\z"  # rolled access logs, by the last part of their path
-# Address, two words, [time], "request", status, bytes, "referrer", "agent".
-ACCESS_LINE = (r'^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
-               r'"[^"]*" ([0-9]{3}) ([0-9]{1,18}|-) "[^"]*" "([^"]*)"')
-ACCESS_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
-
-
-def parse_access_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``address, agent, at, status, bytes``; ``at`` is null on an unreadable line."""
-    def part(group: int):
-        return F.regexp_extract(line, ACCESS_LINE + r"\z", group)
-
-    return lines.select(
-        "*", part(1).alias("address"), part(5).alias("agent"),
-        F.try_to_timestamp(F.nullif(part(2), F.lit("")), F.lit(ACCESS_TIME)).alias("at"),
-        part(3).try_cast("int").alias("status"),
-        F.coalesce(part(4).try_cast("bigint"), F.lit(0)).alias("bytes"))
-
-
-def visits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Visits of each client (``address, agent``): runs of requests without a longer gap.
-
-    Requests within one slot as long as the gap always belong together, so they
-    are added up before the shuffle.  What remains of a client are a few
-    rows a day, however busy it is.
-    """
-    gap, client = gap_minutes * 60, ["address", "agent"]
-    slots = requests.groupBy(*client, F.floor(F.unix_seconds("at") / gap).alias("slot")).agg(
-        F.min("at").alias("started"), F.max("at").alias("ended"), F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status") >= 400).alias("errors"), F.sum("bytes").alias("bytes"))
-    in_order = Window.partitionBy(*client).orderBy("slot")
-    pause = F.unix_seconds("started") - F.unix_seconds(F.lag("ended").over(in_order))
-    numbered = slots.withColumn("pause", pause).withColumn(
-        "visit", F.sum(F.when(F.col("pause") > gap, 1).otherwise(0)).over(in_order))
-    return numbered.groupBy(*client, "visit").agg(
-        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
-        F.sum("errors").alias("errors"), F.sum("bytes").alias("bytes")).drop("visit")
+def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the collected access logs; a path counts only as first collected."""
+    landed = read_table(spark, tables_dir, "access_log").where(F.col("file_path").rlike(LANDED_NAME))
+    first = landed.groupBy("file_path").agg(F.min("collected").alias("collected"))
+    return drop_copies(landed.join(first, ["file_path", "collected"]), ["file_path", "line_no", "line"])
 
 
 def web_log_visits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Visits of each client over the landed access logs; unreadable lines go to a quarantine folder."""
     out_dir = out_dir or scratch_dir(spark, "web_log_visits")
-    landed = read_table(spark, tables_dir, "access_log").where(F.col("file_path").rlike(LANDED_NAME))
-    lines = drop_copies(landed, ["file_path", "line_no", "line"])
-    parsed = materialize(parse_access_lines(lines), "access_lines")
+    parsed = materialize(parse_access_lines(landed_lines(spark, tables_dir)), "access_lines")
     write_records(parsed.where("at IS NULL"), f"{out_dir}/quarantine", ["file_path", "line_no", "line"])
-    return visits(parsed.where("at IS NOT NULL"))
+    return join_visits(visit_parts(parsed.where("at IS NOT NULL")))
 
 
 # Reference SQL (DuckDB): each request against the one before it, without slots.
-WEB_LOG_VISITS_SQL = fr"""WITH l AS (
-  SELECT DISTINCT file_path, line_no, line FROM access_log
-  WHERE regexp_matches(file_path, '(^|/)access\.log\.[^/]*$')),
+READABLE_REQUESTS_SQL = fr"""WITH firsts AS (SELECT file_path, min(collected) AS collected FROM access_log GROUP BY file_path),
+l AS (SELECT DISTINCT file_path, line_no, line FROM access_log JOIN firsts USING (file_path, collected)
+      WHERE regexp_matches(file_path, '(^|/)access\.log\.[^/]*$')),
 p AS (SELECT regexp_extract(line, '{ACCESS_LINE}$', ['address', 'ts', 'status', 'bytes', 'agent']) AS p FROM l),
-r AS (SELECT p.address AS address, p.agent AS agent, try_strptime(p.ts, '%d/%b/%Y:%H:%M:%S %z') AS ts,
-             TRY_CAST(p.status AS INT) AS status, coalesce(TRY_CAST(p.bytes AS BIGINT), 0) AS bytes FROM p),
-g AS (SELECT *, ts - lag(ts) OVER w > INTERVAL 30 MINUTE AS fresh FROM r WHERE ts IS NOT NULL
+r AS (SELECT * FROM (
+  SELECT p.address AS address, p.agent AS agent, try_strptime(p.ts, '%d/%b/%Y:%H:%M:%S %z') AS ts,
+         TRY_CAST(p.status AS INT) AS status, coalesce(TRY_CAST(p.bytes AS BIGINT), 0) AS bytes FROM p)
+  WHERE ts IS NOT NULL)"""
+
+WEB_LOG_VISITS_SQL = f"""{READABLE_REQUESTS_SQL},
+g AS (SELECT *, ts - lag(ts) OVER w > INTERVAL 30 MINUTE AS fresh FROM r
       WINDOW w AS (PARTITION BY address, agent ORDER BY ts)),
 v AS (SELECT *, sum(CASE WHEN fresh THEN 1 ELSE 0 END) OVER (PARTITION BY address, agent ORDER BY ts) AS visit FROM g)
 SELECT address, agent, min(ts) AS started, max(ts) AS ended, count(*) AS requests,
        count(*) FILTER (status >= 400) AS errors, CAST(sum(bytes) AS BIGINT) AS bytes
 FROM v GROUP BY address, agent, visit"""
+
+WEB_STATUS_HOURLY_SQL = f"""{READABLE_REQUESTS_SQL}
+SELECT strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d-%H') AS hour, status, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS bytes
+FROM r GROUP BY 1, 2"""

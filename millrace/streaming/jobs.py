@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from millrace.functions.time import utc_hour
 from millrace.operators.applogs import clean_app_logs
+from millrace.operators.weblogs import join_visits, parse_access_lines, status_by_hour, visit_parts
 from millrace.streaming import sinks
 from millrace.streaming.sources import (
     NUMBER_SCHEMA,
@@ -314,6 +315,44 @@ def expire_landed(spark: SparkSession, table_dir: str, written: list[tuple[str,
     return doomed
 
 
+# --- web requests ---------------------------------------------------------------
+
+def _requests(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Readable requests of collected access logs as a stream."""
+    lines = log_line_stream(spark, source, "access.log.*", files_per_batch=files_per_batch)
+    collected = lines.where(F.col("file_path").rlike(COLLECTED_NAME))
+    return parse_access_lines(collected).where(F.col("at").isNotNull())
+
+
+def run_web_status(spark: SparkSession, source: str, checkpoint: str, table_dir: str,
+                   files_per_batch: int | None = None) -> None:
+    """Requests and bytes per hour of request and status, over all files so far.
+
+    No line is too late: the state holds one small row per hour and status,
+    so every hour can stay open.  Each batch lands the rows it changed.
+    """
+    sinks.write_updates(status_by_hour(_requests(spark, source, files_per_batch)), table_dir, checkpoint)
+
+
+def current_web_status(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sinks.current_view(spark, table_dir, ["hour", "status"])
+
+
+def run_web_visits(spark: SparkSession, source: str, checkpoint: str, table_dir: str,
+                   files_per_batch: int | None = None) -> None:
+    """Keep the parts that visits consist of, over all files so far.
+
+    A late request changes the part of its own half hour.  ``current_web_visits`` joins the parts
+    anew, so it may lengthen a visit, start one between two others or join two into one.
+    """
+    sinks.write_updates(visit_parts(_requests(spark, source, files_per_batch)), table_dir, checkpoint)
+
+
+def current_web_visits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every client's visits after the runs so far: ``address, agent, started, ended, requests, errors, bytes``."""
+    return join_visits(sinks.current_view(spark, table_dir, ["address", "agent", "slot"]))
+
+
 # --- app logs and topics --------------------------------------------------------
 
 APP_LOG_SCHEMA = T.StructType([

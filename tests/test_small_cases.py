@@ -5,9 +5,8 @@ import json
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from millrace.operators import applogs, cells, graph, orders, text
+from millrace.operators import applogs, cells, graph, orders, text, weblogs
 from millrace.operators.windows import global_row_number, running_total
-from millrace.plans import weblogs
 
 
 def test_word_count_split_rules(spark):
@@ -184,7 +183,7 @@ def test_visits_split_after_more_than_half_an_hour(spark):
     parsed = weblogs.parse_access_lines(spark.createDataFrame(lines, "line string"))
     assert parsed.where("at IS NULL").count() == 5
     got = {(r.agent, r.started.minute, r.ended.minute, r.requests, r.errors, r.bytes)
-           for r in weblogs.visits(parsed.where("at IS NOT NULL")).collect()}
+           for r in weblogs.join_visits(weblogs.visit_parts(parsed.where("at IS NOT NULL"))).collect()}
     assert got == {("made-up", 0, 30, 2, 1, 10), ("made-up", 0, 0, 1, 0, 10), ("", 10, 10, 1, 0, 10)}
 
 

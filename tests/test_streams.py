@@ -200,3 +200,30 @@ def test_number_sequence_counts_from_one_per_task(spark):
     assert set(by_task) == {0, 1, 2}
     for nums in by_task.values():
         assert sorted(nums) == list(range(1, len(nums) + 1))
+
+
+def _request(minute, agent="made-up", status=200):
+    at = (T0 + dt.timedelta(minutes=minute)).strftime("%d/%b/%Y:%H:%M:%S +0000")
+    return f'192.0.2.1 - - [{at}] "GET / HTTP/1.1" {status} 10 "-" "{agent}"'
+
+
+def test_late_requests_change_live_visits(spark, workdir):
+    def run():
+        jobs.run_web_visits(spark, f"{workdir}/logs", f"{workdir}/ckpt-v", f"{workdir}/visits", files_per_batch=1)
+        jobs.run_web_status(spark, f"{workdir}/logs", f"{workdir}/ckpt-s", f"{workdir}/status", files_per_batch=1)
+        return sorted((int((r.started.replace(tzinfo=None) - T0).total_seconds() // 60), r.requests, r.errors)
+                      for r in jobs.current_web_visits(spark, f"{workdir}/visits").collect())
+
+    def collect(name, *lines):
+        _write(f"{workdir}/logs/{name}", "".join(line + "\n" for line in lines), T0)
+
+    collect("access.log.1", _request(0), _request(50), "unreadable")
+    collect("access.log.2", _request(200, status=500))
+    assert run() == [(0, 1, 0), (50, 1, 0), (200, 1, 1)]
+    collect("access.log.3", _request(25))  # joins the first two visits
+    collect("access.log.4", _request(120))  # a visit between two others
+    collect("access.log", _request(1))  # still being written, not collected
+    assert run() == [(0, 3, 0), (120, 1, 0), (200, 1, 1)] == run()
+    status = {(r.hour[-2:], r.status): (r.requests, r.bytes)
+              for r in jobs.current_web_status(spark, f"{workdir}/status").collect()}
+    assert status == {("00", 200): (3, 30), ("02", 200): (1, 10), ("03", 500): (1, 10)}
