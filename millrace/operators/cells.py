@@ -98,8 +98,8 @@ def put_cells(stored: DataFrame, puts: DataFrame, limits: Mapping[str, int] = FA
 
 
 def member_line_cells(lines: DataFrame, line: str = "line", batch_ts: str = "batch_ts",
-                      line_id: str = "line_id", family: str = "info") -> DataFrame:
-    """``key,name,age`` lines as ``info:name`` and ``info:age`` cells.
+                      line_id: str = "line_id", family: str = "info", name: str = "name") -> DataFrame:
+    """``key,name,age`` lines as cells of the columns ``name`` and ``age`` in ``family``.
 
     Lines with fewer than three fields or an empty key are skipped; extra
     fields are ignored.  The version is the batch time in epoch
@@ -118,7 +118,7 @@ def member_line_cells(lines: DataFrame, line: str = "line", batch_ts: str = "bat
     cells = parsed.select(
         "_id", "version", "row_key", F.lit(family).alias("family"),
         F.explode(F.array(
-            F.struct(F.lit("name").alias("q"), F.encode("_name", "UTF-8").alias("v")),
+            F.struct(F.lit(name).alias("q"), F.encode("_name", "UTF-8").alias("v")),
             F.struct(F.lit("age").alias("q"), F.encode("_age", "UTF-8").alias("v")),
         )).alias("_c"))
     winner = F.max_by(F.col("_c.v"), F.col("_id"))

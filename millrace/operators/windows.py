@@ -80,3 +80,23 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str],
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.col("_offset") + position + 1)
             .drop("_rid", "_pid", "_offset"))
+
+
+def last_known(df: DataFrame, values: Sequence[str], order: Sequence[Column | str], key: str) -> DataFrame:
+    """Fill each of ``values`` with its last non-null value in the earlier-or-equal rows of the same ``key``.
+
+    Rows are taken in ``order``.  Only the first key of a sorted partition can continue from partitions
+    before it, so one small row per partition carries on what is known, and a key that
+    holds most rows is still worked on in parallel.
+    """
+    tagged = _sorted_with_ids(df, [F.col(key), *[F.col(c) if isinstance(c, str) else c for c in order]])
+    within = Window.partitionBy("_pid", key).orderBy("_rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    first_keys = tagged.groupBy("_pid").agg(F.min_by(key, "_rid").alias(key)).select(key).distinct()
+    carried = tagged.join(F.broadcast(first_keys), key, "left_semi").groupBy("_pid", key).agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_rid"))).alias(v) for v in values]).select(
+        "_pid", key, *[F.last(v, ignorenulls=True).over(before).alias(f"_before_{v}") for v in values])
+    filled = tagged.select(*[c for c in tagged.columns if c not in values],
+                           *[F.last(v, ignorenulls=True).over(within).alias(v) for v in values])
+    return filled.join(F.broadcast(carried), ["_pid", key], "left").select(
+        *[F.coalesce(v, f"_before_{v}").alias(v) if v in values else v for v in df.columns])

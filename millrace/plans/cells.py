@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.binary import int4_literal
+from millrace.operators import cell_store as S
 from millrace.operators import cell_tables as T
 from millrace.operators import cells as C
 from millrace.operators.common import drop_copies
+from millrace.operators.joins import broadcast_if_small
+from millrace.operators.windows import last_known
 from millrace.runtime import materialize, read_table, scratch_dir
 
 # Columns of the wide row view, as (family, qualifier).
@@ -46,9 +49,12 @@ def cell_changes_between(spark: SparkSession, tables_dir: str, start: int = 1773
     return C.changes_between(cell_store(spark, tables_dir), start, end)
 
 
+def member_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drop_copies(read_table(spark, tables_dir, "member_lines"), ["line_id", "batch_ts", "line"])
+
+
 def member_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = drop_copies(read_table(spark, tables_dir, "member_lines"), ["line_id", "batch_ts", "line"])
-    return C.member_line_cells(lines)
+    return C.member_line_cells(member_lines(spark, tables_dir))
 
 
 def cell_bulk_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,6 +72,46 @@ def cell_put_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(out_dir)
 
 
+def member_table_upkeep(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Load the user table and then every member batch in turn; withdraw the newest age where asked to.
+
+    A line with a name and an age puts both; one that holds just a key and one more field
+    withdraws the newest age of that row after the last load.  Returns all
+    versions that the stored table then holds.
+    """
+    location = location or scratch_dir(spark, "member_table")
+    lines = materialize(member_lines(spark, tables_dir), "member_lines")
+    S.load_cells(location, cell_store(spark, tables_dir))
+    for batch in lines.select("batch_ts").distinct().orderBy("batch_ts").collect():
+        S.load_cells(location, C.member_line_cells(
+            lines.where(F.col("batch_ts") == batch.batch_ts), family="base_info", name="username"))
+    fields = F.split("line", ",", -1)
+    S.withdraw_latest(location, lines.where(F.size(fields) == 2).select(fields[0].alias("row_key")).where(
+        "row_key <> ''"), *AGE_COLUMN)
+    return S.stored_cells(spark, location)
+
+
+def member_values_at_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every member line, the name and age that the user table held when its batch arrived.
+
+    Only cells of rows that some line names are sorted in with the lines; a
+    version written at the very time of the batch counts.
+    """
+    key = F.substring_index("line", ",", 1)
+    lines = member_lines(spark, tables_dir).select("line_id", key.alias("row_key"), "batch_ts").where("row_key <> ''")
+    keys = materialize(lines.select("row_key").distinct(), "member_keys")
+    columns = {"name": ("base_info", "username"), "age": AGE_COLUMN}
+    held = [F.when((F.col("family") == family) & (F.col("qualifier") == qualifier),
+                   F.struct("value", "version")).alias(name) for name, (family, qualifier) in columns.items()]
+    cells = cell_store(spark, tables_dir).where(F.col("family") == "base_info").join(
+        broadcast_if_small(keys), "row_key", "left_semi").select(F.col("version").alias("at"), "row_key", *held)
+    events = cells.unionByName(lines.withColumn("at", F.unix_millis("batch_ts")), allowMissingColumns=True)
+    known = last_known(events, list(columns), ["at", F.col("line_id").asc_nulls_first()], "row_key")
+    return known.where("line_id IS NOT NULL").select(
+        "line_id", "row_key", "batch_ts", F.col("name.value").alias("name"), F.col("name.version").alias("name_version"),
+        F.col("age.value").alias("age"), F.col("age.version").alias("age_version"))
+
+
 def cell_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per row key with the latest value of each known column."""
     return C.wide_rows(cell_store(spark, tables_dir), ROW_COLUMNS)
@@ -221,6 +267,29 @@ r AS (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER
       FROM merged)
 SELECT {_COLS} FROM r WHERE rk <= CASE WHEN family = 'base_info' THEN 3 ELSE 1 END"""
 
+MEMBER_TABLE_UPKEEP_SQL = f"""WITH m AS (SELECT DISTINCT line_id, batch_ts, string_split(line, ',') AS f FROM member_lines),
+k AS (SELECT * FROM m WHERE length(f[1]) > 0),
+loads AS (
+  SELECT row_key, family, qualifier, version, value, NULL::TIMESTAMPTZ AS load, 0 AS line_id FROM cell_store
+  UNION ALL SELECT f[1], 'base_info', 'username', epoch_us(batch_ts) // 1000, encode(f[2]), batch_ts, line_id
+  FROM k WHERE len(f) >= 3
+  UNION ALL SELECT f[1], 'base_info', 'age', epoch_us(batch_ts) // 1000, encode(f[3]), batch_ts, line_id
+  FROM k WHERE len(f) >= 3),
+merged AS (SELECT DISTINCT ON (row_key, family, qualifier, version) {_COLS} FROM loads
+           ORDER BY row_key, family, qualifier, version, load DESC NULLS LAST, line_id DESC),
+r AS (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) AS rk FROM merged)
+SELECT {_COLS} FROM r
+WHERE rk <= CASE WHEN family = 'base_info' THEN 3 ELSE 1 END
+  AND NOT (rk = 1 AND family = 'base_info' AND qualifier = 'age'
+           AND row_key IN (SELECT f[1] FROM k WHERE len(f) = 2))"""
+MEMBER_VALUES_AT_LOAD_SQL = """WITH m AS (
+  SELECT DISTINCT line_id, batch_ts, string_split(line, ',')[1] AS row_key FROM member_lines),
+k AS (SELECT *, epoch_us(batch_ts) // 1000 AS at FROM m WHERE row_key <> ''),
+c AS (SELECT DISTINCT row_key, qualifier, version, value FROM cell_store WHERE family = 'base_info')
+SELECT line_id, k.row_key, batch_ts, n.value AS name, n.version AS name_version, a.value AS age, a.version AS age_version
+FROM k ASOF LEFT JOIN (SELECT * FROM c WHERE qualifier = 'username') n ON k.row_key = n.row_key AND k.at >= n.version
+ASOF LEFT JOIN (SELECT * FROM c WHERE qualifier = 'age') a ON k.row_key = a.row_key AND k.at >= a.version"""
+
 
 def cell_table_lifecycle(spark: SparkSession, tables_dir: str, location: str | None = None,
                          new_family: str = "info") -> DataFrame:

@@ -25,6 +25,7 @@ from millrace.operators.windows import global_row_number, running_total
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import write_globally_sorted, write_records, write_sorted_by_partition
 
+PHONE_SKETCH, SIZE_SKETCH = 14, 1000  # accuracy of the sketches in hourly summaries
 TOTAL_COLUMNS = ["phone", "up_flow", "down_flow", "total_flow"]
 
 
@@ -135,6 +136,41 @@ def _timed_records(spark: SparkSession, tables_dir: str, with_file: bool = True)
     return drop_copies(parsed)
 
 
+def hourly_summaries(records: DataFrame) -> DataFrame:
+    """One mergeable summary for each record hour: count, a sketch of the phones and one of the record sizes.
+
+    Sketches have a fixed size of some kilobytes, however busy the hour.
+    """
+    size = F.col("up_flow") + F.col("down_flow")
+    return records.where("record_time IS NOT NULL").groupBy(F.date_trunc("hour", "record_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"), F.hll_sketch_agg("phone", F.lit(PHONE_SKETCH)).alias("phones"),
+        F.kll_sketch_agg_bigint(size, F.lit(SIZE_SKETCH)).alias("sizes"))
+
+
+def merged_summaries(summaries: DataFrame, period: str) -> DataFrame:
+    return summaries.groupBy(period).agg(
+        F.sum("records").alias("records"), F.hll_union_agg("phones").alias("phones"),
+        F.kll_merge_agg_bigint("sizes", F.lit(SIZE_SKETCH)).alias("sizes"))
+
+
+def traffic_weekly_reach(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Records, distinct phones and record sizes over the ``days`` days up to each day.
+
+    The records are read once, for the stored hourly summaries; every
+    figure comes from those.  Phones are within about 2 %, and the quantiles within
+    half a percent of the records.
+    """
+    stored = materialize(hourly_summaries(_timed_records(spark, tables_dir, with_file=False)), "hourly_summaries")
+    daily = materialize(merged_summaries(stored.withColumn("day", F.to_date("hour")), "day"), "daily_summaries")
+    covered = F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda n: F.date_add("day", n)))
+    weeks = merged_summaries(daily.select(covered.alias("upto"), "records", "phones", "sizes"), "upto")
+    quantile = F.kll_sketch_get_quantile_bigint
+    return weeks.join(F.broadcast(daily.select(F.col("day").alias("upto"))), "upto", "left_semi").select(
+        F.col("upto").alias("day"), "records", F.hll_sketch_estimate("phones").cast("double").alias("phones"),
+        quantile("sizes", F.lit(0.5)).cast("double").alias("median_bytes"),
+        quantile("sizes", F.lit(0.95)).cast("double").alias("p95_bytes"))
+
+
 def traffic_hourly_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic per record hour and province: phones seen, up, down and total bytes.
 

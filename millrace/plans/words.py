@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import split_fields
 from millrace.operators import text
 from millrace.operators.common import drop_copies
+from millrace.operators.phrases import find_phrases, words_of
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import delimited, write_with_mode
 
@@ -50,6 +51,16 @@ def word_count_ignore_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.word_count_ignore_case(distinct_lines(spark, tables_dir))
 
 
+def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where in the text files the lines of ``word_feed``, taken as search requests, occur word for word.
+
+    A request's words are parted by commas or spaces; requests of fewer than two words are left out.
+    """
+    lines = drop_copies(read_table(spark, tables_dir, "text_lines"), ["line_id", "file_name", "line"])
+    requests = read_table(spark, tables_dir, "word_feed").select(words_of(F.col("line"), "[, ]").alias("words"))
+    return find_phrases(lines, requests.where(F.size("words") > 1).distinct())
+
+
 def word_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverted index: for every word the files it occurs in, as ``file:count``.
 
@@ -126,3 +137,12 @@ c AS (SELECT word, file_name, count(*) AS n FROM w WHERE word <> '' GROUP BY ALL
 SELECT word, count(*) AS file_count, CAST(sum(n) AS BIGINT) AS occurrences,
        list(file_name || ':' || n ORDER BY n DESC, file_name) AS postings
 FROM c GROUP BY word"""
+
+PHRASE_SEARCH_SQL = """WITH l AS (
+  SELECT DISTINCT line_id, file_name, list_filter(string_split(line, ' '), lambda w: w <> '') AS w FROM text_lines),
+q AS (SELECT DISTINCT list_filter(string_split(replace(line, ',', ' '), ' '), lambda w: w <> '') AS q FROM word_feed),
+p AS (SELECT array_to_string(q, ' ') AS phrase, len(q) AS n FROM q WHERE len(q) > 1),
+i AS (SELECT *, unnest(range(1, len(w) + 1)) AS i FROM l),
+g AS (SELECT line_id, file_name, i, n, array_to_string(w[i:i + n - 1], ' ') AS phrase
+      FROM i, (SELECT DISTINCT n FROM p) WHERE i + n - 1 <= len(w))
+SELECT phrase, line_id, CAST(i AS INT) AS position, file_name FROM g JOIN p USING (phrase, n)"""

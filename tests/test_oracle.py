@@ -31,6 +31,9 @@ CASES = {
     "traffic_allowance_alerts": (traffic.traffic_allowance_alerts, traffic.TRAFFIC_ALLOWANCE_ALERTS_SQL),
     "web_log_visits": (weblogs.web_log_visits, weblogs.WEB_LOG_VISITS_SQL),
     "word_file_index": (words.word_file_index, words.WORD_FILE_INDEX_SQL),
+    "member_table_upkeep": (cells.member_table_upkeep, cells.MEMBER_TABLE_UPKEEP_SQL),
+    "member_values_at_load": (cells.member_values_at_load, cells.MEMBER_VALUES_AT_LOAD_SQL),
+    "phrase_search": (words.phrase_search, words.PHRASE_SEARCH_SQL),
     "app_daily_active_users": (applogs.app_daily_active_users, applogs.APP_DAILY_ACTIVE_USERS_SQL),
 }
 
