@@ -6,6 +6,8 @@ derive), so it runs in the scan stage and serves batch and streaming alike.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,14 +38,19 @@ HEADER_SCHEMA = T.StructType([
 
 def parse_header(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every header field as text; bad JSON or a missing header gives null fields."""
-    # Read as the only element of an array: text behind the object would otherwise go unnoticed.
-    parsed = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), T.ArrayType(HEADER_SCHEMA),
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # Read in an array, with a marker behind it: the parser stops after a complete value, so text
+    # behind the object, brackets included, would otherwise go unnoticed.
+    marker = uuid.uuid4().hex
+    parsed = F.from_json(
+        F.concat(F.lit("["), F.col(line), F.lit(f', {{"header": {{"{REQUIRED_FIELDS[0]}": "{marker}"}}}}]')),
+        T.ArrayType(HEADER_SCHEMA),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # Parse once per line.  Left as a plain projection, the optimizer would
     # rewrite the field tests of a later filter in terms of the parse and
     # repeat it for every field; a one-element explode is a barrier to that.
     once = df.select(*keep, F.explode(F.array(parsed)).alias("_objects"))
-    header = F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))["header"])
+    last = F.get("_objects", F.lit(1))["header"][REQUIRED_FIELDS[0]]
+    header = F.when((F.size("_objects") == 2) & (last == marker), F.get("_objects", F.lit(0))["header"])
     return once.select(*keep, *[header[f].alias(f) for f in REQUIRED_FIELDS + OPTIONAL_FIELDS])
 
 

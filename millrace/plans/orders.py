@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from millrace.operators.orders import current_rows, enrich_orders, top_n_per_order
 from millrace.operators.common import drop_copies
 from millrace.runtime import materialize, read_table, scratch_dir
-from millrace.sinks.files import write_clustered, write_records
+from millrace.sinks.files import NULL_TEXT, write_clustered, write_records
 from millrace.sources.files import scan_by_filename
 
 TOP_N_COLUMNS = ["order_id", "rank", "user_id", "product", "price", "quantity", "amount"]
@@ -77,30 +77,31 @@ def order_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, "product_catalog"))
 
 
-def _positional(lines: DataFrame, schema: T.StructType, sep: str) -> DataFrame:
+def _positional(lines: DataFrame, schema: T.StructType, sep: str, null_text: str) -> DataFrame:
     fields = F.split(F.col("line"), sep, -1)
     cols = []
     for i, f in enumerate(schema.fields, start=1):
         raw = F.element_at(fields, i)
-        raw = F.when(raw != F.lit("null"), raw)
+        raw = F.when(raw != F.lit(null_text), raw)
         cols.append((raw if isinstance(f.dataType, T.StringType) else raw.cast(f.dataType)).alias(f.name))
     return lines.select(*cols)
 
 
 def order_product_join_from_folder(spark: SparkSession, folder: str, out_dir: str | None = None,
-                                   sep: str = ",") -> DataFrame:
+                                   sep: str = ",", line_sep: str = "\n", null_text: str = NULL_TEXT) -> DataFrame:
     """Whole order-product join job over one folder holding both relations.
 
     Files whose names start with ``order`` are orders, all others products;
     both are comma-separated text.  Writes the joined records as text and
-    returns them.
+    returns them.  Where names may hold commas or line breaks, or be the word
+    ``null``, files need separators and a ``null_text`` that no name has.
     """
     out_dir = out_dir or scratch_dir(spark, "order_product_join")
-    order_lines, product_lines = scan_by_filename(spark, folder, "order")
-    orders = _positional(order_lines, ORDER_TEXT_SCHEMA, sep)
-    products = _positional(product_lines, PRODUCT_TEXT_SCHEMA, sep)
+    order_lines, product_lines = scan_by_filename(spark, folder, "order", line_sep)
+    orders = _positional(order_lines, ORDER_TEXT_SCHEMA, sep, null_text)
+    products = _positional(product_lines, PRODUCT_TEXT_SCHEMA, sep, null_text)
     joined = materialize(join_orders_products(orders, products))
-    write_records(joined, out_dir, joined.columns, sep)
+    write_records(joined, out_dir, joined.columns, sep, null_text=null_text, line_sep=line_sep)
     return joined
 
 

@@ -34,10 +34,11 @@ def labelled(cols: Sequence[str], sep: str = ", ", null_text: str = NULL_TEXT) -
 
 
 def write_records(df: DataFrame, path: str, cols: Sequence[str], sep: str = "\t",
-                  mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+                  mode: str = "errorifexists", partition_by: Sequence[str] = (),
+                  null_text: str = NULL_TEXT, line_sep: str = "\n") -> None:
     """Write one delimited text line per row, optionally into ``col=value`` folders."""
-    out = df.select(*partition_by, delimited(cols, sep).alias("value"))
-    writer = out.write.mode(mode)
+    out = df.select(*partition_by, delimited(cols, sep, null_text).alias("value"))
+    writer = out.write.mode(mode).option("lineSep", line_sep)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)

@@ -16,13 +16,13 @@ from millrace.sinks.files import NULL_TEXT
 
 
 def scan_lines(spark: SparkSession, path: str, recursive: bool = False,
-               glob: str | None = None, with_file: bool = False) -> DataFrame:
+               glob: str | None = None, with_file: bool = False, line_sep: str = "\n") -> DataFrame:
     """Every line of a file, or of every file in a folder, as ``line``.
 
     ``with_file`` adds ``file_name`` (the file's base name) from the scan's
     metadata, which costs nothing extra.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", line_sep)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(path)
@@ -32,14 +32,14 @@ def scan_lines(spark: SparkSession, path: str, recursive: bool = False,
     return df.select(*cols)
 
 
-def scan_by_filename(spark: SparkSession, path: str, prefix: str) -> tuple[DataFrame, DataFrame]:
+def scan_by_filename(spark: SparkSession, path: str, prefix: str, line_sep: str = "\n") -> tuple[DataFrame, DataFrame]:
     """Split one folder's lines into two relations by file name.
 
     Returns ``(lines of files whose name starts with prefix, lines of all
     other files)``, each with ``file_name`` and ``line``.  Both come from one
     scan definition; the name test uses the scan's file metadata.
     """
-    lines = scan_lines(spark, path, with_file=True)
+    lines = scan_lines(spark, path, with_file=True, line_sep=line_sep)
     match = F.col("file_name").startswith(prefix)
     return lines.where(match), lines.where(~match)
 
@@ -102,7 +102,7 @@ def file_inventory(spark: SparkSession, path: str, recursive: bool = True) -> Da
     """
     files = (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
+        .option("recursiveFileLookup", str(recursive).lower()).option("lineSep", line_sep)
         .load(path)
         .select(F.col("path"), F.col("length"))
     )

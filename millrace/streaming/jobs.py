@@ -179,24 +179,22 @@ def current_hash(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def prepare_upsert_table(spark: SparkSession, url: str, table: str = "wordcount") -> None:
-    """Create the target ``table(word, size, count)`` keyed by word.
+    """Create the target ``table(id, word, count)``.
 
-    Databases compare text without its trailing spaces; the word's length in
-    the key keeps such words apart.
+    Databases compare text without its trailing spaces and cannot index long
+    text, so the key is a hash of the word.
     """
     sinks.jdbc_execute(spark, url, [
-        f'CREATE TABLE {table} ("word" VARCHAR(32672) NOT NULL, "size" INT NOT NULL, '
-        '"count" BIGINT, PRIMARY KEY ("word", "size"))'])
+        f'CREATE TABLE {table} ("id" CHAR(64) NOT NULL PRIMARY KEY, "word" CLOB, "count" BIGINT)'])
 
 
 def run_word_count_upsert(spark: SparkSession, source: str, checkpoint: str, url: str,
                           table: str = "wordcount", files_per_batch: int | None = None) -> None:
     """Running counts upserted into a relational table; a new count replaces the old."""
     counts = word_counts(feed_words(spark, source, files_per_batch))
-    writer = sinks.jdbc_upsert_writer(url, table, ["word", "size"], ["word", "size", "count"],
-                                     "word VARCHAR(32672)")
-    sized = counts.withColumn("size", F.length("word"))
-    sinks.run_available(sized.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
+    writer = sinks.jdbc_upsert_writer(url, table, ["id"], ["id", "word", "count"], "id CHAR(64)")
+    keyed = counts.withColumn("id", F.sha2("word", 256))
+    sinks.run_available(keyed.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
 def read_upsert_table(spark: SparkSession, url: str, table: str = "wordcount") -> DataFrame:

@@ -127,6 +127,11 @@ def test_app_log_rules(spark):
         (17, "[" + _header(os_name="android") + "]"),
         (18, _header(os_name="android")[:-1]),
         (19, _header(os_name="android") + "," + _header(os_name="ios")),
+        (20, _header(os_name="android") + "]"),
+        (21, _header(os_name="android") + "] junk"),
+        (22, _header(os_name="android")[:-1] + ', "body": NaN}'),
+        (23, _header(os_name="android", commit_time=12).replace(": 12", ": NaN")),
+        (24, ""),
     ]
     df = spark.createDataFrame(cases, "log_id bigint, line string")
     got = {r.log_id: (r.user_id, r.platform) for r in applogs.clean_app_logs(df, "line", ("log_id",)).collect()}

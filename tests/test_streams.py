@@ -95,10 +95,11 @@ def test_upsert_table_replaces_counts(spark, workdir):
     jobs.prepare_upsert_table(spark, url)
     _write(f"{src}/one.txt", "a,b\n")
     jobs.run_word_count_upsert(spark, src, f"{workdir}/ckpt", url)
-    _write(f"{src}/two.txt", "a,y,y \n")
+    long = "w" * 40_000
+    _write(f"{src}/two.txt", f"a,y,y ,{long},{long}x,{long}\n")
     jobs.run_word_count_upsert(spark, src, f"{workdir}/ckpt", url)
     got = {r.word: r["count"] for r in jobs.read_upsert_table(spark, url).collect()}
-    assert got == {"a": 2, "b": 1, "y": 1, "y ": 1}
+    assert got == {"a": 2, "b": 1, "y": 1, "y ": 1, long: 2, long + "x": 1}
 
 
 def test_one_batch_takes_all_waiting_files(spark, workdir):
