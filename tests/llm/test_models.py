@@ -126,7 +126,7 @@ def test_blocks_of_new_pages_are_labelled_right(page_model):
     wrong = total = 0
     for page in html_text.example_pages(100, seed=77):
         read = html_text.blocks(page)
-        truth = [int(any(html_text.MAIN in a for _, a in around)) for _, around, _ in read]
+        truth = [int(block.element.marked) for block in read]
         wrong += sum(a != b for a, b in zip(truth, page_model.decode(html_text.features(read))))
         total += len(read)
     assert wrong < 0.02 * total
