@@ -26,7 +26,6 @@ from millrace.llm.common import chosen_share, crc_remainder, documents, prepare_
 UNDETERMINED = "und"
 FEATURES = 1 << 14  # n-grams are hashed into so many places
 BLOCK_ROWS = 256
-SHORT_CHARS = 200  # shorter texts say too little to tell a language never learned from a known one
 SLICE_CHARS = 1 << 20
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], dtype=np.uint32)
 LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
@@ -148,33 +147,12 @@ def identify(text: Column, model: LanguageModel) -> Column:
     return predicted(text)
 
 
-def least_known_score(docs: DataFrame, max_rows: int = 10_000, fewest: int = 200) -> float:
-    """The score that 999 of 1000 texts of known language reach when they were not learned from.
-
-    Measured on a fifth of the ids, with a model of the others.  Short texts do
-    not count.  0 if there are fewer than ``fewest`` such texts.
-    """
-    apart = crc_remainder(F.col("doc_id"), 5) == 0
-    known = docs.where(apart & F.col("lang").isNotNull() & (F.length("text") >= SHORT_CHARS)
-                       & F.col("text").rlike(r"\p{L}"))
-    n = known.count()
-    if n < fewest:
-        return 0.0
-    model = train(docs, ~apart)
-    found = known.where(chosen_share(F.col("doc_id"), min(1.0, max_rows / n))).select(
-        identify(F.col("text"), model)["score"].alias("score"))
-    return found.agg(F.percentile("score", F.lit(0.001))).first()[0] or 0.0
-
-
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.0) -> DataFrame:
-    """The documents of an identified language, with all their columns.
-
-    Texts of ``SHORT_CHARS`` or more must also reach ``least_score``.
-    """
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose language can be told, whatever their length, with all their columns."""
     prepare_workers(docs.sparkSession)
     found = unused(docs, "language")
-    return docs.withColumn(found, identify(F.col("text"), model)).where(
-        (F.col(found)["lang"] != UNDETERMINED) & ((F.col(found)["score"] >= least_score) | (F.length("text") < SHORT_CHARS))).select(*docs.columns)
+    return docs.withColumn(found, identify(F.col("text"), model)["lang"]).where(
+        F.col(found) != UNDETERMINED).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,10 @@ from millrace.runtime import materialize, read_table
 WORD = re.compile(r"[^\W\d_]+")
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 CONTEXT_CHARS = 60
-OPENING, CLOSING = "\"'“„«‘‹", "\"'”“»’›"
+# Opening marks and those that close them, in the usual ways of several languages.
+CLOSED_BY = {'"': '"', "'": "'", "“": "”", "„": "“", "«": "»", "‘": "’", "‹": "›", "»": "«"}
+MARK = re.compile("[\n" + "".join(set("".join(CLOSED_BY) + "".join(CLOSED_BY.values()))) + "]")
+SENTENCE_END = re.compile(r"[.!?;\n]")
 # Words of reporting, in the order English, German, French, Spanish.
 REPORTING = frozenset("""
 said says called wrote quoted word term insult
@@ -112,21 +115,47 @@ class FuzzyLexicon:
         return best
 
 
-def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether the words around a match show that it is reported speech."""
-    before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
-    opened = any(before.count(mark) % 2 if mark in CLOSING else mark in before for mark in OPENING)
-    closed = any(mark in after for mark in CLOSING)
-    return (opened and closed) or not REPORTING.isdisjoint(WORD.findall(before))
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Start and end of each quotation: the nearest marks that open and close one.
+
+    A mark opens where a word follows it and none comes before, and closes the other way round, so
+    apostrophes and marks left alone count for nothing.  Quotations end with their line.
+    """
+    found, opened = [], {}
+    for match in MARK.finditer(text):
+        at, mark = match.start(), match[0]
+        if mark == "\n":
+            opened.clear()
+        elif mark in CLOSED_BY and text[at + 1:at + 2].strip() and not text[max(0, at - 1):at].isalnum():
+            opened[CLOSED_BY[mark]] = at
+        elif mark in opened and text[at - 1].strip() and not text[at + 1:at + 2].isalnum():
+            found.append((opened.pop(mark), at))
+    return sorted(found)
+
+
+def word_uses(text: str) -> Iterator[tuple[str, bool]]:
+    """Each word of a text in lower case, and whether it is quoted or reported speech.
+
+    Speech is reported where a verb of reporting comes before the word in its sentence,
+    within ``CONTEXT_CHARS``.
+    """
+    spans, at, end = quotations(text), 0, -1
+    for match in WORD.finditer(text):
+        while at < len(spans) and spans[at][0] < match.start():
+            end, at = max(end, spans[at][1]), at + 1
+        if match.end() <= end:
+            yield match[0], True
+            continue
+        sentence = SENTENCE_END.split(text[max(0, match.start() - CONTEXT_CHARS):match.start()])[-1]
+        yield match[0], not REPORTING.isdisjoint(WORD.findall(sentence))
 
 
 def words_used(text: str | None) -> dict[str, bool]:
     """The words of a text that are long enough for a stem, and whether each is also used unquoted."""
-    text = (text or "").lower()
     used: dict[str, bool] = {}
-    for match in WORD.finditer(text):
-        if len(match[0]) >= SHORTEST_STEM and not used.get(match[0]):
-            used[match[0]] = not is_quoted(text, match.start(), match.end())
+    for word, quoted in word_uses((text or "").lower()):
+        if len(word) >= SHORTEST_STEM:
+            used[word] = used.get(word, False) or not quoted
     return used
 
 
@@ -148,10 +177,9 @@ class ToxicityModel:
         for row, (text, own) in enumerate(zip(lowered, words)):
             if own.isdisjoint(flagged):
                 continue
-            for match in WORD.finditer(text):
-                if match[0] in flagged:
-                    quoted = is_quoted(text, match.start(), match.end())
-                    counts[row, 2 * quoted + (flagged[match[0]] > 0)] += 1
+            for word, quoted in word_uses(text):
+                if word in flagged:
+                    counts[row, 2 * quoted + (flagged[word] > 0)] += 1
         return np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0)
 
     def score(self, texts: list[str | None]) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Decontamination, sharding, fingerprints and near-duplicates on small made-up texts."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,30 @@ def test_large_benchmarks_are_joined_without_a_broadcast(spark, make_docs, monke
     monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
     assert decontaminate.contamination_report(docs, bench).orderBy("doc_id").collect() == expected
     assert [r.doc_id for r in expected if r.n_hit] == [0, 5]
+
+
+def test_propagation_gathers_nearly_all_copies(spark, monkeypatch):
+    """What is placed afterwards without regard to neighbours is the exception."""
+    moved = {}
+
+    def settle(linked, targets, settle=sharding.settle):
+        def shards(labels):
+            return {r.place: set(r.shards) for r in labels.groupBy("place").agg(
+                F.collect_set("shard").alias("shards")).collect()}
+
+        settled = settle(linked, targets)
+        before, after = shards(linked), shards(settled)
+        moved["share"] = sum(before[place] != after[place] for place in before) / len(before)
+        return settled
+
+    monkeypatch.setattr(sharding, "settle", settle)
+    texts = [f"text {i}" for i in range(600) for _ in range(1 + i % 4)] + ["hot"] * 300
+    texts += [f"single {i}" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = sharding.balanced_shards(docs, 10).select("doc_id", "shard").collect()
+    counts = Counter(r.shard for r in found)
+    assert max(counts.values()) - min(counts.values()) <= 1 and moved["share"] < 0.05
+    places = {}
+    for r in found:
+        places.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert sum(len(s) > 1 for text, s in places.items() if text != "hot") <= 6

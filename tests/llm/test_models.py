@@ -49,13 +49,12 @@ def test_languages_are_told_apart(make_docs):
     assert language.keep_identified(docs, nothing).count() == 0
 
 
-def test_languages_never_learned_are_dropped(spark, make_docs):
-    known = [" ".join([t] * 4) for t in sentences("aeiountr", 700, 6) + sentences("éàçuloes", 700, 7)]
-    other = [" ".join([t] * 4) for t in sentences("бвгджзик", 50, 8)]
-    docs = make_docs(known + other + ["naa tie"], {i: "xa" if i < 700 else "xb" for i in range(1400)})
-    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").select("doc_id").collect()}
-    assert len(kept & set(range(1400))) >= 1395 and 1450 in kept
-    assert len(kept & set(range(1400, 1450))) <= 5
+@pytest.mark.parametrize("size", [2, 250])
+def test_language_stage_keeps_known_languages_of_any_length(spark, make_docs, size):
+    texts = [t[:n] for t in sentences("aeiountr", size, 6) + sentences("éàçuloes", size, 7) for n in (3, 40)]
+    docs = make_docs(texts + ["12 %", "", None], {i: "xa" if i < 2 * size else "xb" for i in range(0, 4 * size, 3)})
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == set(range(4 * size))
 
 
 def test_quality_rules_reject_shouting(spark, make_docs):
@@ -96,6 +95,36 @@ def test_toxicity_sees_misspelling_and_quotation(spark, make_docs):
     assert (toxicity.train(docs, labels.limit(0), F.lit(True)).score(ODD) < 0.5).all()
 
 
+@pytest.mark.parametrize("text, quoted", [
+    ("you are a grumbly and i do not like you", False), ("you're a grumbly and i don't like you", False),
+    ('he said "grumbly" then', True), ('"one" you grumbly "two"', False), ('"all of it is grumbly, yes"', True),
+    ("the dogs' grumbly and the cats' food", False), ("« grumbly » x", False), ("«grumbly»", True), ("„so grumbly“", True),
+    ("he said it. you grumbly", False), ("she called him grumbly", True), ('"never closed grumbly', False),
+    ("'grumbly' isn't nice", True), ('a 5" grumbly 6" b', False), ('"open\ngrumbly"', False),
+])
+def test_quotation_is_told_from_abuse(text, quoted):
+    assert dict(toxicity.word_uses(text))["grumbly"] == quoted
+
+
+def test_lexicon_equals_plain_edit_distance():
+    def distance(stem, word):
+        """Fewest edits between the stem and any beginning of the word."""
+        row = list(range(len(word) + 1))
+        for i, letter in enumerate(stem, 1):
+            above, row = row, [i]
+            for j, own in enumerate(word, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (own != letter)))
+        return min(row)
+
+    rng = random.Random(9)
+    stems = ["".join(rng.choices("abc", k=rng.randint(4, 10))) for _ in range(6)]
+    lexicon = toxicity.FuzzyLexicon(stems)
+    for _ in range(3000):
+        word = "".join(rng.choices("abc", k=rng.randint(1, 12)))
+        near = [d for s in stems if (d := distance(s, word)) <= toxicity.edits_allowed(s)]
+        assert (lexicon.edits(word) < 9) == bool(near), word
+
+
 def test_licences_are_named_and_prose_is_not():
     model = licences.fit(sentences("aeiountr", 300, 5) + ["the terms of this version are free to any person"] * 5)
     for family, templates in licences.TEMPLATES.items():
