@@ -24,8 +24,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without an identifiable language, or in one that no document is labelled with."""
-    return language.keep_identified(docs, language.train(docs, F.lit(True)), language.least_known_score(docs))
+    """Drop documents whose language cannot be told."""
+    return language.keep_identified(docs, language.train(docs, F.lit(True)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
