@@ -81,6 +81,13 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), share)
 
 
+def partition_labels(spark: SparkSession, parts: int) -> list[int]:
+    """Numbers that a shuffle into ``parts`` partitions deals to a different one each."""
+    numbers = spark.range(30 * parts).select(F.col("id").cast("int").alias("label"))
+    found = numbers.groupBy(F.pmod(F.hash("label"), F.lit(parts)).alias("part")).agg(F.min("label").alias("label"))
+    return sorted(row.label for row in found.collect())
+
+
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next``: the ``columns`` of the document with the next smaller ``key``.
 
@@ -106,7 +113,10 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     guest = F.struct(F.lit(1).alias("guest"), follows.cast("int").alias("block"))
     dealt = row.withColumn("seat", F.explode(F.when(
         follows.isNotNull(), F.array(real, guest)).otherwise(F.array(real))))
-    order = Window.partitionBy("seat.block").orderBy(
+    # Ranges are alike in size, so each gets a partition of its own.
+    labels = F.array(*map(F.lit, partition_labels(docs.sparkSession, max(parts, last + 1))))
+    dealt = dealt.withColumn("label", labels[F.col("seat.block")])
+    order = Window.partitionBy("label").orderBy(
         "seat.guest", F.col(key).desc_nulls_last(), *[f"row.{c}" for c in columns])
     ahead = F.lead(F.struct(*[f"row.{c}" for c in columns])).over(order)
     return dealt.withColumn("next", ahead).where("seat.guest = 0").select("row.*", "next")
