@@ -100,3 +100,15 @@ def last_known(df: DataFrame, values: Sequence[str], order: Sequence[Column | st
                            *[F.last(v, ignorenulls=True).over(within).alias(v) for v in values])
     return filled.join(F.broadcast(carried), ["_pid", key], "left").select(
         *[F.coalesce(v, f"_before_{v}").alias(v) if v in values else v for v in df.columns])
+
+
+def with_following(df: DataFrame, values: Sequence[str], order: Sequence[Column | str],
+                   keys: Sequence[str]) -> DataFrame:
+    """Add ``number`` (from 1) and ``following``, the ``values`` of the next row of the same ``keys``, null at the last.
+
+    Keys must not be null.  Rows find the next one by its number, so a key that holds most rows is joined by
+    many tasks.
+    """
+    numbered = materialize(running_total(df, None, order, keys, "number"), "numbered")
+    ahead = numbered.select(*keys, (F.col("number") - 1).alias("number"), F.struct(*values).alias("following"))
+    return numbered.join(ahead, [*keys, "number"], "left")

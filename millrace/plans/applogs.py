@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.time import utc_format
 from millrace.operators.applogs import OPTIONAL_FIELDS, OUTPUT_FIELDS, REQUIRED_FIELDS, clean_app_logs
 from millrace.operators.common import drop_copies
+from millrace.operators.windows import with_following
 from millrace.runtime import materialize, read_table, scratch_dir
 from millrace.sinks.files import delimited
 
@@ -81,6 +82,29 @@ def app_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.withColumn("new_users", new_users).withColumn("share", F.col("active_users") / F.col("new_users"))
 
 
+def app_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which version of each app every user ran, from when until when.
+
+    A period ends where the next log line of the user and app names another version; the
+    latest has no ``valid_to``.  Of lines received at the same time the last ``log_id`` counts.
+    """
+    history = ["user_id", "app_id"]
+    logs = clean_app_logs(read_table(spark, tables_dir, "app_log"), "line", ("log_id", "received"))
+    lines = logs.groupBy(*history, "received").agg(F.max_by("app_ver_name", "log_id").alias("app_ver_name"))
+    ordered = materialize(with_following(lines, ["received", "app_ver_name"], ["received"], history), "version_lines")
+    own = F.struct("received", "app_ver_name", F.col("number").alias("first"))
+    changed = F.struct("following.received", "following.app_ver_name", (F.col("number") + 1).alias("first"))
+    starts = F.filter(F.array(
+        F.when(F.col("number") == 1, own),
+        F.when(F.col("following.app_ver_name") != F.col("app_ver_name"), changed)), lambda start: start.isNotNull())
+    periods = with_following(ordered.select(*history, F.explode(starts).alias("start")).select(*history, "start.*"),
+                             ["received", "first"], ["first"], history)
+    totals = ordered.groupBy(*history).agg(F.count(F.lit(1)).alias("lines"))
+    return periods.join(totals, history).select(
+        *history, F.col("received").alias("valid_from"), F.col("following.received").alias("valid_to"), "app_ver_name",
+        (F.coalesce("following.first", F.col("lines") + 1) - F.col("first")).alias("log_lines"))
+
+
 def _blank_sql(expr: str) -> str:
     # Blank: null, or only whitespace other than the no-break spaces.
     return (f"({expr} IS NULL OR regexp_full_match({expr}, "
@@ -127,3 +151,13 @@ n AS (SELECT first_day, count(*) AS new_users FROM f GROUP BY first_day)
 SELECT first_day, CAST(day - first_day AS INT) AS days_after, count(*) AS active_users, new_users,
        count(*) / new_users AS share
 FROM d JOIN f USING (user_id) JOIN n USING (first_day) GROUP BY first_day, days_after, new_users"""
+
+APP_VERSION_HISTORY_SQL = f"""WITH c AS ({_clean_sql("received")}),
+o AS (SELECT user_id, app_id, received, arg_max(app_ver_name, log_id) AS app_ver_name FROM c GROUP BY ALL),
+f AS (SELECT *, app_ver_name IS DISTINCT FROM lag(app_ver_name) OVER w AS fresh FROM o
+      WINDOW w AS (PARTITION BY user_id, app_id ORDER BY received)),
+p AS (SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY user_id, app_id ORDER BY received) AS period FROM f),
+g AS (SELECT user_id, app_id, min(received) AS valid_from, any_value(app_ver_name) AS app_ver_name, count(*) AS log_lines
+      FROM p GROUP BY user_id, app_id, period)
+SELECT user_id, app_id, valid_from, lead(valid_from) OVER (PARTITION BY user_id, app_id ORDER BY valid_from) AS valid_to,
+       app_ver_name, log_lines FROM g"""

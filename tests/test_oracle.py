@@ -34,6 +34,8 @@ CASES = {
     "member_table_upkeep": (cells.member_table_upkeep, cells.MEMBER_TABLE_UPKEEP_SQL),
     "member_values_at_load": (cells.member_values_at_load, cells.MEMBER_VALUES_AT_LOAD_SQL),
     "phrase_search": (words.phrase_search, words.PHRASE_SEARCH_SQL),
+    "web_click_paths": (weblogs.web_click_paths, weblogs.WEB_CLICK_PATHS_SQL),
+    "app_version_history": (applogs.app_version_history, applogs.APP_VERSION_HISTORY_SQL),
     "app_daily_active_users": (applogs.app_daily_active_users, applogs.APP_DAILY_ACTIVE_USERS_SQL),
 }
 
