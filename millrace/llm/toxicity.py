@@ -14,7 +14,7 @@ Null and empty texts have no matches and the score of a text without any.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -133,14 +133,16 @@ def quotations(text: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def word_uses(text: str) -> Iterator[tuple[str, bool]]:
-    """Each word of a text in lower case, and whether it is quoted or reported speech.
+def word_uses(text: str, wanted: Container[str] | None = None) -> Iterator[tuple[str, bool]]:
+    """Each word of a text in lower case (or each of those ``wanted``), and whether it is quoted or reported speech.
 
     Speech is reported where a verb of reporting comes before the word in its sentence,
     within ``CONTEXT_CHARS``.
     """
     spans, at, end = quotations(text), 0, -1
     for match in WORD.finditer(text):
+        if wanted is not None and match[0] not in wanted:
+            continue
         while at < len(spans) and spans[at][0] < match.start():
             end, at = max(end, spans[at][1]), at + 1
         if match.end() <= end:
@@ -177,9 +179,8 @@ class ToxicityModel:
         for row, (text, own) in enumerate(zip(lowered, words)):
             if own.isdisjoint(flagged):
                 continue
-            for word, quoted in word_uses(text):
-                if word in flagged:
-                    counts[row, 2 * quoted + (flagged[word] > 0)] += 1
+            for word, quoted in word_uses(text, flagged):
+                counts[row, 2 * quoted + (flagged[word] > 0)] += 1
         return np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
