@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -115,6 +116,12 @@ class FuzzyLexicon:
         return best
 
 
+@lru_cache(maxsize=1)
+def lexicon_of(stems: tuple[str, ...]) -> FuzzyLexicon:
+    """The lexicon, kept from batch to batch along with the states it has met."""
+    return FuzzyLexicon(list(stems))
+
+
 def quotations(text: str) -> list[tuple[int, int]]:
     """Start and end of each quotation: the nearest marks that open and close one.
 
@@ -171,7 +178,7 @@ class ToxicityModel:
 
         Each is 0 without a match, else 1 plus the logarithm of their number.
         """
-        lexicon = FuzzyLexicon(self.stems)
+        lexicon = lexicon_of(tuple(self.stems))
         lowered = [(t or "").lower() for t in texts]
         words = [set(WORD.findall(t)) for t in lowered]
         flagged = {w: e for w in set().union(*words) if (e := lexicon.edits(w)) < 9}
