@@ -127,7 +127,7 @@ def test_lexicon_equals_plain_edit_distance():
 
 def test_licences_are_named_and_prose_is_not():
     model = licences.fit(sentences("aeiountr", 300, 5) + ["the terms of this version are free to any person"] * 5)
-    for family, templates in licences.TEMPLATES.items():
+    for family, templates in licences.TEXTS.items():
         assert all(model.classify(t)[0] == family for t in templates), family
     assert model.classify("Please read the terms of the work, version two.") is None
     assert model.classify("") is None
