@@ -80,22 +80,23 @@ def common_friends(pairs: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_list("friend")), " ").alias("friends"))
 
 
-def friend_suggestions(pairs: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
-    """Per person, up to ``k`` people they do not list, ranked by how many friends they share.
-
-    ``pairs`` are ``friend_pairs`` rows (each pair once per shared friend).
-    The shared counts combine on the map side right after the pair join;
-    each pair is then seen from both people, people a person already lists
-    are removed with an anti join on the edges, and a per-person limit that
-    Spark applies before the shuffle keeps the best ``k`` (most shared
-    first, then by name).  Returns ``person, suggested, shared, rank``.
+def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
+    """Per person, up to ``k`` people they do not list, ranked by how many of their friends list them.
+
+    Goes from each person to their friends and on to the people those list, so
+    the work for a friend is the number of people who list them times the length
+    of their own list; it does not pair up the people who list them.  Counts
+    combine on the map side right after the join, which is where a popular
+    friend is split if skewed.  People already listed are removed with an anti
+    join, and a per-person limit that Spark applies before the shuffle keeps the
+    best ``k`` (most friends first, then by name).  ``edges`` are distinct and read
+    three times, so pass a stored table.  Returns ``person, suggested, shared, rank``.
     """
-    shared = pairs.groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("shared"))
-    both = shared.select(F.col("person_a").alias("person"), F.col("person_b").alias("suggested"),
-                         "shared").unionByName(
-        shared.select(F.col("person_b").alias("person"), F.col("person_a").alias("suggested"), "shared"))
+    onward = edges.select(F.col("person").alias("friend"), F.col("friend").alias("suggested"))
+    shared = (edges.join(onward, "friend").where(F.col("person") != F.col("suggested"))
+              .groupBy("person", "suggested").agg(F.count(F.lit(1)).alias("shared")))
     listed = edges.select("person", F.col("friend").alias("suggested"))
-    fresh = both.join(listed, ["person", "suggested"], "left_anti")
+    fresh = shared.join(listed, ["person", "suggested"], "left_anti")
     w = Window.partitionBy("person").orderBy(F.col("shared").desc(), F.col("suggested").asc())
     ranked = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("person", "suggested", F.col("shared").cast("bigint"), F.col("rank").cast("int"))

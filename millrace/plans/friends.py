@@ -47,9 +47,8 @@ def common_friends(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def friend_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """People you may know: per person, the ``k`` people they do not list who share most friends."""
-    edges = stored_edges(spark, tables_dir)
-    return graph.friend_suggestions(graph.friend_pairs(edges), edges, k)
+    """People you may know: per person, the ``k`` people they do not list whom most of their friends list."""
+    return graph.friend_suggestions(stored_edges(spark, tables_dir), k)
 
 
 def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,12 +84,9 @@ SELECT person_a, person_b, array_to_string(list_sort(list(friend)), ' ') AS frie
 FROM pairs GROUP BY person_a, person_b"""
 
 FRIEND_SUGGESTIONS_SQL = f"""WITH {_EDGES_SQL},
-pairs AS (SELECT a.person AS person_a, b.person AS person_b
-          FROM edges a JOIN edges b ON a.friend = b.friend AND a.person < b.person),
-shared AS (SELECT person_a, person_b, count(*) AS shared FROM pairs GROUP BY person_a, person_b),
-both_ways AS (SELECT person_a AS person, person_b AS suggested, shared FROM shared
-              UNION ALL SELECT person_b, person_a, shared FROM shared),
-fresh AS (SELECT * FROM both_ways w
+shared AS (SELECT a.person, b.friend AS suggested, count(*) AS shared
+           FROM edges a JOIN edges b ON a.friend = b.person WHERE a.person <> b.friend GROUP BY 1, 2),
+fresh AS (SELECT * FROM shared w
           WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.person = w.person AND e.friend = w.suggested)),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY person ORDER BY shared DESC, suggested) AS rank
            FROM fresh)

@@ -1,6 +1,7 @@
 """Hand-built inputs with odd rows, checked against worked-out answers or brute force."""
 
 import json
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -159,22 +160,20 @@ def test_broadcast_check_measures_rows_and_bytes(spark):
 
 
 def test_friend_suggestions_brute_force(spark):
-    # Made-up adjacency lists with a popular friend, self-listing and repeated lines.
-    lines = ["a:x,y,z,b", "b:x,y", "c:x,y,z", "d:z", "e:x", "a:x", "f:f,x", "g:", "h:q"]
+    # Made-up adjacency lists with a popular friend, self-listing, people without a list and repeated lines.
+    lines = ["a:x,y,z,b", "b:x,y,a,d", "c:x,y,z", "d:z", "e:x", "a:x", "f:f,x", "g:", "h:q", "x:a,c,e,f,x", "y:c,d,e", "z:e,h,h"]
     edges = graph.friend_edges(spark.createDataFrame([(x,) for x in lines], "line string"))
-    got = {(r.person, r.suggested): (r.shared, r.rank)
-           for r in graph.friend_suggestions(graph.friend_pairs(edges), edges, k=2).collect()}
+    got = {(r.person, r.suggested): (r.shared, r.rank) for r in graph.friend_suggestions(edges, k=2).collect()}
     lists = {}
     for line in lines:
         person, friends = line.split(":", 1)
         lists.setdefault(person, set()).update(f for f in friends.split(",") if f)
     want = {}
     for p in lists:
-        cands = [(-len(lists[p] & lists[q]), q) for q in lists
-                 if q != p and q not in lists[p] and lists[p] & lists[q]]
-        for rank, (neg, q) in enumerate(sorted(cands)[:2], 1):
+        shared = Counter(q for f in lists[p] for q in lists.get(f, ()) if q != p and q not in lists[p])
+        for rank, (neg, q) in enumerate(sorted((-n, q) for q, n in shared.items())[:2], 1):
             want[(p, q)] = (-neg, rank)
-    assert got == want
+    assert got == want and max(n for n, _ in want.values()) == 3
 
 
 def test_visits_split_after_more_than_half_an_hour(spark):
