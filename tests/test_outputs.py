@@ -5,6 +5,7 @@ import os
 
 from millrace.operators.applogs import OUTPUT_FIELDS
 from millrace.plans import applogs
+from millrace.sources.files import file_inventory
 
 
 def _lines(folder):
@@ -59,3 +60,12 @@ def test_command_line_writes_result_once(spark, odd, workdir):
     with pytest.raises(Exception):
         cli.main(["word_top_k", odd, out])
     assert cli.main(["word_top_k", odd, out, "--replace"]) == 0
+
+
+def test_file_inventory_lists_a_tree(spark, workdir):
+    os.makedirs(os.path.join(workdir, "deeper"))
+    for name, text in (("a.txt", "é\n"), ("deeper/b", "12345"), ("empty", ""), ("_hidden", "1"), (".dot", "1")):
+        with open(os.path.join(workdir, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    assert sorted(map(tuple, file_inventory(spark, workdir).collect())) == [("a.txt", 3), ("b", 5)]
+    assert [r.name for r in file_inventory(spark, workdir, recursive=False).collect()] == ["a.txt"]
