@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.cells import CELL_COLUMNS, DEFAULT_VERSIONS, FAMILY_VERSIONS, delete_latest, put_cells
+from millrace.operators.cells import CELL_COLUMNS, CELL_KEY, DEFAULT_VERSIONS, FAMILY_VERSIONS, delete_latest, put_cells
 from millrace.runtime import materialize
 
 CELLS = "row_key string, family string, qualifier string, version bigint, value binary"
@@ -85,6 +85,18 @@ def load_cells(location: str, cells: DataFrame, limits: Mapping[str, int] = FAMI
     _rewrite(location, cells.select(*CELL_COLUMNS), lambda old, new: put_cells(old, new, limits, default))
 
 
+def load_batches(location: str, cells: DataFrame, batch: str, limits: Mapping[str, int] = FAMILY_VERSIONS,
+                 default: int = DEFAULT_VERSIONS) -> None:
+    """Put many batches of ``cells`` into the table, as if each were a load of its own, in the order of ``batch``.
+
+    The table is rewritten once, however many batches there are, so the work grows with the cells.
+    It ends up the same: loads only add versions, so a version that its limit drops after
+    one batch has enough newer ones after all later batches too.  Of equal versions the last batch's stays.
+    """
+    last = cells.groupBy(*CELL_KEY, "version").agg(F.max_by("value", batch).alias("value"))
+    load_cells(location, last, limits, default)
+
+
 def withdraw_latest(location: str, keys: DataFrame, family: str, qualifier: str,
                     limits: Mapping[str, int] = FAMILY_VERSIONS, default: int = DEFAULT_VERSIONS) -> None:
     """Remove the newest version of one column in the rows of ``keys``, once however often a key occurs."""

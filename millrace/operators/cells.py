@@ -98,32 +98,36 @@ def put_cells(stored: DataFrame, puts: DataFrame, limits: Mapping[str, int] = FA
 
 
 def member_line_cells(lines: DataFrame, line: str = "line", batch_ts: str = "batch_ts",
-                      line_id: str = "line_id", family: str = "info", name: str = "name") -> DataFrame:
+                      line_id: str = "line_id", family: str = "info", name: str = "name",
+                      by_batch: bool = False) -> DataFrame:
     """``key,name,age`` lines as cells of the columns ``name`` and ``age`` in ``family``.
 
     Lines with fewer than three fields or an empty key are skipped; extra
     fields are ignored.  The version is the batch time in epoch
     milliseconds; among lines giving the same cell and version, the highest
-    line id wins.
+    line id wins.  With ``by_batch`` the cells of each batch stay apart, and
+    ``batch`` holds its exact time.
     """
     # Split once per line: the one-element explode keeps the filter below from
     # being rewritten with its own copies of the split.
     once = lines.select(
         F.col(line_id).alias("_id"),
+        F.col(batch_ts).alias("batch"),
         F.unix_millis(F.col(batch_ts)).alias("version"),
         F.explode(F.array(F.split(F.col(line), ",", -1))).alias("_f"))
     parsed = once.where((F.size("_f") >= 3) & (F.length(F.element_at("_f", 1)) > 0)).select(
-        "_id", "version", F.element_at("_f", 1).alias("row_key"),
+        "_id", "batch", "version", F.element_at("_f", 1).alias("row_key"),
         F.element_at("_f", 2).alias("_name"), F.element_at("_f", 3).alias("_age"))
     cells = parsed.select(
-        "_id", "version", "row_key", F.lit(family).alias("family"),
+        "_id", "batch", "version", "row_key", F.lit(family).alias("family"),
         F.explode(F.array(
             F.struct(F.lit(name).alias("q"), F.encode("_name", "UTF-8").alias("v")),
             F.struct(F.lit("age").alias("q"), F.encode("_age", "UTF-8").alias("v")),
         )).alias("_c"))
     winner = F.max_by(F.col("_c.v"), F.col("_id"))
-    return cells.groupBy("row_key", "family", F.col("_c.q").alias("qualifier"), "version").agg(
-        winner.alias("value")).select(*CELL_COLUMNS)
+    batch = ["batch"] if by_batch else []
+    return cells.groupBy("row_key", "family", F.col("_c.q").alias("qualifier"), "version", *batch).agg(
+        winner.alias("value")).select(*CELL_COLUMNS, *batch)
 
 
 def write_key_sorted(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -82,9 +82,8 @@ def member_table_upkeep(spark: SparkSession, tables_dir: str, location: str | No
     location = location or scratch_dir(spark, "member_table")
     lines = materialize(member_lines(spark, tables_dir), "member_lines")
     S.load_cells(location, cell_store(spark, tables_dir))
-    for batch in lines.select("batch_ts").distinct().orderBy("batch_ts").collect():
-        S.load_cells(location, C.member_line_cells(
-            lines.where(F.col("batch_ts") == batch.batch_ts), family="base_info", name="username"))
+    S.load_batches(location, C.member_line_cells(
+        lines.where("batch_ts IS NOT NULL"), family="base_info", name="username", by_batch=True), "batch")
     fields = F.split("line", ",", -1)
     S.withdraw_latest(location, lines.where(F.size(fields) == 2).select(fields[0].alias("row_key")).where(
         "row_key <> ''"), *AGE_COLUMN)

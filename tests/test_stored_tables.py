@@ -1,6 +1,7 @@
 """Stored cell tables over several loads, values carried forward, phrases in long lines, weekly summaries."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.operators import cell_store
 from millrace.operators.phrases import find_phrases
 from millrace.operators.windows import last_known
-from millrace.plans import traffic
+from millrace.plans import cells, traffic
 
 
 def put(spark, location, *cells):
@@ -39,6 +40,37 @@ def test_limits_hold_over_loads_in_the_files(spark, workdir, monkeypatch):
     assert stored(spark, workdir) == want[:2] + want[3:4]
 
 
+def test_batches_equal_loads_one_by_one(spark, workdir):
+    chance = random.Random(8)
+    first = [(chance.choice("abc"), chance.choice(["base_info", "info"]), v, b"0") for v in range(12)]
+    batches = [(chance.choice("abcd"), chance.choice(["base_info", "info"]), chance.randrange(15), b"%d" % i, i // 9)
+               for i in range(45)]
+    batches = list({(key, family, v, batch): (key, family, "q", v, value, batch)
+                    for key, family, v, value, batch in batches}.values())
+    put(spark, f"{workdir}/single", *first)
+    for batch in range(5):
+        put(spark, f"{workdir}/single", *[(r[0], r[1], r[3], r[4]) for r in batches if r[5] == batch])
+    put(spark, f"{workdir}/together", *first)
+    cell_store.load_batches(
+        f"{workdir}/together", spark.createDataFrame(batches, f"{cell_store.CELLS}, batch int"), "batch")
+    assert stored(spark, f"{workdir}/together") == stored(spark, f"{workdir}/single")
+
+
+def test_upkeep_does_not_rewrite_the_table_for_each_batch(spark, workdir):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # The last two batches fall into the same millisecond; the later one wins with the lower line id.
+    times = [at + dt.timedelta(hours=i) for i in range(6)] + [at + dt.timedelta(hours=9, microseconds=us) for us in (1, 2)]
+    lines = [(100 - i, when, f"k,n{i},{i}") for i, when in enumerate(times)] + [(200, at, "k,"), (201, at, "other,x")]
+    spark.createDataFrame(lines, "line_id long, batch_ts timestamp, line string").write.parquet(f"{workdir}/member_lines.parquet")
+    spark.createDataFrame([("k", "base_info", "age", 1, b"0"), ("z", "info", "q", 1, b"z")], cell_store.CELLS).write.parquet(
+        f"{workdir}/cell_store.parquet")
+    table = cells.member_table_upkeep(spark, workdir, f"{workdir}/table")
+    assert sorted((r.row_key, r.qualifier, bytes(r.value)) for r in table.collect()) == [
+        ("k", "age", b"4"), ("k", "age", b"5"), ("k", "username", b"n4"), ("k", "username", b"n5"),
+        ("k", "username", b"n7"), ("z", "q", b"z")]
+    assert len(os.listdir(f"{workdir}/table/cells")) <= 3  # the first load, all batches, the withdrawal
+
+
 def test_last_known_value_with_a_hot_key(spark):
     chance = random.Random(4)
     rows = [("hot" if chance.random() < 0.7 else chance.choice("abc"), at,
