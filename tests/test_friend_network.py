@@ -5,9 +5,11 @@ import random
 import numpy as np
 import pytest
 
+from millrace.operators import influence as influence_module
 from millrace.operators.circles import circles
 from millrace.operators.influence import influence
 from millrace.plans import friends
+from millrace.runtime import materialize
 from tests.conftest import data_root
 
 
@@ -66,6 +68,17 @@ def test_influence_equals_the_dense_solution(spark, pairs):
     check_influence(influence(edge_table(spark, pairs)), pairs)
 
 
+def test_more_people_take_no_more_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(influence_module, "materialize", lambda df, name: stored.append(name) or materialize(df, name))
+    pairs, used = random_pairs(1, 60, 400), []
+    for copies in (1, 300):
+        stored.clear()
+        influence(edge_table(spark, [(f"{i}{a}", f"{i}{b}") for i in range(copies) for a, b in pairs]))
+        used.append(len(stored))
+    assert used[1] == used[0]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_friend_lists(spark, folder):
     tables = f"{data_root()}/{folder}"
