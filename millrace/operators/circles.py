@@ -8,6 +8,8 @@ the vertex reach each other, and its circle is complete.  What remains starts ag
 
 A mark is also the key of a vertex that has met other marks, so each step takes over what
 that vertex knows.  The known stretch thus doubles, and long chains take few steps.
+
+Joins are marked as merges: broadcasts would pass through the driver anew in every step.
 """
 
 from __future__ import annotations
@@ -30,10 +32,10 @@ def _spread(links: DataFrame, turn: int) -> DataFrame:
     known = both.select("way", "id").unionByName(both.select("way", F.col("source").alias("id"))).distinct()
     known = materialize(known.select("way", "id", mark.alias("own"), mark.alias("mark")), "circle_marks")
     while True:
-        met = both.join(known.select("way", F.col("id").alias("source"), "mark"), ["way", "source"]).groupBy(
+        met = both.join(known.select("way", F.col("id").alias("source"), "mark").hint("merge"), ["way", "source"]).groupBy(
             "way", "id").agg(F.min("mark").alias("met"))
         owner = known.select("way", F.col("own").alias("mark"), F.col("mark").alias("further"))
-        after = materialize(known.join(met, ["way", "id"], "left").join(owner, ["way", "mark"]).select(
+        after = materialize(known.join(met.hint("merge"), ["way", "id"], "left").join(owner.hint("merge"), ["way", "mark"]).select(
             "way", "id", "own", F.least("mark", "met", "further").alias("mark"),
             (F.least("met", "further") < F.col("mark")).alias("changed")), "circle_marks")
         known = after.drop("changed")
@@ -45,7 +47,7 @@ def _spread(links: DataFrame, turn: int) -> DataFrame:
 def _inner(links: DataFrame) -> DataFrame:
     """Without links at vertices that nothing leads to or from; these are circles of their own."""
     sources, ends = links.select(F.col("a").alias("b")).distinct(), links.select(F.col("b").alias("a")).distinct()
-    return links.join(ends, "a", "left_semi").join(sources, "b", "left_semi")
+    return links.join(ends.hint("merge"), "a", "left_semi").join(sources.hint("merge"), "b", "left_semi")
 
 
 def circles(edges: DataFrame) -> DataFrame:
@@ -66,7 +68,8 @@ def circles(edges: DataFrame) -> DataFrame:
         marks = materialize(_spread(links, turn), "circle_marks")
         found.append(marks.where("first = last").select("id", F.lit(turn).alias("turn"), F.col("first").alias("mark")))
         open_marks = marks.where("first <> last")
-        a, b = (open_marks.select(F.col("id").alias(key), F.struct("first", "last").alias(f"at_{key}")) for key in "ab")
+        a, b = (open_marks.select(F.col("id").alias(key), F.struct("first", "last").alias(f"at_{key}")).hint("merge")
+                for key in "ab")
         links = materialize(_inner(links.join(a, "a").join(b, "b").where("at_a = at_b").select("a", "b")), "circle_links")
     members = people.withColumn("turn", F.lit(0)).withColumn("mark", F.col("id"))
     if found:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from millrace.operators import circles as circles_module
 from millrace.operators import influence as influence_module
 from millrace.operators.circles import circles
 from millrace.operators.influence import influence
@@ -79,6 +80,11 @@ def test_more_people_take_no_more_rounds(spark, monkeypatch):
     assert used[1] == used[0]
 
 
+def test_circles_send_no_tables_through_the_driver_in_each_step(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "a long, b long")
+    assert "Broadcast" not in circles_module._inner(links)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_friend_lists(spark, folder):
     tables = f"{data_root()}/{folder}"
