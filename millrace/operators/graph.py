@@ -8,6 +8,8 @@ by many tasks however popular it is.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from millrace.operators.joins import broadcast_if_small
 HOT_DEGREE = 2_000
 # People per tile of a popular friend: one task pairs at most two tiles.
 ROWS_PER_TILE = 1_000
+# Pairs that one task makes or gathers: some 100 MB of rows while they are sorted.
+PAIRS_PER_TASK = 500_000
 
 
 def friend_edges(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -34,8 +38,21 @@ def friend_edges(lines: DataFrame, line: str = "line") -> DataFrame:
     return edges.distinct()
 
 
+def pair_tasks(edges: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> int:
+    """How many tasks ``friend_pairs`` of these edges should be spread over.
+
+    Spark sizes tasks by the bytes they read.  That says little here: a few
+    megabytes of edges make millions of pairs, and pairs take far more room in
+    memory than in a compressed shuffle.  A friend listed by ``n`` people gives
+    ``n * (n - 1) / 2`` pairs, so the number of pairs is known beforehand.
+    """
+    listed_by = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("n"))
+    pairs = listed_by.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
+    return max(1, math.ceil((pairs or 0) / pairs_per_task))
+
+
 def friend_pairs(edges: DataFrame, hot_degree: int = HOT_DEGREE,
-                 rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+                 rows_per_tile: int = ROWS_PER_TILE, tasks: int | None = None) -> DataFrame:
     """For each friend, every pair ``person_a < person_b`` who both list that friend.
 
     An equi self-join on the friend.  The people of a friend listed more than
@@ -47,7 +64,8 @@ def friend_pairs(edges: DataFrame, hot_degree: int = HOT_DEGREE,
     each person is copied ``t + 1`` times.  Other friends form one tile, which
     is the plain self-join.  The tile counts are broadcast when measured
     small, else joined by a shuffle.  The measuring runs as its own job and
-    the join reads ``edges`` again, so pass a stored edge table.
+    the join reads ``edges`` again, so pass a stored edge table.  ``tasks``
+    sets how many tasks the join runs in.
     """
     degree = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("_deg"))
     hot = degree.where(F.col("_deg") > hot_degree).select(
@@ -62,21 +80,26 @@ def friend_pairs(edges: DataFrame, hot_degree: int = HOT_DEGREE,
     right = tiled.select(
         "friend", F.col("person").alias("_pr"), F.col("_tile").alias("_j"),
         F.explode(F.sequence(F.lit(0), F.col("_tile"))).alias("_i"))
+    if tasks:
+        left, right = (side.repartition(tasks, "friend", "_i", "_j") for side in (left, right))
     joined = left.join(right, ["friend", "_i", "_j"]).where(
         (F.col("_i") < F.col("_j")) | (F.col("_pl") < F.col("_pr")))
     return joined.select(F.least("_pl", "_pr").alias("person_a"), F.greatest("_pl", "_pr").alias("person_b"),
                          "friend")
 
 
-def common_friends(pairs: DataFrame) -> DataFrame:
+def common_friends(pairs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per pair, the shared friends sorted by code point and joined by one space.
 
     ``pairs`` holds each (pair, friend) once, so a plain list needs no
     de-duplication.  A map-side partial list would not shrink anything (the
     whole list is the output row), so the rows are hash-partitioned by pair
-    first and each list is built once, after the shuffle.
+    first and each list is built once, after the shuffle.  A task sorts all its
+    rows for that; ``tasks`` sets over how many tasks they are spread.
     """
-    return pairs.repartition("person_a", "person_b").groupBy("person_a", "person_b").agg(
+    pair = ["person_a", "person_b"]
+    spread = pairs.repartition(tasks, *pair) if tasks else pairs.repartition(*pair)
+    return spread.groupBy(*pair).agg(
         F.array_join(F.array_sort(F.collect_list("friend")), " ").alias("friends"))
 
 

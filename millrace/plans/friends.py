@@ -41,7 +41,9 @@ def friend_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def common_friends(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both steps: per pair of people, their shared friends, one text line per pair."""
     out_dir = out_dir or scratch_dir(spark, "common_friends")
-    shared = materialize(graph.common_friends(graph.friend_pairs(stored_edges(spark, tables_dir))))
+    edges = stored_edges(spark, tables_dir)
+    tasks = graph.pair_tasks(edges)
+    shared = materialize(graph.common_friends(graph.friend_pairs(edges, tasks=tasks), tasks))
     write_records(shared, out_dir, ["person_a", "person_b", "friends"], "\t")
     return shared
 

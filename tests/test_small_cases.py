@@ -87,6 +87,20 @@ def test_tiled_pairs_equal_brute_force(spark):
     assert sorted(finest.collect()) == sorted(plain.collect())
 
 
+def test_pairs_are_spread_by_their_number(spark):
+    # Made-up lists: few lines, but 40 people list the same friend.
+    lines = [f"m{i:02d}:star,f{i % 20}" for i in range(40)] + ["m00:star", None, "nobody:"]
+    edges = graph.friend_edges(spark.createDataFrame([(x,) for x in lines], "line string"))
+    tasks = graph.pair_tasks(edges, pairs_per_task=100)
+    assert tasks == 8  # 780 pairs by the star, 20 by the others
+    pairs = graph.friend_pairs(edges, tasks=tasks)
+    common = graph.common_friends(pairs, tasks)
+    assert pairs.rdd.getNumPartitions() == common.rdd.getNumPartitions() == tasks
+    found = {(r.person_a, r.person_b): r.friends for r in common.collect()}
+    assert len(found) == 780 and found["m00", "m20"] == "f0 star" and found["m00", "m01"] == "star"
+    assert graph.pair_tasks(edges.where("friend = 'none'")) == 1
+
+
 def test_running_total_equals_window(spark):
     # Made-up messages: one key holds most rows, one number is missing.
     rows = [(i, 0 if i % 4 else 1, None if i == 7 else i, i * 3 % 50) for i in range(200)]
