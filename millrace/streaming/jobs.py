expire_hours: empty expired folders without Python workers

Symptom: expire_hours took 30.9 CPU seconds for 130,817 log lines, more than half of them in Python (the profiler, ten times the base table).
Evidence: Each expired hour is replaced by an empty file. The empty rows came from a Python list, so every one of about 200 small writes ran a task on each core and asked Python workers for rows: 1,304 tasks in all.
Fix: Spark is told while it plans that there are no rows. Each write is then one task without Python.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 633 s, shuffle 0.19 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 2254 -> 1642 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 1028 -> 561 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 68 -> 69 MB.

@@ -307,7 +307,9 @@ def expire_landed(spark: SparkSession, table_dir: str, written: list[tuple[str,
     cutoff = clock - dt.timedelta(hours=int(hours))
     doomed = sorted({f"{table_dir}/hour={h}/batch_id={b}" for h, b in written
                      if h is not None and dt.datetime.strptime(h, "%Y-%m-%d-%H") < cutoff})
-    nothing = spark.createDataFrame([], "file_path STRING, line_no BIGINT, line STRING, collected TIMESTAMP")
+    # With limit(0) Spark plans no rows; else every write asks Python workers for them.
+    nothing = spark.createDataFrame(
+        [], "file_path STRING, line_no BIGINT, line STRING, collected TIMESTAMP").limit(0)
     for folder in doomed:
         nothing.write.mode("overwrite").parquet(folder)
     return doomed

@@ -144,6 +144,22 @@ def test_ingest_hourly_and_retention(spark, workdir):
     assert [r.hour for r in left] == ["2024-01-01-10"]
 
 
+def test_emptying_an_expired_hour_takes_one_task(spark, workdir):
+    for n in range(3):
+        _write(f"{workdir}/logs/access.log.{n}", f"line {n}\n", dt.datetime(2024, 1, 1, 9 + n, tzinfo=dt.timezone.utc))
+    written = jobs.run_ingest_hourly(spark, f"{workdir}/logs", f"{workdir}/ckpt", f"{workdir}/table")
+    spark.sparkContext.setJobGroup(workdir, "expire")
+    try:
+        removed = jobs.expire_landed(spark, f"{workdir}/table", written, "2024-01-02 11:00:00", 24)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(removed) == 2
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(workdir) for s in status.getJobInfo(job).stageIds]
+    assert [status.getStageInfo(s).numTasks for s in stages] == [1, 1]
+    assert [r.line for r in jobs.landed_hours(spark, f"{workdir}/table").collect()] == ["line 2"]
+
+
 def test_resume_logs_reads_each_rolled_segment_once(spark, workdir):
     src = f"{workdir}/logs"
     _write(f"{src}/access.log.1", "a\n\nb\n")
