@@ -19,15 +19,26 @@ ACCESS_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def parse_access_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``address, agent, at, status, bytes``; ``at`` is null on an unreadable line."""
-    def part(group: int):
-        return F.regexp_extract(line, ACCESS_LINE + r"\z", group)
+    """Add ``address, agent, at, status, bytes``; ``at`` is null on an unreadable line.
+
+    To extract each part with ``ACCESS_LINE`` would match the whole line once per part.  Here one match
+    tells whether the line is readable; its spaces and quotes then tell where each part stands.
+    """
+    text = F.col(line)
+    readable = text.rlike(ACCESS_LINE + r"\z")
+    time = F.substring(text, F.length(F.substring_index(text, " ", 3)) + 3, F.lit(26))
+    sizes = F.substring_index(text, '"', -5)  # from the space before the status on
+    agent = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
+
+    def or_empty(part):
+        return F.when(readable, part).when(text.isNotNull(), "")
 
     return lines.select(
-        "*", part(1).alias("address"), part(5).alias("agent"),
-        F.try_to_timestamp(F.nullif(part(2), F.lit("")), F.lit(ACCESS_TIME)).alias("at"),
-        part(3).try_cast("int").alias("status"),
-        F.coalesce(part(4).try_cast("bigint"), F.lit(0)).alias("bytes"))
+        "*", or_empty(F.substring_index(text, " ", 1)).alias("address"), or_empty(agent).alias("agent"),
+        F.when(readable, F.try_to_timestamp(time, F.lit(ACCESS_TIME))).alias("at"),
+        F.when(readable, F.substring(sizes, 2, 3).try_cast("int")).alias("status"),
+        F.coalesce(F.when(readable, F.substring_index(F.substring(sizes, 6, 19), " ", 1).try_cast("bigint")),
+                   F.lit(0)).alias("bytes"))
 
 
 def status_by_hour(requests: DataFrame) -> DataFrame:

@@ -205,6 +205,22 @@ def test_visits_split_after_more_than_half_an_hour(spark):
     assert got == {("made-up", 0, 30, 2, 1, 10), ("made-up", 0, 0, 1, 0, 10), ("", 10, 10, 1, 0, 10)}
 
 
+def test_access_lines_are_cut_where_the_pattern_has_its_groups(spark):
+    # Made-up lines, some damaged: quotes and brackets in odd places, missing or impossible parts.
+    time = "[05/Mar/2026:10:00:00 +0000]"
+    lines = [None, "", "x", f'a b c {time} "GET / HTTP/1.1" 200 - "-" ""', f'"a] "b [c {time} "" 404 {"9" * 18} "" "é x"',
+             f'é𝒳 b [x {time} "G\nET" 099 05 "- 200 7" " [a] "', f'a b c {time} "GET" 200 {"9" * 19} "-" "q"',
+             f'a b  {time} "GET" 200 5 "-" "q"', f'a b c d {time} "GET" 200 5 "-" "q"', f'a b c {time} "G"ET" 200 5 "-" "q"',
+             'a b c [05/Mar/2026:10:00:00 +9999] "GET" 200 5 "-" "q"']
+    parsed = weblogs.parse_access_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
+    group = [F.regexp_extract("line", weblogs.ACCESS_LINE + r"\z", i) for i in range(6)]
+    assert parsed.where("at IS NOT NULL").count() == 3
+    assert parsed.where(~F.col("address").eqNullSafe(group[1]) | ~F.col("agent").eqNullSafe(group[5])
+                        | ~F.col("status").eqNullSafe(group[3].try_cast("int"))
+                        | (F.col("bytes") != F.coalesce(group[4].try_cast("bigint"), F.lit(0)))).count() == 0
+    assert "regexp_extract" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_cell_changes_ignore_values_that_came_back(spark):
     rows = [("1", "f", "same", 1, b"a"), ("1", "f", "same", 15, b"b"), ("1", "f", "same", 20, b"a"),
             ("1", "f", "new", 11, b""), ("1", "f", "late", 21, b"x"),
