@@ -19,15 +19,26 @@ from pyspark.sql.streaming import StreamingQuery
 JDBC_TIMEOUT_S = 30
 
 
+# The most tasks that Spark looks up a batch's files in.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Run a query over everything available now, in micro-batches, then stop.
 
     Progress and state live in ``checkpoint``; calling again later resumes
-    exactly where the previous run stopped.
+    exactly where the previous run stopped.  The files of a batch are looked up
+    in one task per core; Spark would start a task for every file.
     """
-    query: StreamingQuery = (query_builder.option("checkpointLocation", checkpoint)
-                             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    spark = SparkSession.active()
+    most = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(min(int(most), spark.sparkContext.defaultParallelism)))
+    try:
+        query: StreamingQuery = (query_builder.option("checkpointLocation", checkpoint)
+                                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(LISTING_TASKS, most)
     if query.exception() is not None:
         raise query.exception()
 

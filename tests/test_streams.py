@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from millrace.streaming import jobs
+from millrace.streaming import jobs, sinks
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
 
@@ -244,3 +244,19 @@ def test_late_requests_change_live_visits(spark, workdir):
     status = {(r.hour[-2:], r.status): (r.requests, r.bytes)
               for r in jobs.current_web_status(spark, f"{workdir}/status").collect()}
     assert status == {("00", 200): (3, 30), ("02", 200): (1, 10), ("03", 500): (1, 10)}
+
+
+def test_files_of_a_batch_are_listed_in_a_task_per_core(spark, workdir):
+    for n in range(40):
+        _write(f"{workdir}/in/{n}.txt", f"w{n}\n")
+    tracker, tasks = spark.sparkContext.statusTracker(), []
+
+    def look(batch, batch_id):
+        group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+        tasks.extend(tracker.getStageInfo(s).numTasks for job in tracker.getJobIdsForGroup(group)
+                     for s in tracker.getJobInfo(job).stageIds)
+
+    before = spark.conf.get(sinks.LISTING_TASKS)
+    sinks.run_available(jobs.feed_words(spark, f"{workdir}/in").writeStream.foreachBatch(look), f"{workdir}/ckpt")
+    assert tasks and max(tasks) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get(sinks.LISTING_TASKS) == before
